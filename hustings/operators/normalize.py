@@ -50,8 +50,11 @@ def rest_text(post: DataFrame) -> Column:
     return F.when(rs.isNotNull(), rebuilt).otherwise(F.col("full_text"))
 
 
-def normalize_rest_posts(archive: DataFrame, scorer: Scorer) -> DataFrame:
-    """Archived posts to the 16 post columns plus ``ingest_seq``; one row per input row."""
+def normalize_rest_posts(archive: DataFrame, scorer: Scorer, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Archived posts to the 16 post columns plus ``ingest_seq``; one row per input row.
+
+    ``keep`` names extra input columns carried through at the end.
+    """
     return archive.select(
         F.col("id_str").alias("id"),
         F.col("user.screen_name").alias("author"),
@@ -70,6 +73,7 @@ def normalize_rest_posts(archive: DataFrame, scorer: Scorer) -> DataFrame:
         "coordinates",
         "source",
         "ingest_seq",
+        *keep,
     )
 
 

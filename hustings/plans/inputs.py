@@ -20,10 +20,14 @@ from hustings.operators.normalize import (
     dedupe_posts, normalize_candidate_posts, normalize_profiles, normalize_rest_posts,
 )
 from hustings.schemas import POST_COLUMNS
+from hustings.session import apply_job_conf
 from hustings.sources.search import candidate_timeline, handle_set, profile_lookup
 from hustings.sources.tables import read_table, roster_scan
 from hustings.streaming.ingest import mention_stream_batch
 from hustings.functions.lookup import contains_key
+from hustings.functions.timefmt import parse_post_time, report_day
+from hustings.operators.metrics import region_names
+from hustings.operators.normalize import tag_texts
 
 # Candidate posts count from this instant (the start of the first full report day).
 CANDIDATE_ORIGIN = dt.datetime(2019, 4, 13, 14, 0)
@@ -65,16 +69,21 @@ def backfill_mentions(stream_mentions: DataFrame | None, archive: DataFrame, ros
 class Inputs:
     """Raw tables under ``base_dir`` and the derived tables the reports read."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, tables: dict[str, DataFrame] | None = None):
+        apply_job_conf(spark)
         self.spark = spark
         self.base_dir = base_dir
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = dict(tables or {})
 
     def table(self, name: str) -> DataFrame:
+        """A raw table: a supplied frame when one was given for ``name``, else the stored table."""
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self.base_dir, name)
         return self._tables[name]
 
+    def table_path(self, name: str) -> str:
+        return f"{self.base_dir.rstrip('/')}/{name}.parquet"
+
     @cached_property
     def roster(self) -> DataFrame:
         return roster_scan(self.table("roster"))
@@ -114,3 +123,26 @@ class Inputs:
     @property
     def located_mentions(self) -> DataFrame:
         return self.geo.located
+
+    @cached_property
+    def region_names(self) -> list[str]:
+        return region_names(self.table("regions"))
+
+    @cached_property
+    def archive_posts(self) -> DataFrame:
+        """Every archived post normalized, one row per id (its latest fetch)."""
+        return dedupe_posts(normalize_rest_posts(self.table("post_archive"), self.scorer), keep="last")
+
+    def tagged_archive_posts(self) -> DataFrame:
+        """Normalized archive rows with ``own_tags``: the post's own tag texts, lower-cased and distinct.
+
+        Tag searches match a post's own tags only, not those of a reposted original.
+        """
+        archive = self.table("post_archive").withColumn(
+            "own_tags", F.array_distinct(F.transform(tag_texts(F.col("entities")), lambda t: F.lower(t))))
+        return normalize_rest_posts(archive, self.scorer, keep=("own_tags",))
+
+    def report_inputs(self, hashtag_posts: DataFrame | None = None):
+        from hustings.plans.reports import ReportInputs
+        return ReportInputs(self.profiles, self.candidate_posts(), self.located_mentions,
+                            self.region_names, hashtag_posts)

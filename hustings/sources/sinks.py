@@ -18,20 +18,20 @@ from hustings.functions.lookup import broadcast_bounded
 VERSION_PREFIX = "version="
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoophadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers under ``root``, ascending."""
-    fs, hpath = _fs(spark, root)
+    fs, hpath = hadoop_fs(spark, root)
     if not fs.exists(hpath):
         return []
     found = []

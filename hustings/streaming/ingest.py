@@ -22,10 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hustings.functions.lookup import contains_key
 from hustings.functions.sentiment import Scorer
-from hustings.operators.normalize import dedupe_posts, parse_stream_lines, stream_post_columns
+from hustings.operators.normalize import (
+    dedupe_posts, normalize_rest_posts, parse_stream_lines, stream_post_columns,
+)
 from hustings.schemas import POST_COLUMNS
 from hustings.sources.search import handle_set
-from hustings.sources.sinks import path_exists
+from hustings.sources.sinks import hadoop_fs, path_exists
 
 # Fields a post needs for the mention table, and for the general post ingest.
 MENTION_REQUIRED = ("id_str", "created_at", "text", "user.screen_name", "entities")
@@ -169,5 +171,109 @@ def start_post_ingest(lines: DataFrame, scorer: Scorer, post_path: str, quaranti
 
 def tracked_post_stream(lines: DataFrame, roster: DataFrame, scorer: Scorer) -> DataFrame:
     """A streaming (or static) frame of normalized posts that mention a tracked handle, one per line."""
-    split = split_lines(lines, scorer, POST_REQUIRED)
+    split = split_lines(lines, scorer, ())
     return track_mentions(split.posts, handle_set(roster))
+
+
+def start_tracked_posts(lines: DataFrame, roster: DataFrame, scorer: Scorer, path: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Continuously append the live posts that mention a tracked handle, one row per line."""
+    tracked = tracked_post_stream(lines, roster, scorer)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch_partition(batch, path, batch_id)
+
+    writer = tracked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def start_stream_dedupe(posts: DataFrame, path: str, checkpoint: str, delay_seconds: int = 3600,
+                        arrival_col: str = "arrived_at", trigger: dict | None = None) -> StreamingQuery:
+    """Continuously write posts once per id: the first arrival, later copies within the delay dropped.
+
+    Per micro-batch each id keeps its earliest arrival; ids already written
+    by an earlier batch with an arrival no more than ``delay_seconds`` before
+    this batch's earliest arrival are dropped. Only that recent slice of the
+    output is consulted, so the state read per batch stays bounded by the
+    delay, not by the stream's history. Copies arriving later than the delay
+    after the first may be written again; post time plays no part.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first = stream_dedupe(batch, arrival_col=arrival_col).persist()
+        try:
+            earliest = first.agg(F.min(arrival_col)).collect()[0][0]
+            if earliest is not None and path_exists(spark, path):
+                recent = (spark.read.parquet(path)
+                          .where((F.col("batch_id") < batch_id)
+                                 & (F.col(arrival_col) >= F.lit(earliest) - F.expr(
+                                     f"INTERVAL {int(delay_seconds)} SECONDS")))
+                          .select("id"))
+                out = first.join(recent, "id", "left_anti")
+            else:
+                out = first
+            _write_batch_partition(out, path, batch_id)
+        finally:
+            first.unpersist()
+
+    writer = posts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_table_stream(spark: SparkSession, table_path: str, max_files_per_trigger: int | None = None
+                      ) -> DataFrame:
+    """A stored Parquet table (a file or a folder of files) read as a stream of its files."""
+    schema = spark.read.parquet(table_path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    fs, hpath = hadoop_fs(spark, table_path)
+    if fs.getFileStatus(hpath).isFile():
+        # A single-file table: watch its folder for that file name only.
+        folder, name = table_path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(table_path)
+
+
+def _await(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"stream failed: {query.exception()}")
+
+
+def run_mention_ingest(spark: SparkSession, inp, store, max_files_per_trigger: int | None = None) -> None:
+    """Consume the raw stream lines available now into ``live_mentions`` and ``quarantine``."""
+    lines = read_table_stream(spark, inp.table_path("stream_messages"), max_files_per_trigger)
+    _await(start_mention_ingest(lines, inp.roster, inp.scorer, store.path("live_mentions"),
+                                store.path("quarantine"), store.path("_checkpoints/live_mentions")))
+
+
+def run_post_ingest(spark: SparkSession, inp, store, max_files_per_trigger: int | None = None) -> None:
+    """Consume the raw stream lines available now into ``live_posts`` and ``post_quarantine``."""
+    lines = read_table_stream(spark, inp.table_path("stream_messages"), max_files_per_trigger)
+    _await(start_post_ingest(lines, inp.scorer, store.path("live_posts"), store.path("post_quarantine"),
+                             store.path("_checkpoints/live_posts")))
+
+
+def run_tracked_posts(spark: SparkSession, inp, store, max_files_per_trigger: int | None = None) -> None:
+    """Consume the raw stream lines available now, keeping posts that mention a tracked handle."""
+    lines = read_table_stream(spark, inp.table_path("stream_messages"), max_files_per_trigger)
+    _await(start_tracked_posts(lines, inp.roster, inp.scorer, store.path("tracked_posts"),
+                               store.path("_checkpoints/tracked_posts")))
+
+
+def arrival_ordered_posts(spark: SparkSession, inp, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live posts (arrival = ``arrived_at``) and archived fetches (arrival = ``fetched_at``) as one stream."""
+    lines = read_table_stream(spark, inp.table_path("stream_messages"), max_files_per_trigger)
+    live = split_lines(lines, inp.scorer, POST_REQUIRED, keep=("arrived_at",)).posts
+    archive = read_table_stream(spark, inp.table_path("post_archive"), max_files_per_trigger)
+    fetched = normalize_rest_posts(archive, inp.scorer, keep=("fetched_at",)).drop("ingest_seq")
+    return live.unionByName(fetched.withColumnRenamed("fetched_at", "arrived_at"))
+
+
+def run_stream_dedupe(spark: SparkSession, inp, store, delay_seconds: int = 3600,
+                      max_files_per_trigger: int | None = None) -> None:
+    """Deduplicate live and archived posts by id within ``delay_seconds`` of arrival into ``deduped_posts``."""
+    posts = arrival_ordered_posts(spark, inp, max_files_per_trigger)
+    _await(start_stream_dedupe(posts, store.path("deduped_posts"), store.path("_checkpoints/deduped_posts"),
+                               delay_seconds))
