@@ -37,28 +37,36 @@ class Lexicon:
 
 
 def score_tokens(tokens: Column, lex: Lexicon) -> Column:
-    """Integer polarity sum of a token array, in units of 1/10^6 of a weight point."""
-    padded = F.concat(F.array(F.lit(""), F.lit("")), tokens)
-
-    def contribution(acc: Column, i: Column) -> Column:
-        word = F.element_at(padded, i + 2)
-        prev1 = F.element_at(padded, i + 1)
-        prev2 = F.element_at(padded, i)
-        weight = F.try_element_at(lex.polar, word).cast("bigint")
-        intens = F.try_element_at(lex.intensifier, prev1).cast("bigint")
+    """Integer polarity sum of a token array, in units of 1/10^4 of a weight point.
+
+    Each token is zipped with the one and two places before it, so the sum is
+    a single pass over the zipped array whose lambda reads only its element
+    (a lambda that indexed into ``tokens`` would re-evaluate the whole token
+    expression for every element).
+    """
+    n = F.size(tokens)
+    blank = F.lit("")
+    prev1 = F.slice(F.concat(F.array(blank), tokens), 1, n)
+    prev2 = F.slice(F.concat(F.array(blank, blank), tokens), 1, n)
+    zipped = F.arrays_zip(tokens.alias("w"), prev1.alias("p1"), prev2.alias("p2"))
+
+    def contribution(acc: Column, e: Column) -> Column:
+        weight = F.try_element_at(lex.polar, e["w"]).cast("bigint")
+        intens = F.try_element_at(lex.intensifier, e["p1"]).cast("bigint")
         negation = F.coalesce(
-            F.try_element_at(lex.negator, prev1),
-            F.when(intens.isNotNull(), F.try_element_at(lex.negator, prev2)),
+            F.try_element_at(lex.negator, e["p1"]),
+            F.when(intens.isNotNull(), F.try_element_at(lex.negator, e["p2"])),
         ).cast("bigint")
         term = F.coalesce(weight, F.lit(0)) * F.coalesce(intens, F.lit(100)) * F.coalesce(negation, F.lit(100))
         return acc + term
 
-    return F.aggregate(F.sequence(F.lit(1), F.size(tokens)), F.lit(0).cast("bigint"), contribution)
+    return F.aggregate(zipped, F.lit(0).cast("bigint"), contribution)
 
 
 def sentiment_tokens(text: Column, emoji_names: Column) -> Column:
-    """Tokens the scorer sees: cleaned, emoji-named, lower-cased, split on spaces."""
-    return F.split(F.lower(clean_text(emoji_to_words(text, emoji_names))), " ")
+    """Tokens the scorer sees: cleaned, emoji-named, lower-cased, split on spaces; empty for null text."""
+    tokens = F.split(F.lower(clean_text(emoji_to_words(text, emoji_names))), " ")
+    return F.coalesce(tokens, F.array().cast("array<string>"))
 
 
 def sentiment_label(text: Column, lex: Lexicon, emoji_names: Column) -> Column:

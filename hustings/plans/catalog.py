@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions import text as textfn
 from hustings.functions import timefmt
-from hustings.functions.timefmt import day_bounds, report_day, report_day_label
+from hustings.functions.timefmt import day_bounds, report_day
 from hustings.operators import geo, metrics, normalize, periods, ranking
 from hustings.operators.mentions import EDGE_COLUMNS, mention_edges, mention_edges_substring
 from hustings.plans import jobs, reports, scorecards
@@ -38,7 +38,8 @@ POST_SEQ = [*POST_COLUMNS, "ingest_seq"]
 
 
 def _inputs(spark: SparkSession, sf_dir: str) -> Inputs:
-    return Inputs(spark, sf_dir)
+    """Raw tables of ``sf_dir``; shared derived tables are kept in a fresh work folder."""
+    return Inputs(spark, sf_dir, work_dir=new_run_root(spark, "work"))
 
 
 def _store(spark: SparkSession, label: str) -> jobs.Store:
@@ -145,8 +146,7 @@ def report_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = _store(spark, "report_sink").path("daily_report")
     sinks.report_sink(rows, path)
     sinks.report_sink(rows, path)
-    return spark.read.parquet(path).select("report_day", "kind", "name", *[
-        c for c in rows.columns if c not in ("report_day", "kind", "name")])
+    return spark.read.parquet(path).select("report_day", "kind", "name")
 
 
 def profile_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -263,7 +263,7 @@ def report_day_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     archive = _inputs(spark, sf_dir).table("post_archive")
     days = archive.select(report_day(timefmt.parse_post_time(F.col("created_at"))).alias("report_day")).where(
         F.col("report_day").isNotNull()).distinct()
-    return days.select("report_day", report_day_label(F.col("report_day")).alias("label"))
+    return days.select("report_day", timefmt.report_day_label(F.col("report_day")).alias("label"))
 
 
 # --- windows ---------------------------------------------------------------------------------
@@ -496,14 +496,19 @@ def _harvest(inp: Inputs, day: dt.date) -> DataFrame:
 
 
 def trending_tag_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Everyone's archived posts carrying one of the candidates' top five tags of election day."""
+    """Everyone's archived posts (first fetch) carrying one of the candidates' top five tags of election day.
+
+    The day's tags are at most five, so they are fetched and tested per row
+    as a literal array.
+    """
     inp = _inputs(spark, sf_dir)
     tags = jobs.trending_tags(inp.candidate_posts(), DEFAULT_RUN_DAY)
     wanted = [r[0] for r in tags.select("tag").collect()]
-    posts = inp.archive_posts
+    if not wanted:
+        return inp.archive_posts.select(*POST_COLUMNS).where(F.lit(False))
+    posts = normalize.dedupe_posts(normalize.normalize_rest_posts(inp.table("post_archive"), inp.scorer))
     lowered = F.transform(F.coalesce("hashtags", F.array().cast("array<string>")), lambda t: F.lower(t))
-    return posts.where(F.arrays_overlap(lowered, F.array(*[F.lit(t) for t in wanted]).cast("array<string>"))
-                       if wanted else F.lit(False)).select(*POST_COLUMNS)
+    return posts.where(F.arrays_overlap(lowered, F.array(*[F.lit(t) for t in wanted]))).select(*POST_COLUMNS)
 
 
 def public_posts_union(spark: SparkSession, sf_dir: str) -> DataFrame:

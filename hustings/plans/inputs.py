@@ -67,14 +67,31 @@ def backfill_mentions(stream_mentions: DataFrame | None, archive: DataFrame, ros
 
 
 class Inputs:
-    """Raw tables under ``base_dir`` and the derived tables the reports read."""
+    """Raw tables under ``base_dir`` and the derived tables the reports read.
 
-    def __init__(self, spark: SparkSession, base_dir: str, tables: dict[str, DataFrame] | None = None):
+    When ``work_dir`` is given, each derived table that several parts of a
+    plan read (roster, profiles, candidate posts, the mention table, located
+    mentions) is written there once, on first use, and read back, so it is
+    computed once and later plans start from stored rows instead of
+    re-running its lineage. ``work_dir`` must be a shared folder on a cluster.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, tables: dict[str, DataFrame] | None = None,
+                 work_dir: str | None = None):
         apply_job_conf(spark)
         self.spark = spark
         self.base_dir = base_dir
+        self.work_dir = work_dir.rstrip("/") if work_dir else None
         self._tables: dict[str, DataFrame] = dict(tables or {})
 
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` written to the work folder and read back, or ``df`` itself without one."""
+        if self.work_dir is None:
+            return df
+        path = f"{self.work_dir}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def table(self, name: str) -> DataFrame:
         """A raw table: a supplied frame when one was given for ``name``, else the stored table."""
         if name not in self._tables:
@@ -86,7 +103,7 @@ class Inputs:
 
     @cached_property
     def roster(self) -> DataFrame:
-        return roster_scan(self.table("roster"))
+        return self.keep("roster", roster_scan(self.table("roster")))
 
     @cached_property
     def scorer(self) -> Scorer:
@@ -94,13 +111,23 @@ class Inputs:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return normalize_profiles(profile_lookup(self.table("account_snapshots"), self.roster), self.roster)
+        return self.keep("profiles", normalize_profiles(
+            profile_lookup(self.table("account_snapshots"), self.roster), self.roster))
 
     def candidate_posts(self, start: dt.datetime | None = CANDIDATE_ORIGIN) -> DataFrame:
         """Candidates' own posts since ``start``, one row per id (latest fetch), with roster fields."""
+        if start == CANDIDATE_ORIGIN:
+            return self._candidate_posts
+        return self._select_candidate_posts(start)
+
+    def _select_candidate_posts(self, start: dt.datetime | None) -> DataFrame:
         rows = candidate_timeline(self.table("post_archive"), self.roster, start)
         return dedupe_posts(normalize_candidate_posts(rows, self.roster, self.scorer), keep="last")
 
+    @cached_property
+    def _candidate_posts(self) -> DataFrame:
+        return self.keep("candidate_posts", self._select_candidate_posts(CANDIDATE_ORIGIN))
+
     @cached_property
     def stream_mentions(self) -> DataFrame:
         """Live posts mentioning a candidate, one per id (earliest arrival)."""
@@ -108,7 +135,8 @@ class Inputs:
 
     @cached_property
     def mention_table(self) -> DataFrame:
-        return backfill_mentions(self.stream_mentions, self.table("post_archive"), self.roster, self.scorer)
+        return self.keep("mentions", backfill_mentions(
+            self.stream_mentions, self.table("post_archive"), self.roster, self.scorer))
 
     @cached_property
     def location_cache(self) -> DataFrame:
@@ -120,9 +148,9 @@ class Inputs:
         return geo.geo_enrich(self.mention_table, self.location_cache, self.table("gazetteer"),
                               self.table("regions"))
 
-    @property
+    @cached_property
     def located_mentions(self) -> DataFrame:
-        return self.geo.located
+        return self.keep("located_mentions", self.geo.located)
 
     @cached_property
     def region_names(self) -> list[str]:

@@ -18,7 +18,7 @@ from hustings.functions.lookup import broadcast_bounded
 VERSION_PREFIX = "version="
 
 
-def hadoophadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
