@@ -101,11 +101,24 @@ def fill_regions(counts: DataFrame, keys: DataFrame, names: list[str], key: str
                          filled_map(F.coalesce("m", empty_count_map()), names).alias("counts"))
 
 
-def region_maps_wide(filled: DataFrame, key: str = "handle", group: tuple[str, ...] = ()) -> DataFrame:
-    """Turn per-class rows into ``region_pos``, ``region_neu`` and ``region_neg`` columns."""
-    return (filled.groupBy(*group, key)
-            .agg(*[F.first(F.when(F.col("sentiment") == c, F.col("counts")), ignorenulls=True)
-                   .alias(f"region_{suffix}") for c, suffix in SENTIMENT_CLASSES]))
+def class_region_maps(counts: DataFrame, names: list[str], key: str = "handle",
+                      group: tuple[str, ...] = ()) -> DataFrame:
+    """Per key: ``region_pos``, ``region_neu`` and ``region_neg`` maps, each holding every region name.
+
+    One aggregation gathers a key's (class, region) counts, at most three per
+    region, and each class map is filled from them with zeros for absent
+    regions. Keys without counts get no row; callers fill those with zero maps.
+    """
+    tag = F.concat_ws("|", F.col("sentiment").cast("string"), F.col("region"))
+    per_key = (counts.groupBy(*group, key)
+               .agg(F.map_from_entries(F.collect_list(F.struct(tag, F.col("n")))).alias("_m")))
+
+    def class_map(c: int) -> Column:
+        keyed = F.transform_keys(
+            F.map_filter("_m", lambda k, v: k.startswith(f"{c}|")), lambda k, v: F.substring_index(k, "|", -1))
+        return filled_map(keyed, names)
+
+    return per_key.select(*group, key, *[class_map(c).alias(f"region_{suffix}") for c, suffix in SENTIMENT_CLASSES])
 
 
 def handle_metric(profiles: DataFrame, metric: DataFrame, columns: list[str]) -> DataFrame:

@@ -86,8 +86,7 @@ def candidate_scorecard(spine: DataFrame, parts: Components, region_names: list[
                         group: tuple[str, ...] = ()) -> DataFrame:
     """One row per profile (and period): profile columns, activity counts, region maps, word cloud."""
     keys = [*group, "handle"]
-    filled = metrics.fill_regions(parts.regions, spine.select(*keys), region_names, "handle", group)
-    maps = metrics.region_maps_wide(filled, "handle", group)
+    maps = metrics.class_region_maps(parts.regions, region_names, "handle", group)
     clouds = _cloud_column(parts.clouds, tuple(keys))
     joined = (spine.join(parts.own, keys, "left")
               .join(parts.stance, keys, "left")
@@ -102,20 +101,12 @@ def candidate_scorecard(spine: DataFrame, parts: Components, region_names: list[
     )
 
 
-def party_region_maps(parts: Components, profiles: DataFrame, party_spine: DataFrame,
-                      region_names: list[str], group: tuple[str, ...] = ()) -> DataFrame:
-    """Per party (and period) and class: the key-wise sum of members' region counts, every region present."""
-    summed = metrics.party_region_counts(parts.regions, profiles, group)
-    return metrics.fill_regions(summed, party_spine, region_names, "party", group)
-
-
 def party_scorecard(candidate_rows: DataFrame, parts: Components, profiles: DataFrame,
                     region_names: list[str], group: tuple[str, ...] = ()) -> DataFrame:
     """One row per party among the profiles (and period): summed counts, merged region maps, party cloud."""
     totals = metrics.party_totals(candidate_rows, group)
-    party_spine = candidate_rows.select(*group, "party").distinct()
-    filled = party_region_maps(parts, profiles, party_spine, region_names, group)
-    maps = metrics.region_maps_wide(filled, "party", group)
+    summed = metrics.party_region_counts(parts.regions, profiles, group)
+    maps = metrics.class_region_maps(summed, region_names, "party", group)
     keys = [*group, "party"]
     clouds = _cloud_column(parts.party_clouds, tuple(keys))
     joined = totals.join(maps, keys, "left").join(clouds, keys, "left")

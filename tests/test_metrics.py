@@ -85,6 +85,12 @@ def test_region_counts_distinct_authors_and_fill(spark):
         assert sorted(m) == names
         for region in names:
             assert m[region] == len(want.get((h, s, region), ()))
+    wide = {r.handle: r for r in metrics.class_region_maps(counts, names).collect()}
+    for (h, s), m in out.items():
+        if h in wide:
+            assert wide[h][{1: "region_pos", 0: "region_neu", -1: "region_neg"}[s]] == m
+        else:
+            assert set(m.values()) == {0}
 
 
 def test_top_hashtags_ties_and_case(spark):
