@@ -47,13 +47,26 @@ def lookup_map(df: DataFrame, key: str, value: str,
     return map_literal(sorted(seen.items()))
 
 
-def lookup_set(values: list[str]) -> Column:
-    """A map from each value to true, for O(1) membership tests inside expressions."""
-    return map_literal([(v, True) for v in sorted(set(values))])
+class LookupSet(tuple):
+    """A bounded set of literal values for membership tests inside expressions.
+
+    A test against more than a handful of values is planned as a hash-set
+    lookup (``InSet``), also inside higher-order functions, so its cost does
+    not grow with the size of the set.
+    """
+
+
+def lookup_set(values: list[str]) -> LookupSet:
+    """The distinct non-null values, sorted, as a ``LookupSet``."""
+    return LookupSet(sorted({v for v in values if v is not None}))
 
 
-def contains_key(lookup: Column, key: Column) -> Column:
-    """True when ``key`` is a key of ``lookup``; null keys give false."""
+def contains_key(lookup: "Column | LookupSet", key: Column) -> Column:
+    """True when ``key`` is in ``lookup`` (a ``LookupSet`` or the keys of a map column); null keys give false."""
+    if isinstance(lookup, LookupSet):
+        if not lookup:
+            return F.lit(False)
+        return F.coalesce(key.isin(*lookup), F.lit(False))
     return F.coalesce(F.try_element_at(lookup, key).isNotNull(), F.lit(False))
 
 

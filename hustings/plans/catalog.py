@@ -572,7 +572,8 @@ def cumulative_word_cloud(spark: SparkSession, sf_dir: str) -> DataFrame:
     handles = inp.profiles.select(F.col("handle").alias("author"))
     posts = reports.prefix_days(inp.candidate_posts().join(handles, "author", "left_semi"),
                                 CANDIDATE_ORIGIN, REPORT_FIRST_DAY, REPORT_LAST_DAY)
-    cloud = reports.cumulative_cloud(posts.withColumnRenamed("author", "handle"), "handle", REPORT_LAST_DAY)
+    cloud = reports.cumulative_cloud(posts.withColumnRenamed("author", "handle"), "handle", REPORT_FIRST_DAY,
+                                     REPORT_LAST_DAY)
     return cloud.select("report_day", "handle", "rank", "text", "value")
 
 

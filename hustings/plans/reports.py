@@ -232,22 +232,56 @@ def cumulative_region_counts(sub_edges: DataFrame, last: dt.date, key: str = "ha
     return joined.select(DAY, key, "sentiment", "region", F.sum("new").over(w).cast("bigint").alias("n"))
 
 
-def cumulative_cloud(posts: DataFrame, key: str, last: dt.date, k: int = CLOUD_SIZE,
+def cumulative_cloud(posts: DataFrame, key: str, first: dt.date, last: dt.date, k: int = CLOUD_SIZE,
                      stop_words: list[str] | None = None) -> DataFrame:
-    """Per day and ``key``: the k most frequent tokens over each prefix of original posts.
-
-    Token counts are pre-aggregated per (key, token, day), carried to every
-    later day as running totals, and ranked per (day, key).
+    """Per day in ``[first, last]`` and ``key``: the k most frequent tokens over each prefix of original posts.
+
+    Token counts are pre-aggregated per (key, token, day) and turned into
+    running totals, each holding from the day it changed until the token's
+    next change. Ranking every token on every day would multiply the
+    vocabulary by the number of days, so rows that cannot reach the top k are
+    never produced:
+
+    * on a day d, the k-th largest running count among the tokens that changed
+      on d is at most that day's top-k threshold (those tokens are some of
+      the tokens present on d);
+    * counts only grow, so the threshold never falls, and the running maximum
+      of those per-day values is a lower bound of the threshold on every
+      later day;
+    * a token whose count is below the bound on day D is not in the top k on
+      D, and since the bound only rises, it stays out until its next change.
+
+    Each running total is therefore expanded only over the days of its
+    interval where it reaches the bound, and the survivors are ranked per
+    (day, key). The result is exactly the ranking of full prefix counts.
     """
     originals = posts.where(~contains_repost_marker(F.col("text")))
     tokens = originals.select(key, DAY, F.explode(cloud_tokens(F.col("text"), stop_words)).alias("text"))
     daily = tokens.groupBy(key, "text", DAY).agg(F.count(F.lit(1)).cast("bigint").alias("new"))
-    starts = daily.groupBy(key, "text").agg(F.min(DAY).alias("_start"))
-    spine = starts.select(key, "text", F.explode(days_from(F.col("_start"), last)).alias(DAY))
-    joined = spine.join(daily, [key, "text", DAY], "left").fillna(0, ["new"])
-    w = Window.partitionBy(key, "text").orderBy(DAY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = joined.select(DAY, key, "text", F.sum("new").over(w).cast("bigint").alias("value"))
-    ranked = top_per_group(running, (DAY, key), "text", "value", k)
+    w = Window.partitionBy(key, "text").orderBy(DAY)
+    running = daily.select(
+        key, "text", DAY,
+        F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint").alias("value"),
+        F.lead(DAY).over(w).alias("_next"))
+
+    changed_rank = Window.partitionBy(key, DAY).orderBy(F.col("value").desc(), F.col("text").asc())
+    kth = (running.withColumn("_r", F.row_number().over(changed_rank)).where(F.col("_r") == k)
+           .select(key, DAY, F.col("value").alias("_kth")))
+    keys = running.select(key).distinct().withColumn(DAY, F.explode(day_range(first, last)))
+    bound_w = Window.partitionBy(key).orderBy(DAY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bounds = (keys.join(kth, [key, DAY], "left")
+              .withColumn("_bound", F.coalesce(F.max("_kth").over(bound_w), F.lit(0)).cast("bigint"))
+              .groupBy(key).agg(F.array_sort(F.collect_list(F.struct(DAY, "_bound"))).alias("_bounds"))
+              .select(key, F.transform("_bounds", lambda b: b["_bound"]).alias("_bounds")))
+
+    offset = F.datediff(F.col(DAY), F.lit(first))
+    end = F.coalesce(F.date_sub(F.col("_next"), 1), F.lit(last))
+    span = F.sequence(offset, F.datediff(end, F.lit(first)))
+    reaching = F.filter(span, lambda i: F.element_at(F.col("_bounds"), i + 1) <= F.col("value"))
+    live = (running.join(bounds, key)
+            .select(key, "text", "value", F.explode(reaching).alias("_i"))
+            .select(key, "text", "value", F.date_add(F.lit(first), F.col("_i")).alias(DAY)))
+    ranked = top_per_group(live, (DAY, key), "text", "value", k)
     return ranked.select(DAY, key, F.col("rank").cast("int"), "text", "value")
 
 
@@ -265,8 +299,8 @@ def cumulative_components(inp: ReportInputs, first: dt.date, last: dt.date,
     stance = cumulative_stance(edges, spine)
     sub_edges = mention_edges_substring(located, inp.profiles, carry=(DAY, "region"))
     regions = cumulative_region_counts(sub_edges, last)
-    clouds = cumulative_cloud(posts.withColumnRenamed("author", "handle"), "handle", last, k, stop_words)
-    party_clouds = cumulative_cloud(posts, "party", last, k, stop_words)
+    clouds = cumulative_cloud(posts.withColumnRenamed("author", "handle"), "handle", first, last, k, stop_words)
+    party_clouds = cumulative_cloud(posts, "party", first, last, k, stop_words)
     return Components(own, stance, regions, clouds, party_clouds)
 
 

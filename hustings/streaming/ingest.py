@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hustings.functions.lookup import contains_key
+from hustings.functions.lookup import broadcast_bounded, contains_key
 from hustings.functions.sentiment import Scorer
 from hustings.operators.normalize import (
     dedupe_posts, normalize_rest_posts, parse_stream_lines, stream_post_columns,
@@ -134,6 +134,10 @@ def start_mention_ingest(lines: DataFrame, roster: DataFrame, scorer: Scorer, me
     Per micro-batch: quarantine malformed lines, keep tracked posts, take the
     lowest arrival per id, drop ids already written by earlier batches, and
     write the rest as this batch's partition.
+
+    The check against earlier batches never shuffles the growing table: the
+    batch's own ids (bounded by the trigger size, and size-checked) are
+    broadcast and probed while the stored id column is scanned.
     """
     handles = handle_set(roster)
 
@@ -143,12 +147,17 @@ def start_mention_ingest(lines: DataFrame, roster: DataFrame, scorer: Scorer, me
         _write_batch_partition(split.quarantine, quarantine_path, batch_id)
         tracked = track_mentions(split.posts, handles)
         first = dedupe_posts(tracked, keep="first", seq_col="arrival_seq").select(
-            *POST_COLUMNS, F.col("arrival_seq").alias("ingest_seq"))
-        if path_exists(spark, mention_path):
-            earlier = (spark.read.parquet(mention_path).where(F.col("batch_id") < batch_id)
-                       .select("id"))
-            first = first.join(earlier, "id", "left_anti")
-        _write_batch_partition(first, mention_path, batch_id)
+            *POST_COLUMNS, F.col("arrival_seq").alias("ingest_seq")).persist()
+        try:
+            out = first
+            if path_exists(spark, mention_path):
+                ids = broadcast_bounded(first.select("id"))
+                seen = (spark.read.parquet(mention_path).where(F.col("batch_id") < batch_id)
+                        .select("id").join(ids, "id", "left_semi"))
+                out = first.join(seen, "id", "left_anti")
+            _write_batch_partition(out, mention_path, batch_id)
+        finally:
+            first.unpersist()
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))

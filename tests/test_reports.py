@@ -105,3 +105,23 @@ def test_party_rows_sum_members(rin):
     for r in cand.collect():
         assert r.own_pos + r.own_neu + r.own_neg == r.post_count
         assert all(len(r[m]) == len(rin.region_names) for m in scorecards.REGION_MAPS)
+
+
+@pytest.mark.parametrize("k", [1, 3, 10])
+def test_pruned_cumulative_cloud_equals_brute_force(rin, k):
+    from hustings.operators.periods import cumulative_window
+    from hustings.operators.ranking import word_cloud
+
+    posts = rin.candidate_posts
+    brute = word_cloud(cumulative_window(posts, CANDIDATE_ORIGIN, FIRST, LAST), "author", k, group=("report_day",))
+    want = {(r.report_day, r.author, r.rank): (r.text, r.value) for r in brute.collect()}
+    pruned = reports.cumulative_cloud(reports.prefix_days(posts, CANDIDATE_ORIGIN, FIRST, LAST), "author",
+                                      FIRST, LAST, k)
+    got = {(r.report_day, r.author, r.rank): (r.text, r.value) for r in pruned.collect()}
+    assert got == want
+    party_brute = word_cloud(cumulative_window(posts, CANDIDATE_ORIGIN, FIRST, LAST), "party", k,
+                             group=("report_day",))
+    party_pruned = reports.cumulative_cloud(reports.prefix_days(posts, CANDIDATE_ORIGIN, FIRST, LAST), "party",
+                                            FIRST, LAST, k)
+    assert ({(r.report_day, r.party, r.rank): (r.text, r.value) for r in party_pruned.collect()}
+            == {(r.report_day, r.party, r.rank): (r.text, r.value) for r in party_brute.collect()})
