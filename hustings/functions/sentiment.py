@@ -14,17 +14,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.lookup import bounded_rows, map_literal
-from hustings.functions.text import clean_text, emoji_name_map, emoji_to_words
+from hustings.functions.lookup import LookupSet, bounded_rows, lookup_set, map_literal
+from hustings.functions.text import EmojiNames, clean_text, emoji_name_map, emoji_to_words
+
+
+WORD_INFO = "struct<pol:bigint,amp:bigint,neg:bigint>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The three word maps of a lexicon table, as literal map columns."""
+    """The three word maps of a lexicon table, as literal map columns, and the set of all its words."""
 
     polar: Column
     intensifier: Column
     negator: Column
+    words: LookupSet = LookupSet()
 
     @classmethod
     def from_table(cls, lexicon: DataFrame) -> "Lexicon":
@@ -33,43 +37,53 @@ class Lexicon:
         for row in bounded_rows(lexicon.select(F.lower("word"), "kind", "weight")):
             if row[0] is not None and row[1] in kinds and row[2] is not None:
                 kinds[row[1]].setdefault(row[0], int(row[2]))
-        return cls(*(map_literal(sorted(kinds[k].items())) for k in ("polar", "intensifier", "negator")))
+        maps = [map_literal(sorted(kinds[k].items())) for k in ("polar", "intensifier", "negator")]
+        return cls(*maps, lookup_set([w for k in kinds.values() for w in k]))
+
+
+def word_info(word: Column, lex: Lexicon) -> Column:
+    """A lexicon word's polar weight, intensifier multiplier and negator factor; null for other words.
+
+    Most tokens are not lexicon words; a hash-set test screens them out before
+    any map is consulted.
+    """
+    info = F.struct(F.try_element_at(lex.polar, word).cast("bigint").alias("pol"),
+                    F.try_element_at(lex.intensifier, word).cast("bigint").alias("amp"),
+                    F.try_element_at(lex.negator, word).cast("bigint").alias("neg"))
+    if lex.words:
+        return F.when(word.isin(*lex.words), info)
+    return F.lit(None).cast(WORD_INFO)
 
 
 def score_tokens(tokens: Column, lex: Lexicon) -> Column:
     """Integer polarity sum of a token array, in units of 1/10^4 of a weight point.
 
-    Each token is zipped with the one and two places before it, so the sum is
-    a single pass over the zipped array whose lambda reads only its element
-    (a lambda that indexed into ``tokens`` would re-evaluate the whole token
-    expression for every element).
+    One pass over the tokens' lexicon entries carries the two entries before
+    the current one in the accumulator, so each token is looked up once and
+    the token expression is evaluated once.
     """
-    n = F.size(tokens)
-    blank = F.lit("")
-    prev1 = F.slice(F.concat(F.array(blank), tokens), 1, n)
-    prev2 = F.slice(F.concat(F.array(blank, blank), tokens), 1, n)
-    zipped = F.arrays_zip(tokens.alias("w"), prev1.alias("p1"), prev2.alias("p2"))
-
-    def contribution(acc: Column, e: Column) -> Column:
-        weight = F.try_element_at(lex.polar, e["w"]).cast("bigint")
-        intens = F.try_element_at(lex.intensifier, e["p1"]).cast("bigint")
-        negation = F.coalesce(
-            F.try_element_at(lex.negator, e["p1"]),
-            F.when(intens.isNotNull(), F.try_element_at(lex.negator, e["p2"])),
-        ).cast("bigint")
-        term = F.coalesce(weight, F.lit(0)) * F.coalesce(intens, F.lit(100)) * F.coalesce(negation, F.lit(100))
-        return acc + term
-
-    return F.aggregate(zipped, F.lit(0).cast("bigint"), contribution)
-
-
-def sentiment_tokens(text: Column, emoji_names: Column) -> Column:
+    infos = F.transform(tokens, lambda w: word_info(w, lex))
+    none = F.lit(None).cast(WORD_INFO)
+    start = F.struct(F.lit(0).cast("bigint").alias("s"), none.alias("p1"), none.alias("p2"))
+
+    def step(acc: Column, cur: Column) -> Column:
+        p1, p2 = acc["p1"], acc["p2"]
+        amp = p1["amp"]
+        negation = F.coalesce(p1["neg"], F.when(amp.isNotNull(), p2["neg"]))
+        term = (F.coalesce(cur["pol"], F.lit(0).cast("bigint")) * F.coalesce(amp, F.lit(100).cast("bigint"))
+                * F.coalesce(negation, F.lit(100).cast("bigint")))
+        return F.struct((acc["s"] + term).alias("s"), cur.alias("p1"), p1.alias("p2"))
+
+    return F.aggregate(infos, start, step, lambda acc: acc["s"])
+
+
+def sentiment_tokens(text: Column, emoji_names: EmojiNames) -> Column:
     """Tokens the scorer sees: cleaned, emoji-named, lower-cased, split on spaces; empty for null text."""
     tokens = F.split(F.lower(clean_text(emoji_to_words(text, emoji_names))), " ")
     return F.coalesce(tokens, F.array().cast("array<string>"))
 
 
-def sentiment_label(text: Column, lex: Lexicon, emoji_names: Column) -> Column:
+def sentiment_label(text: Column, lex: Lexicon, emoji_names: EmojiNames) -> Column:
     """-1, 0 or 1: the sign of the text's lexicon polarity; null or empty text is 0."""
     total = score_tokens(sentiment_tokens(text, emoji_names), lex)
     return F.coalesce(F.signum(total).cast("int"), F.lit(0))
@@ -77,10 +91,10 @@ def sentiment_label(text: Column, lex: Lexicon, emoji_names: Column) -> Column:
 
 @dataclass(frozen=True)
 class Scorer:
-    """Everything needed to label texts: lexicon maps and the emoji name map."""
+    """Everything needed to label texts: lexicon maps and the emoji names."""
 
     lexicon: Lexicon
-    emoji_names: Column
+    emoji_names: EmojiNames
 
     @classmethod
     def from_tables(cls, lexicon: DataFrame, emoji_names: DataFrame) -> "Scorer":

@@ -6,10 +6,12 @@ functions), so they run inside the JVM on whole tables and on streams alike.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.lookup import contains_key, lookup_map, lookup_set
+from hustings.functions.lookup import LookupSet, bounded_rows, contains_key, lookup_set, map_literal
 
 # Cleaning alternatives, tried left to right at each position: a mention
 # (@ plus ASCII letters or digits, so "@ann_lee" leaves "lee"), then any one
@@ -64,22 +66,41 @@ def trim_space(c: Column) -> Column:
     return F.regexp_replace(c, _OUTER_SPACE, "")
 
 
-def emoji_name_map(emoji_names: DataFrame) -> Column:
-    """Map from emoji grapheme to its name, from an ``emoji, name`` table."""
-    return lookup_map(emoji_names, "emoji", "name")
+@dataclass(frozen=True)
+class EmojiNames:
+    """Emoji graphemes with their names: a literal map, the set of its keys, and a character class
+    of the code points an emoji can start with."""
+
+    names: Column
+    keys: LookupSet
+    starts: str
+
+
+def emoji_name_map(emoji_names: DataFrame) -> EmojiNames:
+    """Emoji names from an ``emoji, name`` table (size-checked; the first row of an emoji wins)."""
+    seen: dict[str, str] = {}
+    for row in bounded_rows(emoji_names.select("emoji", "name").where(F.col("emoji").isNotNull())):
+        seen.setdefault(row[0], row[1])
+    firsts = sorted({e[0] for e in seen if e})
+    starts = "[" + "".join(f"\\x{{{ord(c):X}}}" for c in firsts) + "]" if firsts else ""
+    return EmojiNames(map_literal(sorted(seen.items())), lookup_set(list(seen)), starts)
 
 
-def emoji_to_words(text: Column, names: Column) -> Column:
+def emoji_to_words(text: Column, names: EmojiNames) -> Column:
     """Replace every known emoji grapheme cluster with ``:name:``.
 
     The text is split into extended grapheme clusters, so a toned, joined or
-    flag sequence is looked up as a whole. Pure-ASCII texts skip the split.
+    flag sequence is looked up as a whole. A text holding none of the code
+    points a known emoji starts with is returned as it is, without a split.
     """
+    if not names.keys:
+        return text
     graphemes = F.regexp_extract_all(text, F.lit(r"\X"), 0)
     named = F.transform(
         graphemes,
-        lambda g: F.coalesce(F.concat(F.lit(":"), F.try_element_at(names, g), F.lit(":")), g))
-    return F.when(text.rlike(r"^[\x00-\x7F]*$"), text).otherwise(F.array_join(named, ""))
+        lambda g: F.when(g.isin(*names.keys), F.concat(F.lit(":"), F.element_at(names.names, g), F.lit(":")))
+        .otherwise(g))
+    return F.when(~text.rlike(names.starts), text).otherwise(F.array_join(named, ""))
 
 
 def clean_text(text: Column) -> Column:
