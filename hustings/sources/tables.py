@@ -22,9 +22,29 @@ ROSTER_COLUMNS = {
 }
 
 
+# Tables that grow with the post volume; their rows carry the per-row parsing and scoring work.
+GROWING_TABLES = ("post_archive", "stream_messages", "account_snapshots")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one stored Parquet table ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """Read one stored Parquet table ``<base_dir>/<name>.parquet``; growing tables are spread over the cluster."""
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in GROWING_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least as many partitions as the cluster runs tasks at once.
+
+    A table stored as a few large row groups is scanned by as many tasks, and
+    every per-row expression after the scan (JSON parsing, text cleaning,
+    sentiment) would run in those few tasks. Such a table is redistributed
+    round-robin; a table already split at least that finely is left as it is,
+    so large inputs pay no extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
 
 
 def table_scan(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
