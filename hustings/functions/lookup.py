@@ -70,6 +70,18 @@ def contains_key(lookup: "Column | LookupSet", key: Column) -> Column:
     return F.coalesce(F.try_element_at(lookup, key).isNotNull(), F.lit(False))
 
 
+def broadcast_if_source_bounded(df: DataFrame, source: DataFrame,
+                                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` when ``source``, which has at least as many rows, holds at most ``max_rows``.
+
+    Used when ``df`` is derived from a stored table (one row per key of it at
+    most), so the bound is proven by counting the stored rows instead of
+    computing ``df`` twice.
+    """
+    n = source.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def broadcast_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast join for ``df`` only when it holds at most ``max_rows`` rows.
 

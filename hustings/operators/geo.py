@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.lookup import broadcast_bounded
+from hustings.functions.lookup import broadcast_if_source_bounded
 from hustings.functions.text import trim_space
 from hustings.operators.normalize import dedupe_posts
 
@@ -55,7 +55,7 @@ def geocode_locations(locations: DataFrame, gazetteer: DataFrame) -> DataFrame:
             .agg(F.min(F.struct("rank", "lat", "lng")).alias("b"))
             .select("key", F.col("b.lat").alias("lat"), F.col("b.lng").alias("lng")))
     keyed = locations.withColumn("key", F.lower(trim_space(F.col("location"))))
-    joined = keyed.join(broadcast_bounded(best), "key", "left")
+    joined = keyed.join(broadcast_if_source_bounded(best, gazetteer), "key", "left")
     return joined.select("location", "lat", "lng")
 
 
@@ -90,8 +90,13 @@ def cached_coordinates(cache: DataFrame, order_col: str | None = None) -> DataFr
 
 
 def attach_coordinates(posts: DataFrame, cache: DataFrame, order_col: str | None = None) -> DataFrame:
-    """Posts whose exact location string has cached coordinates: ``id, location, lat, lng``."""
-    coords = cached_coordinates(cache, order_col)
+    """Posts whose exact location string has cached coordinates: ``id, location, lat, lng``.
+
+    The coordinates (one row per cached location) are broadcast when the cache
+    is within the broadcast bound, so a very common location does not gather
+    its posts into one task.
+    """
+    coords = broadcast_if_source_bounded(cached_coordinates(cache, order_col), cache)
     return posts.select("id", "location").join(coords, "location", "inner").select("id", "location", "lat", "lng")
 
 
@@ -147,9 +152,19 @@ def point_in_region(points: DataFrame, regions: DataFrame, box: Box = NATIONAL_B
     return pts.join(best, ["lat", "lng"], "left").select("lat", "lng", "region")
 
 
-def attach_region(posts: DataFrame, location_regions: DataFrame) -> DataFrame:
-    """Every post with the region of its location string (null when unresolved)."""
-    return posts.join(location_regions.select("location", "region"), "location", "left")
+def attach_region(posts: DataFrame, location_regions: DataFrame, cache: DataFrame | None = None) -> DataFrame:
+    """Every post with the region of its location string (null when unresolved).
+
+    ``location_regions`` has one row per cached location; with ``cache`` given
+    it is broadcast when the cache is within the broadcast bound, so posts are
+    not shuffled by location (a very common location would otherwise gather
+    its posts into one task). Beyond the bound adaptive execution splits
+    skewed partitions.
+    """
+    resolved = location_regions.select("location", "region")
+    if cache is not None:
+        resolved = broadcast_if_source_bounded(resolved, cache)
+    return posts.join(resolved, "location", "left")
 
 
 def location_regions(cache: DataFrame, regions: DataFrame, order_col: str | None = None,
@@ -189,5 +204,5 @@ def geo_enrich(mentions: DataFrame, cache: DataFrame, gazetteer: DataFrame, regi
     else:
         full = cache.select("location", "lat", "lng").unionByName(fresh)
     resolved = location_regions(full, regions, order_col, box)
-    located = attach_region(posts, resolved)
+    located = attach_region(posts, resolved, full)
     return GeoResult(located.select(*posts.columns, "region"), fresh)

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.timefmt import day_bounds
+from hustings.functions.timefmt import day_bounds, report_day
 from hustings.operators import geo
 from hustings.operators.normalize import dedupe_posts, normalize_rest_posts
 from hustings.operators.ranking import TOP_TAGS, top_hashtags
@@ -43,6 +43,11 @@ from hustings.sources.tables import time_range_scan
 from hustings.streaming.ingest import read_batches
 
 
+def by_day() -> dict:
+    """Post tables are partitioned by the report day of their post time."""
+    return {"report_day": report_day(F.col("ts"))}
+
+
 @dataclass(frozen=True)
 class Store:
     """Paths of the stored tables below one root folder."""
@@ -69,7 +74,7 @@ def profile_refresh(inp: Inputs, store: Store, run_day: dt.date) -> DataFrame:
 def timeline_refresh(inp: Inputs, store: Store, start: dt.datetime = CANDIDATE_ORIGIN) -> DataFrame:
     """Upsert candidates' own posts since ``start`` (latest fetch per id) into the candidate post table."""
     spark = inp.spark
-    upsert_table(spark, store.path("candidate_posts"), inp.candidate_posts(start), "id")
+    upsert_table(spark, store.path("candidate_posts"), inp.candidate_posts(start), "id", by_day())
     return store.read(spark, "candidate_posts")
 
 
@@ -96,7 +101,8 @@ def hashtag_harvest(inp: Inputs, store: Store, day: dt.date) -> DataFrame:
     candidate_posts = store.read(spark, "candidate_posts")
     if candidate_posts is None:
         candidate_posts = inp.candidate_posts()
-    upsert_table(spark, store.path("hashtag_posts"), harvest_tagged_posts(inp, candidate_posts, day), "id")
+    upsert_table(spark, store.path("hashtag_posts"), harvest_tagged_posts(inp, candidate_posts, day), "id",
+                 by_day())
     return store.read(spark, "hashtag_posts")
 
 
@@ -115,6 +121,8 @@ def rest_mention_backfill(inp: Inputs, store: Store) -> DataFrame:
     spark = inp.spark
     cols = [*POST_COLUMNS, "ingest_seq"]
     current = store.read(spark, "mentions")
+    if current is not None:
+        current = current.select(*cols)
     live = live_mentions(spark, store)
     if live is not None:
         live = live.select(*cols)
@@ -122,8 +130,8 @@ def rest_mention_backfill(inp: Inputs, store: Store) -> DataFrame:
             live.join(current.select("id"), "id", "left_anti"))
     archived = normalize_rest_posts(backfill_selection(inp.table("post_archive"), inp.roster), inp.scorer)
     updates = dedupe_posts(archived, keep="last")
-    merged = upsert_by_id(current.select(*cols) if current is not None else None, updates, "id")
-    write_version(merged, store.path("mentions"))
+    merged = upsert_by_id(current, updates, "id")
+    write_version(merged.withColumn("report_day", report_day(F.col("ts"))), store.path("mentions"), ("report_day",))
     return store.read(spark, "mentions")
 
 
@@ -153,15 +161,16 @@ def geo_enrich(inp: Inputs, store: Store, mentions: DataFrame | None = None,
         mentions = time_range_scan(mentions, start, end)
     cache_path = seed_location_cache(inp, store)
     cache = spark.read.parquet(cache_path)
-    posts = dedupe_posts(mentions, keep="first")
+    posts = dedupe_posts(mentions.drop("report_day"), keep="first")
     fresh = geo.geocode_locations(geo.new_locations(posts, cache), inp.table("gazetteer"))
     next_seq = cache.agg(F.max("cache_seq")).collect()[0][0]
     fresh = fresh.withColumn("cache_seq", F.lit((next_seq or 0) + 1).cast("bigint"))
     append_new_rows(spark, cache_path, fresh, "location")
     cache = spark.read.parquet(cache_path)
     resolved = geo.location_regions(cache, inp.table("regions"), "cache_seq")
-    located = geo.attach_region(posts, resolved).select(*posts.columns, "region")
-    write_version(located, store.path("located_mentions"))
+    located = geo.attach_region(posts, resolved, cache).select(*posts.columns, "region")
+    write_version(located.withColumn("report_day", report_day(F.col("ts"))), store.path("located_mentions"),
+                  ("report_day",))
     return store.read(spark, "located_mentions")
 
 

@@ -69,6 +69,8 @@ def in_days(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """
     start, _ = day_bounds(first)
     _, end = day_bounds(last)
+    if DAY in df.columns:
+        df = df.where((F.col(DAY) >= F.lit(first)) & (F.col(DAY) <= F.lit(last)))
     return (df.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
             .withColumn(DAY, report_day(F.col("ts"))))
 
@@ -173,6 +175,8 @@ def _running(col: str, keys: list[str]) -> Column:
 def prefix_days(df: DataFrame, origin: dt.datetime, first: dt.date, last: dt.date) -> DataFrame:
     """Rows with ``origin <= ts < end of last``, labelled with the first report day whose prefix holds them."""
     _, end = day_bounds(last)
+    if DAY in df.columns:
+        df = df.where(F.col(DAY) <= F.lit(last))
     return (df.where((F.col("ts") >= F.lit(origin)) & (F.col("ts") < F.lit(end)))
             .withColumn(DAY, F.greatest(report_day(F.col("ts")), F.lit(first))))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.lookup import broadcast_bounded
@@ -55,12 +55,20 @@ def read_versioned(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of the table at ``root``; returns its path."""
+def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as the next version of the table at ``root``; returns its path.
+
+    ``partition_by`` names columns to partition the version folder by (for
+    example ``report_day``), so readers bounded on them skip other partitions.
+    """
     spark = df.sparkSession
     versions = committed_versions(spark, root)
     path = f"{root}/{VERSION_PREFIX}{(versions[-1] + 1 if versions else 1):06d}"
-    df.write.mode("overwrite").parquet(path)
+    # A new version folder is written whole; its commit marker makes it current.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
@@ -95,9 +103,22 @@ def upsert_by_id(target: DataFrame | None, updates: DataFrame, key: str = "id")
     return kept.unionByName(merged.select(*cols))
 
 
-def upsert_table(spark: SparkSession, root: str, updates: DataFrame, key: str = "id") -> str:
-    """Upsert ``updates`` into the versioned table at ``root``; returns the new version's path."""
-    return write_version(upsert_by_id(read_versioned(spark, root), updates, key), root)
+def upsert_table(spark: SparkSession, root: str, updates: DataFrame, key: str = "id",
+                 derived: dict[str, Column] | None = None) -> str:
+    """Upsert ``updates`` into the versioned table at ``root``; returns the new version's path.
+
+    ``derived`` maps partition columns to the expressions that compute them
+    from the merged row (for example ``report_day`` from ``ts``); they are
+    recomputed after the merge and the version is partitioned by them.
+    """
+    derived = derived or {}
+    current = read_versioned(spark, root)
+    if current is not None and derived:
+        current = current.drop(*derived)
+    merged = upsert_by_id(current, updates.drop(*derived) if derived else updates, key)
+    for name, expr in derived.items():
+        merged = merged.withColumn(name, expr)
+    return write_version(merged, root, tuple(derived))
 
 
 def append_new_rows(spark: SparkSession, path: str, rows: DataFrame, key: str | None) -> DataFrame:
