@@ -53,6 +53,30 @@ STREAM_POST = T.StructType([
     ])),
 ])
 
+# A post as stored by the search archive (one row per fetch), for reading JSON archives
+# with a declared schema instead of inferring one.
+ARCHIVE_POST = T.StructType([
+    T.StructField("ingest_seq", LONG),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("id_str", STRING),
+    T.StructField("created_at", STRING),
+    T.StructField("lang", STRING),
+    T.StructField("source", STRING),
+    T.StructField("full_text", STRING),
+    T.StructField("entities", ENTITIES),
+    T.StructField("user", USER),
+    T.StructField("favorite_count", LONG),
+    T.StructField("retweet_count", LONG),
+    T.StructField("in_reply_to_screen_name", STRING),
+    T.StructField("in_reply_to_status_id_str", STRING),
+    T.StructField("coordinates", STRING),
+    T.StructField("retweeted_status", T.StructType([
+        T.StructField("full_text", STRING),
+        T.StructField("user", T.StructType([T.StructField("screen_name", STRING)])),
+        T.StructField("entities", ENTITIES),
+    ])),
+])
+
 # The 16 columns of a normalized post, in order.
 POST_COLUMNS = [
     "id", "author", "ts", "text", "sentiment", "length", "lang", "likes", "reposts",

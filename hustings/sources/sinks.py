@@ -136,10 +136,14 @@ def append_new_rows(spark: SparkSession, path: str, rows: DataFrame, key: str |
     return rows
 
 
-def report_sink(rows: DataFrame, path: str, day_col: str = "report_day") -> None:
-    """Store rows partitioned by day, replacing exactly the days present in ``rows``."""
+def report_sink(rows: DataFrame, path: str, day_col: str = "report_day", fmt: str = "parquet") -> None:
+    """Store rows partitioned by day, replacing exactly the days present in ``rows``.
+
+    ``fmt`` is ``parquet`` or ``json`` (one nested document per line, for
+    consumers that read reports as documents).
+    """
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_col).parquet(path))
+     .partitionBy(day_col).format(fmt).save(path))
 
 
 def profile_snapshot(profiles: DataFrame, run_day: dt.date) -> DataFrame:

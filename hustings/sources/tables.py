@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hustings.functions.text import trim_space
 from hustings.functions.timefmt import report_day
+from hustings.schemas import ARCHIVE_POST
 
 # Placeholder the roster uses for a candidate without an account.
 NO_HANDLE = "NF"
@@ -52,6 +54,19 @@ def table_scan(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
+def read_declared(spark: SparkSession, path: str, schema: StructType, fmt: str = "json") -> DataFrame:
+    """A stored table in ``fmt`` (JSON lines or Parquet) read with a declared schema, nothing inferred.
+
+    Rows that do not parse keep nulls in the fields they could not fill.
+    """
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
+def read_archive_json(spark: SparkSession, path: str) -> DataFrame:
+    """A post archive stored as JSON lines (one fetched post per line), in the archive schema."""
+    return read_declared(spark, path, ARCHIVE_POST, "json")
+
+
 def roster_scan(roster: DataFrame) -> DataFrame:
     """The candidate list: five trimmed columns, complete rows with a real handle, no exact repeats."""
     cols = [trim_space(F.col(src)).alias(dst) for src, dst in ROSTER_COLUMNS.items()]

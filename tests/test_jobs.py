@@ -132,3 +132,21 @@ def test_nightly_run_is_idempotent(spark, small, tmp_path):
     history = spark.read.parquet(store.path("profile_history"))
     assert history.count() == history.select("id").distinct().count()
     assert {r[0] for r in history.select("snapshot_day").distinct().collect()} == {day - dt.timedelta(days=1)}
+
+
+def test_json_archive_and_json_reports_round_trip(spark, small, tmp_path):
+    from hustings.sources.tables import read_archive_json
+
+    archive = spark.read.parquet(f"{small}/post_archive.parquet")
+    path = str(tmp_path / "archive_json")
+    archive.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+    back = read_archive_json(spark, path)
+    assert _sorted(back.select(*archive.columns)) == _sorted(archive)
+    report = str(tmp_path / "report_json")
+    d1 = dt.date(2019, 5, 1)
+    rows = spark.createDataFrame([(d1, "candidate", "a", [("x", 1)])],
+                                 "report_day date, kind string, name string, word_cloud array<struct<text:string,value:bigint>>")
+    sinks.report_sink(rows, report, fmt="json")
+    sinks.report_sink(rows, report, fmt="json")
+    stored = spark.read.schema(rows.schema).json(report)
+    assert _sorted(stored.select(*rows.columns)) == _sorted(rows)
