@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hustings.functions.lookup import broadcast_bounded, contains_key
+from hustings.functions.lookup import bounded_rows, broadcast_bounded, contains_key
+from hustings.functions.timefmt import report_day
 from hustings.functions.sentiment import Scorer
 from hustings.operators.normalize import (
     dedupe_posts, normalize_rest_posts, parse_stream_lines, stream_post_columns,
@@ -113,17 +114,27 @@ def read_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parqu
     return reader.parquet(folder)
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+def _write_batch_partition(df: DataFrame, path: str, batch_id: int, by_day: bool = False) -> None:
+    """Write a micro-batch's rows as its own partition(s), replacing them if the batch is replayed.
+
+    With ``by_day`` the rows are also partitioned by the report day of their
+    post time, ahead of the batch id, so later batches can look up earlier
+    copies of a post in the partitions of its day only.
+    """
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    cols = ["batch_id"]
+    if by_day:
+        out = out.withColumn("report_day", report_day(F.col("ts")))
+        cols = ["report_day", "batch_id"]
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*cols).parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """All rows written by a batch-partitioned stream sink, without the batch column."""
+    """All rows written by a batch-partitioned stream sink, without the partition columns."""
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).drop("batch_id")
+    return spark.read.parquet(path).drop("batch_id", "report_day")
 
 
 def start_mention_ingest(lines: DataFrame, roster: DataFrame, scorer: Scorer, mention_path: str,
@@ -135,9 +146,11 @@ def start_mention_ingest(lines: DataFrame, roster: DataFrame, scorer: Scorer, me
     lowest arrival per id, drop ids already written by earlier batches, and
     write the rest as this batch's partition.
 
-    The check against earlier batches never shuffles the growing table: the
+    The check against earlier batches reads only the stored partitions of the
+    report days the batch's posts belong to (a post's copies share its post
+    time, so an earlier copy can only be there), and never shuffles them: the
     batch's own ids (bounded by the trigger size, and size-checked) are
-    broadcast and probed while the stored id column is scanned.
+    broadcast and probed while those partitions' id column is scanned.
     """
     handles = handle_set(roster)
 
@@ -151,11 +164,17 @@ def start_mention_ingest(lines: DataFrame, roster: DataFrame, scorer: Scorer, me
         try:
             out = first
             if path_exists(spark, mention_path):
+                days = first.select(report_day(F.col("ts")).alias("d")).distinct()
+                wanted = [r[0] for r in bounded_rows(days)]
+                in_days = F.col("report_day").isin(*[d for d in wanted if d is not None]) if any(
+                    d is not None for d in wanted) else F.lit(False)
+                if None in wanted:
+                    in_days = in_days | F.col("report_day").isNull()
                 ids = broadcast_bounded(first.select("id"))
-                seen = (spark.read.parquet(mention_path).where(F.col("batch_id") < batch_id)
+                seen = (spark.read.parquet(mention_path).where(in_days & (F.col("batch_id") < batch_id))
                         .select("id").join(ids, "id", "left_semi"))
                 out = first.join(seen, "id", "left_anti")
-            _write_batch_partition(out, mention_path, batch_id)
+            _write_batch_partition(out, mention_path, batch_id, by_day=True)
         finally:
             first.unpersist()
 
