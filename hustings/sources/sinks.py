@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.lookup import broadcast_bounded
 
 VERSION_PREFIX = "version="
 
@@ -76,31 +75,29 @@ def upsert_by_id(target: DataFrame | None, updates: DataFrame, key: str = "id")
     """Merge ``updates`` into ``target`` by ``key``.
 
     New keys are inserted (columns the update lacks are null); known keys take
-    every column the update carries, nulls included, and keep the others.
-    Rows of ``target`` whose key is not updated pass through a semi/anti join
-    against the (size-checked, broadcast when small) update keys, so the large
-    side is not shuffled for a small batch of updates.
+    every column the update carries, nulls included, and keep the others. One
+    full outer join on the key: both sides are shuffled once by key (or the
+    smaller side is broadcast by adaptive execution), and neither side is
+    computed twice. Presence flags, not null tests, decide which side a value
+    comes from, so a null in the update overwrites.
     """
     if target is None:
         return updates
     ucols = set(updates.columns)
-    keys = broadcast_bounded(updates.select(key).distinct())
-    untouched = target.join(keys, key, "left_anti")
-    touched = target.join(keys, key, "left_semi")
-    extra = [c for c in updates.columns if c not in target.columns]
-    merged = touched.alias("t").join(updates.alias("u"), key, "right")
-    cols = []
+    t = target.alias("t")
+    u = updates.withColumn("_in_u", F.lit(True)).alias("u")
+    merged = t.join(u, F.col(f"t.{key}") == F.col(f"u.{key}"), "full_outer")
+    in_u = F.col("u._in_u").isNotNull()
+    cols = [F.when(in_u, F.col(f"u.{key}")).otherwise(F.col(f"t.{key}")).alias(key)]
     for c in target.columns:
         if c == key:
-            cols.append(F.col(key))
-        elif c in ucols:
-            cols.append(F.col(f"u.{c}").alias(c))
+            continue
+        if c in ucols:
+            cols.append(F.when(in_u, F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
         else:
             cols.append(F.col(f"t.{c}").alias(c))
-    cols += [F.col(f"u.{c}").alias(c) for c in extra]
-    kept = untouched.select(*target.columns, *[F.lit(None).cast(updates.schema[c].dataType).alias(c)
-                                                for c in extra])
-    return kept.unionByName(merged.select(*cols))
+    cols += [F.col(f"u.{c}").alias(c) for c in updates.columns if c not in target.columns]
+    return merged.select(*cols)
 
 
 def upsert_table(spark: SparkSession, root: str, updates: DataFrame, key: str = "id",
