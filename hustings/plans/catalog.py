@@ -328,6 +328,11 @@ def _stance(spark: SparkSession, sf_dir: str, cols: list[str]) -> DataFrame:
     return metrics.handle_metric(inp.profiles, stance, cols)
 
 
+def mention_stance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per profile: mention posts naming it and the mentioning authors leaning for, neutral and against."""
+    return _stance(spark, sf_dir, ["mention_count", "authors_pos", "authors_neu", "authors_neg"])
+
+
 def mention_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mention posts naming each profile exactly."""
     return _stance(spark, sf_dir, ["mention_count"])
