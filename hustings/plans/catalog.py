@@ -27,7 +27,6 @@ from hustings.operators.mentions import EDGE_COLUMNS, mention_edges, mention_edg
 from hustings.plans import jobs, reports, scorecards
 from hustings.plans.inputs import (
     CANDIDATE_ORIGIN, DEFAULT_RUN_DAY, MENTION_ORIGIN, REPORT_FIRST_DAY, REPORT_LAST_DAY, Inputs,
-    backfill_selection,
 )
 from hustings.schemas import POST_COLUMNS, PROFILE_COLUMNS, ROSTER_FIELDS
 from hustings.session import new_run_root

@@ -25,7 +25,6 @@ from hustings.sources.search import candidate_timeline, handle_set, profile_look
 from hustings.sources.tables import read_table, roster_scan
 from hustings.streaming.ingest import mention_stream_batch
 from hustings.functions.lookup import contains_key
-from hustings.functions.timefmt import parse_post_time, report_day
 from hustings.operators.metrics import region_names
 from hustings.operators.normalize import tag_texts
 
