@@ -150,3 +150,41 @@ def test_json_archive_and_json_reports_round_trip(spark, small, tmp_path):
     sinks.report_sink(rows, report, fmt="json")
     stored = spark.read.schema(rows.schema).json(report)
     assert _sorted(stored.select(*rows.columns)) == _sorted(rows)
+
+
+def test_post_ingest_quarantines_bad_lines_and_keeps_every_post(spark, small, tmp_path):
+    store = jobs.Store(str(tmp_path / "store"))
+    inp = Inputs(spark, small)
+    ingest.run_post_ingest(spark, inp, store)
+    posts = ingest.read_batches(spark, store.path("live_posts"))
+    bad = ingest.read_batches(spark, store.path("post_quarantine"))
+    lines = inp.table("stream_messages")
+    keys = F.json_object_keys("value")
+    objects = lines.where(keys.isNotNull() & ~F.array_contains(keys, "limit"))
+    parsed = F.from_json("value", "id_str string, created_at string, user struct<screen_name:string>")
+    complete = objects.where(parsed["id_str"].isNotNull() & parsed["created_at"].isNotNull() & parsed["user"].isNotNull())
+    assert posts.count() == complete.count() == posts.select("arrival_seq").distinct().count()
+    unparsed = lines.where(keys.isNull()).count()
+    assert bad.count() == unparsed + objects.count() - complete.count()
+    assert bad.join(posts, "arrival_seq").count() == 0
+
+
+def test_stream_dedupe_emits_each_first_arrival(spark, small, tmp_path):
+    store = jobs.Store(str(tmp_path / "store"))
+    inp = Inputs(spark, small)
+    ingest.run_stream_dedupe(spark, inp, store)
+    out = ingest.read_batches(spark, store.path("deduped_posts"))
+    live = ingest.split_lines(inp.table("stream_messages"), inp.scorer, ingest.POST_REQUIRED,
+                              keep=("arrived_at",)).posts
+    from hustings.operators.normalize import normalize_rest_posts
+    archived = normalize_rest_posts(inp.table("post_archive"), inp.scorer, keep=("fetched_at",)).drop("ingest_seq")
+    everything = live.unionByName(archived.withColumnRenamed("fetched_at", "arrived_at"))
+    firsts = everything.groupBy("id").agg(F.min("arrived_at").alias("arrived_at"))
+    assert {r.id for r in out.select("id").collect()} == {r.id for r in firsts.select("id").collect()}
+    emitted = {(r.id, r.arrived_at) for r in out.select("id", "arrived_at").collect()}
+    assert all((r.id, r.arrived_at) in emitted for r in firsts.collect())
+    # Within one hour of the first arrival no second copy is written.
+    joined = out.alias("o").join(firsts.alias("f"), "id").where(
+        (F.col("o.arrived_at") > F.col("f.arrived_at"))
+        & (F.col("o.arrived_at") <= F.col("f.arrived_at") + F.expr("INTERVAL 1 HOUR")))
+    assert joined.count() == 0
