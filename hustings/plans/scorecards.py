@@ -82,16 +82,27 @@ def _cloud_column(ranked: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return ranked_list(ranked, keys, ("text", "value"), "word_cloud")
 
 
+def combine_metrics(tables: list[DataFrame], keys: list[str]) -> DataFrame:
+    """One row per key from several metric tables that each hold at most one row per key.
+
+    The tables are stacked and gathered with a single grouped aggregation
+    (one shuffle on the keys), instead of one join per table.
+    """
+    stacked = tables[0]
+    for t in tables[1:]:
+        stacked = stacked.unionByName(t, allowMissingColumns=True)
+    values = [c for c in stacked.columns if c not in keys]
+    return stacked.groupBy(*keys).agg(*[F.first(c, ignorenulls=True).alias(c) for c in values])
+
+
 def candidate_scorecard(spine: DataFrame, parts: Components, region_names: list[str],
                         group: tuple[str, ...] = ()) -> DataFrame:
     """One row per profile (and period): profile columns, activity counts, region maps, word cloud."""
     keys = [*group, "handle"]
     maps = metrics.class_region_maps(parts.regions, region_names, "handle", group)
     clouds = _cloud_column(parts.clouds, tuple(keys))
-    joined = (spine.join(parts.own, keys, "left")
-              .join(parts.stance, keys, "left")
-              .join(maps, keys, "left")
-              .join(clouds, keys, "left"))
+    combined = combine_metrics([parts.own, parts.stance, maps, clouds], keys)
+    joined = spine.join(combined, keys, "left")
     empty = metrics.filled_map(metrics.empty_count_map(), region_names)
     return joined.select(
         *group, *PROFILE_COLUMNS,
@@ -109,7 +120,7 @@ def party_scorecard(candidate_rows: DataFrame, parts: Components, profiles: Data
     maps = metrics.class_region_maps(summed, region_names, "party", group)
     keys = [*group, "party"]
     clouds = _cloud_column(parts.party_clouds, tuple(keys))
-    joined = totals.join(maps, keys, "left").join(clouds, keys, "left")
+    joined = totals.join(combine_metrics([maps, clouds], keys), keys, "left")
     empty = metrics.filled_map(metrics.empty_count_map(), region_names)
     return joined.select(
         *group, "party",
