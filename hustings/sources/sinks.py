@@ -54,6 +54,18 @@ def read_versioned(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
+def clustered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Rows range-partitioned on the folder-partition columns (then the row key), ahead of a partitioned write.
+
+    Each task then holds a narrow range of partition values and writes a file
+    for each of those only, instead of every task writing a small file into
+    every partition folder. Range bounds come from a sample, so a partition
+    value holding a large share of the rows is split over several tasks.
+    """
+    order = [*partition_by, *[k for k in ("id", "name") if k in df.columns and k not in partition_by]]
+    return df.repartitionByRange(*order)
+
+
 def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as the next version of the table at ``root``; returns its path.
 
@@ -64,6 +76,8 @@ def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ())
     versions = committed_versions(spark, root)
     path = f"{root}/{VERSION_PREFIX}{(versions[-1] + 1 if versions else 1):06d}"
     # A new version folder is written whole; its commit marker makes it current.
+    if partition_by:
+        df = clustered(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -139,7 +153,7 @@ def report_sink(rows: DataFrame, path: str, day_col: str = "report_day", fmt: st
     ``fmt`` is ``parquet`` or ``json`` (one nested document per line, for
     consumers that read reports as documents).
     """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(rows, (day_col,)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(day_col).format(fmt).save(path))
 
 

@@ -28,7 +28,7 @@ from hustings.operators.normalize import (
 )
 from hustings.schemas import POST_COLUMNS
 from hustings.sources.search import handle_set
-from hustings.sources.sinks import hadoop_fs, path_exists
+from hustings.sources.sinks import clustered, hadoop_fs, path_exists
 
 # Fields a post needs for the mention table, and for the general post ingest.
 MENTION_REQUIRED = ("id_str", "created_at", "text", "user.screen_name", "entities")
@@ -124,7 +124,7 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int, by_day: bool
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     cols = ["batch_id"]
     if by_day:
-        out = out.withColumn("report_day", report_day(F.col("ts")))
+        out = clustered(out.withColumn("report_day", report_day(F.col("ts"))), ("report_day",))
         cols = ["report_day", "batch_id"]
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
