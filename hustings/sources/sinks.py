@@ -55,15 +55,15 @@ def read_versioned(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def clustered(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
-    """Rows range-partitioned on the folder-partition columns (then the row key), ahead of a partitioned write.
+    """Rows rebalanced on the folder-partition columns ahead of a partitioned write.
 
-    Each task then holds a narrow range of partition values and writes a file
-    for each of those only, instead of every task writing a small file into
-    every partition folder. Range bounds come from a sample, so a partition
-    value holding a large share of the rows is split over several tasks.
+    Rows of one partition value meet in the same task, so each task writes a
+    file for few partition folders instead of every task writing a small file
+    into every folder. Adaptive execution splits a value holding a large
+    share of the rows over several tasks and merges small ones, with no
+    extra pass over the input.
     """
-    order = [*partition_by, *[k for k in ("id", "name") if k in df.columns and k not in partition_by]]
-    return df.repartitionByRange(*order)
+    return df.hint("rebalance", *partition_by)
 
 
 def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
