@@ -138,7 +138,7 @@ def report_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the daily report of the campaign's last week twice and read it back: one copy per day."""
     inp = _inputs(spark, sf_dir)
     first, last = REPORT_LAST_DAY - dt.timedelta(days=6), REPORT_LAST_DAY
-    tagged = inp.tagged_archive_posts()
+    tagged = inp.tagged_archive_posts
     rin = inp.report_inputs()
     rows = reports.daily_report(rin, first, last, reports.daily_hashtag_posts(tagged, rin.candidate_posts,
                                                                               first, last))
@@ -535,7 +535,7 @@ def daily_public_top_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every campaign report day, the five most frequent tags of that day's tagged posts and mentions."""
     inp = _inputs(spark, sf_dir)
     first, last = REPORT_FIRST_DAY, REPORT_LAST_DAY
-    tagged = reports.daily_hashtag_posts(inp.tagged_archive_posts(), inp.candidate_posts(), first, last)
+    tagged = reports.daily_hashtag_posts(inp.tagged_archive_posts, inp.candidate_posts(), first, last)
     located = reports.in_days(inp.located_mentions, first, last)
     union = located.select("report_day", "hashtags").unionByName(tagged.select("report_day", "hashtags"))
     return ranking.top_hashtags(union, group=("report_day",))
@@ -583,7 +583,7 @@ def cumulative_word_cloud(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _daily_report_rows(inp: Inputs, first: dt.date, last: dt.date) -> DataFrame:
     rin = inp.report_inputs()
-    tagged = reports.daily_hashtag_posts(inp.tagged_archive_posts(), rin.candidate_posts, first, last)
+    tagged = reports.daily_hashtag_posts(inp.tagged_archive_posts, rin.candidate_posts, first, last)
     return reports.daily_report(rin, first, last, tagged)
 
 

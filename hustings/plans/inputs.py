@@ -24,7 +24,7 @@ from hustings.session import apply_job_conf
 from hustings.sources.search import candidate_timeline, handle_set, profile_lookup
 from hustings.sources.tables import read_table, roster_scan
 from hustings.streaming.ingest import mention_stream_batch
-from hustings.functions.lookup import contains_key
+from hustings.functions.lookup import LookupSet, contains_key
 from hustings.operators.metrics import region_names
 from hustings.operators.normalize import tag_texts
 
@@ -160,13 +160,17 @@ class Inputs:
         """Every archived post normalized, one row per id (its latest fetch)."""
         return dedupe_posts(normalize_rest_posts(self.table("post_archive"), self.scorer), keep="last")
 
-    def tagged_archive_posts(self) -> DataFrame:
+    def tagged_archive_posts(self, tags: LookupSet | None = None) -> DataFrame:
         """Normalized archive rows with ``own_tags``: the post's own tag texts, lower-cased and distinct.
 
-        Tag searches match a post's own tags only, not those of a reposted original.
+        Tag searches match a post's own tags only, not those of a reposted
+        original. With ``tags``, rows carrying none of them are dropped before
+        normalization.
         """
-        archive = self.table("post_archive").withColumn(
-            "own_tags", F.array_distinct(F.transform(tag_texts(F.col("entities")), lambda t: F.lower(t))))
+        own = F.array_distinct(F.transform(tag_texts(F.col("entities")), lambda t: F.lower(t)))
+        archive = self.table("post_archive").withColumn("own_tags", own)
+        if tags is not None:
+            archive = archive.where(F.exists("own_tags", lambda t: contains_key(tags, t)))
         return normalize_rest_posts(archive, self.scorer, keep=("own_tags",))
 
     def report_inputs(self, hashtag_posts: DataFrame | None = None):

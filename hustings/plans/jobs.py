@@ -185,7 +185,7 @@ def write_daily_report(inp: Inputs, store: Store, first: dt.date, last: dt.date)
     """Write the daily report for ``[first, last]``, replacing those days; returns the stored rows."""
     spark = inp.spark
     rin = stored_report_inputs(inp, store)
-    tagged = inp.tagged_archive_posts()
+    tagged = inp.tagged_archive_posts
     hashtag_posts = reports.daily_hashtag_posts(tagged, rin.candidate_posts, first, last)
     rows = reports.daily_report(rin, first, last, hashtag_posts)
     path = store.path("daily_report")

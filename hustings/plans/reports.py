@@ -24,11 +24,13 @@ author after a per-day pre-aggregation), ordered by day.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hustings.functions.lookup import LookupSet, bounded_rows, lookup_set
 from hustings.functions.text import cloud_tokens, contains_repost_marker
 from hustings.functions.timefmt import day_bounds, report_day, report_day_label
 from hustings.operators import metrics
@@ -84,19 +86,24 @@ def daily_top_tags(posts: DataFrame, first: dt.date, last: dt.date, k: int = TOP
     return top_hashtags(in_days(posts, first, last), k, group=(DAY,))
 
 
-def daily_hashtag_posts(tagged_posts: DataFrame, candidate_posts: DataFrame, first: dt.date,
-                        last: dt.date, k: int = TOP_TAGS) -> DataFrame:
+def daily_hashtag_posts(tagged_posts_for: Callable[[LookupSet], DataFrame], candidate_posts: DataFrame,
+                        first: dt.date, last: dt.date, k: int = TOP_TAGS) -> DataFrame:
     """Per report day, everyone's posts of that day carrying one of the day's trending candidate tags.
 
-    ``tagged_posts`` are normalized archive rows with ``own_tags`` (own tag
-    texts, lower-cased). A day's trending tags are the k most frequent tags of
-    the candidates' posts that day; at most k tags a day, so the per-day tag
-    lists are broadcast and each post is tested against its own day's list.
-    One row per post id (its latest fetch), labelled with ``report_day``.
+    A day's trending tags are the k most frequent tags of the candidates'
+    posts that day. ``tagged_posts_for(tags)`` gives the normalized archive
+    rows having one of ``tags`` among their own tags (``own_tags``,
+    lower-cased); it is called with the union of all days' tags (at most k a
+    day, size-checked), so rows without any of them are dropped before they
+    are normalized and scored. Each remaining post is then tested against its
+    own day's list, broadcast for the same reason. One row per post id (its
+    latest fetch), labelled with ``report_day``.
     """
     top = daily_top_tags(candidate_posts, first, last, k)
+    days = (last - first).days + 1
+    wanted = lookup_set([r[0] for r in bounded_rows(top.select("tag").distinct(), max_rows=k * days)])
     tags = F.broadcast(top.select(F.col(DAY).alias("_day"), F.col("tag").alias("_tag")))
-    posts = in_days(tagged_posts, first, last)
+    posts = in_days(tagged_posts_for(wanted), first, last)
     hits = posts.join(tags, (posts[DAY] == tags["_day"]) & F.array_contains(posts["own_tags"], tags["_tag"]),
                       "left_semi")
     return dedupe_posts(hits.drop("own_tags"), keep="last")

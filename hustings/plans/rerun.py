@@ -37,7 +37,7 @@ def write_reports(inp: Inputs, store: jobs.Store, first: dt.date, last: dt.date,
     if not days:
         return
     lo, hi = days[0], days[-1]
-    tagged = reports.daily_hashtag_posts(inp.tagged_archive_posts(), rin.candidate_posts, lo, hi)
+    tagged = reports.daily_hashtag_posts(inp.tagged_archive_posts, rin.candidate_posts, lo, hi)
     daily = reports.daily_report(rin, lo, hi, tagged).where(F.col("report_day").isin(days))
     sinks.report_sink(daily, store.path("daily_report"))
     cumulative = reports.cumulative_report(rin, lo, last, CANDIDATE_ORIGIN, MENTION_ORIGIN)
