@@ -67,7 +67,12 @@ def classify_lines(lines: DataFrame, required: tuple[str, ...]) -> DataFrame:
 def split_lines(lines: DataFrame, scorer: Scorer, required: tuple[str, ...],
                 keep: tuple[str, ...] = ("arrival_seq",)) -> StreamSplit:
     """Normalized posts and quarantined lines (``arrival_seq, value``); control messages are dropped."""
-    classified = classify_lines(lines, required)
+    return split_classified(classify_lines(lines, required), scorer, keep)
+
+
+def split_classified(classified: DataFrame, scorer: Scorer, keep: tuple[str, ...] = ("arrival_seq",)
+                     ) -> StreamSplit:
+    """Posts and quarantined lines of lines already classified by ``classify_lines``."""
     posts = classified.where(F.col("kind") == "post").select(
         *stream_post_columns(F.col("post"), scorer), *keep)
     quarantine = classified.where(F.col("kind") == "malformed").select("arrival_seq", "value")
@@ -156,7 +161,9 @@ def start_mention_ingest(lines: DataFrame, roster: DataFrame, scorer: Scorer, me
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        split = split_lines(batch, scorer, MENTION_REQUIRED)
+        # Parsed once, read by the quarantine write and the post write.
+        classified = classify_lines(batch, MENTION_REQUIRED).persist()
+        split = split_classified(classified, scorer)
         _write_batch_partition(split.quarantine, quarantine_path, batch_id)
         tracked = track_mentions(split.posts, handles)
         first = dedupe_posts(tracked, keep="first", seq_col="arrival_seq").select(
@@ -177,6 +184,7 @@ def start_mention_ingest(lines: DataFrame, roster: DataFrame, scorer: Scorer, me
             _write_batch_partition(out, mention_path, batch_id, by_day=True)
         finally:
             first.unpersist()
+            classified.unpersist()
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -188,9 +196,13 @@ def start_post_ingest(lines: DataFrame, scorer: Scorer, post_path: str, quaranti
     """Continuously append every live post (normalized, with ``arrival_seq``) and quarantine bad lines."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        split = split_lines(batch, scorer, POST_REQUIRED)
-        _write_batch_partition(split.quarantine, quarantine_path, batch_id)
-        _write_batch_partition(split.posts, post_path, batch_id)
+        classified = classify_lines(batch, POST_REQUIRED).persist()
+        try:
+            split = split_classified(classified, scorer)
+            _write_batch_partition(split.quarantine, quarantine_path, batch_id)
+            _write_batch_partition(split.posts, post_path, batch_id)
+        finally:
+            classified.unpersist()
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
