@@ -188,3 +188,24 @@ def test_stream_dedupe_emits_each_first_arrival(spark, small, tmp_path):
         (F.col("o.arrived_at") > F.col("f.arrived_at"))
         & (F.col("o.arrived_at") <= F.col("f.arrived_at") + F.expr("INTERVAL 1 HOUR")))
     assert joined.count() == 0
+
+
+def test_backfill_takes_latest_fetch_keeps_stream_only_rows_and_repeats_nothing(spark, small, tmp_path):
+    store = jobs.Store(str(tmp_path / "store"))
+    inp = Inputs(spark, small)
+    ingest.run_mention_ingest(spark, inp, store)
+    first = _sorted(jobs.rest_mention_backfill(inp, store).select(*POST_SEQ))
+    again = _sorted(jobs.rest_mention_backfill(Inputs(spark, small), store).select(*POST_SEQ))
+    assert again == first
+    table = {r[0]: r for r in first}
+    assert len(table) == len(first)
+    live = {r.id: tuple(r) for r in jobs.live_mentions(spark, store).select(*POST_SEQ).collect()}
+    archive = inp.table("post_archive")
+    archived_ids = {r[0] for r in archive.select("id_str").distinct().collect()}
+    latest = {r.id_str: r.seq for r in archive.groupBy("id_str").agg(F.max("ingest_seq").alias("seq")).collect()}
+    for post_id, row in table.items():
+        if post_id in live and post_id not in archived_ids:
+            assert row == live[post_id]
+    for post_id, row in table.items():
+        if post_id in archived_ids and post_id not in live:
+            assert row[-1] == latest[post_id]
