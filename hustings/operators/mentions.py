@@ -1,7 +1,7 @@
 """Mention edges: which candidate profiles each mention post names.
 
 The profile handle set is bounded (one entry per candidate account), so it
-is applied as a literal lookup map inside an array filter: each post is
+is applied as a hash-set test inside an array filter: each post is
 matched on its own, with no join and no shuffle, and a handle named twice in
 one post yields one edge.
 """

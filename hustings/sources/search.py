@@ -2,7 +2,7 @@
 
 Handles and tags are compared lower-cased. Candidates and tags are bounded
 dimension data: each selection is either a per-row test against a literal
-lookup map or a semi join against a size-checked broadcast table, so an
+hash-set test or a semi join against a size-checked broadcast table, so an
 archive row is returned at most once however many candidates it matches, and
 the archive is never shuffled for the match.
 """
@@ -23,7 +23,7 @@ def _handle_keys(roster: DataFrame) -> DataFrame:
 
 
 def handle_set(roster: DataFrame):
-    """Lower-cased roster handles as a literal lookup map (the roster is size-checked)."""
+    """Lower-cased roster handles as a hash-set lookup (the roster is size-checked)."""
     rows = bounded_rows(roster.select(F.lower("handle")).distinct())
     return lookup_set([r[0] for r in rows if r[0] is not None])
 
@@ -31,7 +31,7 @@ def handle_set(roster: DataFrame):
 def search_mentions(archive: DataFrame, roster: DataFrame) -> DataFrame:
     """Archive rows whose mention list names a candidate, ignoring case; no date bound.
 
-    The candidate handles are a bounded lookup map, so the test is a per-row
+    The candidate handles are a bounded hash set, so the test is a per-row
     array expression: no join, no shuffle, and each row is kept at most once.
     """
     handles = handle_set(roster)
@@ -50,7 +50,7 @@ def search_hashtags(archive: DataFrame, tags: DataFrame, start: dt.datetime | No
     """Archive rows carrying any tag of ``tags`` (column ``tag``), ignoring case, created at or after ``start``.
 
     The tag list is small (a top-k list or a user's watch list); it is fetched
-    with a size check and applied as a lookup map. Rows whose creation time
+    with a size check and applied as a hash-set test. Rows whose creation time
     does not parse are not selected when a start is given.
     """
     rows = bounded_rows(tags.select(F.lower("tag")).distinct())
