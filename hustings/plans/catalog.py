@@ -140,8 +140,8 @@ def report_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     first, last = REPORT_LAST_DAY - dt.timedelta(days=6), REPORT_LAST_DAY
     tagged = inp.tagged_archive_posts
     rin = inp.report_inputs()
-    rows = reports.daily_report(rin, first, last, reports.daily_hashtag_posts(tagged, rin.candidate_posts,
-                                                                              first, last))
+    rows = inp.keep("report_rows", reports.daily_report(
+        rin, first, last, reports.daily_hashtag_posts(tagged, rin.candidate_posts, first, last)))
     path = _store(spark, "report_sink").path("daily_report")
     sinks.report_sink(rows, path)
     sinks.report_sink(rows, path)
