@@ -14,19 +14,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.functions.lookup import LookupSet, contains_key
 from hustings.functions.sentiment import Scorer
 from hustings.operators import geo
+from hustings.operators.metrics import region_names
 from hustings.operators.normalize import (
-    dedupe_posts, normalize_candidate_posts, normalize_profiles, normalize_rest_posts,
+    dedupe_posts, normalize_candidate_posts, normalize_profiles, normalize_rest_posts, tag_texts,
 )
 from hustings.schemas import POST_COLUMNS
 from hustings.session import apply_job_conf
 from hustings.sources.search import candidate_timeline, handle_set, profile_lookup
 from hustings.sources.tables import read_table, roster_scan
 from hustings.streaming.ingest import mention_stream_batch
-from hustings.functions.lookup import LookupSet, contains_key
-from hustings.operators.metrics import region_names
-from hustings.operators.normalize import tag_texts
 
 # Candidate posts count from this instant (the start of the first full report day).
 CANDIDATE_ORIGIN = dt.datetime(2019, 4, 13, 14, 0)
