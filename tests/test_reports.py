@@ -125,3 +125,12 @@ def test_pruned_cumulative_cloud_equals_brute_force(rin, k):
                                             FIRST, LAST, k)
     assert ({(r.report_day, r.party, r.rank): (r.text, r.value) for r in party_pruned.collect()}
             == {(r.report_day, r.party, r.rank): (r.text, r.value) for r in party_brute.collect()})
+
+
+def test_affected_days_follow_post_time(spark):
+    from hustings.plans.rerun import affected_days
+
+    added = spark.createDataFrame(
+        [(dt.datetime(2019, 5, 17, 13, 59),), (dt.datetime(2019, 5, 17, 14, 0),), (dt.datetime(2019, 5, 17, 20, 0),),
+         (dt.datetime(2019, 3, 1, 0, 0),), (None,)], "ts timestamp")
+    assert affected_days(added, FIRST, LAST) == [dt.date(2019, 5, 17), dt.date(2019, 5, 18)]
