@@ -36,9 +36,15 @@ from hustings.streaming import ingest
 POST_SEQ = [*POST_COLUMNS, "ingest_seq"]
 
 
-def _inputs(spark: SparkSession, sf_dir: str) -> Inputs:
-    """Raw tables of ``sf_dir``; shared derived tables are kept in a fresh work folder."""
-    return Inputs(spark, sf_dir, work_dir=new_run_root(spark, "work"))
+def _inputs(spark: SparkSession, sf_dir: str, keep: bool = True) -> Inputs:
+    """Raw tables of ``sf_dir``.
+
+    With ``keep``, derived tables that the job's plan reads in several places
+    are stored once in a fresh work folder. Jobs that read each derived table
+    once pass ``keep=False``: their plan then computes only the columns it
+    needs, and nothing is stored.
+    """
+    return Inputs(spark, sf_dir, work_dir=new_run_root(spark, "work") if keep else None)
 
 
 def _store(spark: SparkSession, label: str) -> jobs.Store:
@@ -297,7 +303,7 @@ def mention_edges_substring_query(spark: SparkSession, sf_dir: str) -> DataFrame
 
 
 def _own(spark: SparkSession, sf_dir: str, cols: list[str]) -> DataFrame:
-    inp = _inputs(spark, sf_dir)
+    inp = _inputs(spark, sf_dir, keep=False)
     return metrics.handle_metric(inp.profiles, metrics.own_activity(inp.candidate_posts()), cols)
 
 
@@ -322,7 +328,7 @@ def own_sentiment_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _stance(spark: SparkSession, sf_dir: str, cols: list[str]) -> DataFrame:
-    inp = _inputs(spark, sf_dir)
+    inp = _inputs(spark, sf_dir, keep=False)
     stance = metrics.mention_stance(mention_edges(inp.mention_table, inp.profiles))
     return metrics.handle_metric(inp.profiles, stance, cols)
 
@@ -396,7 +402,7 @@ def party_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_hashtags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five most frequent lower-cased tags of the candidates' posts."""
-    return ranking.top_hashtags(_inputs(spark, sf_dir).candidate_posts())
+    return ranking.top_hashtags(_inputs(spark, sf_dir, keep=False).candidate_posts())
 
 
 def candidate_word_cloud(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -410,7 +416,7 @@ def candidate_word_cloud(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def party_word_cloud(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per party, the 50 most frequent word-cloud tokens of its candidates' original posts."""
-    return ranking.word_cloud(_inputs(spark, sf_dir).candidate_posts(), "party").select(
+    return ranking.word_cloud(_inputs(spark, sf_dir, keep=False).candidate_posts(), "party").select(
         "party", "rank", "text", "value")
 
 
@@ -527,7 +533,7 @@ def public_posts_union(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_candidate_top_tags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every campaign report day, the five most frequent tags of the candidates' posts that day."""
-    inp = _inputs(spark, sf_dir)
+    inp = _inputs(spark, sf_dir, keep=False)
     return reports.daily_top_tags(inp.candidate_posts(), REPORT_FIRST_DAY, REPORT_LAST_DAY)
 
 
