@@ -132,7 +132,9 @@ def point_in_region(points: DataFrame, regions: DataFrame, box: Box = NATIONAL_B
               & (F.col("lat") >= box.lat_min) & (F.col("lat") <= box.lat_max))
     candidates = pts.where(in_box).withColumn("band", F.floor(F.col("lat") / band).cast("bigint"))
     edges = region_edges(regions, band)
-    pairs = candidates.join(edges, "band")
+    # An edge lying wholly west of the point can neither cross its eastward ray nor touch it.
+    pairs = candidates.join(edges, (candidates["band"] == edges["band"])
+                            & (candidates["lng"] <= F.greatest(edges["lng1"], edges["lng2"])))
     px, py = F.col("lng"), F.col("lat")
     x1, y1, x2, y2 = F.col("lng1"), F.col("lat1"), F.col("lng2"), F.col("lat2")
     spans = (y1 > py) != (y2 > py)
