@@ -24,6 +24,7 @@ def _sorted(df, cols=None):
 
 
 def test_upsert_overwrites_supplied_columns_and_is_idempotent(spark, tmp_path):
+    # Made-up rows for the test.
     target = spark.createDataFrame([("1", "a", 10), ("2", "b", 20)], "id string, name string, likes int")
     update = spark.createDataFrame([("2", None), ("3", 30)], "id string, likes int")
     merged = sinks.upsert_by_id(target, update)
@@ -38,6 +39,7 @@ def test_upsert_overwrites_supplied_columns_and_is_idempotent(spark, tmp_path):
 
 
 def test_append_new_rows_skips_held_keys(spark, tmp_path):
+    # Made-up cache rows for the test.
     path = str(tmp_path / "cache")
     schema = "location string, lat double"
     spark.createDataFrame([("x", 1.0), (None, 2.0)], schema).write.parquet(path)

@@ -21,6 +21,7 @@ def _profiles(spark, handles):
 
 
 def _random_posts(seed=7, n=300):
+    # Made-up posts for the test: random authors, classes, regions and mention lists.
     rnd = random.Random(seed)
     pool = ["bob", "Bob", "bobcat", "ann", "ann_lee", "zed", "xbobx", None, "amy"]
     rows = []
@@ -94,6 +95,7 @@ def test_region_counts_distinct_authors_and_fill(spark):
 
 
 def test_top_hashtags_ties_and_case(spark):
+    # Made-up tag lists for the test.
     rows = [(["Vote", "vote", "b"],), (["a", "B"],), (["c"],), (["a"],), (None,), (["d", "e", "f"],)]
     posts = spark.createDataFrame(rows, "hashtags array<string>")
     got = [(r.rank, r.tag, r.n) for r in top_hashtags(posts, 5).orderBy("rank").collect()]
