@@ -134,3 +134,18 @@ def test_affected_days_follow_post_time(spark):
         [(dt.datetime(2019, 5, 17, 13, 59),), (dt.datetime(2019, 5, 17, 14, 0),), (dt.datetime(2019, 5, 17, 20, 0),),
          (dt.datetime(2019, 3, 1, 0, 0),), (None,)], "ts timestamp")
     assert affected_days(added, FIRST, LAST) == [dt.date(2019, 5, 17), dt.date(2019, 5, 18)]
+
+
+def test_results_do_not_depend_on_partitioning(spark, rin):
+    def scorecards_with(partitions: int):
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        try:
+            parts = scorecards.period_components(rin.candidate_posts.repartition(partitions), rin.located,
+                                                 rin.profiles)
+            cand = scorecards.candidate_scorecard(rin.profiles, parts, rin.region_names)
+            return sorted((tuple(r) for r in cand.collect()), key=repr)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+    assert scorecards_with(1) == scorecards_with(13)
