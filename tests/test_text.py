@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from hustings.functions.sentiment import Scorer, sentiment_tokens
@@ -113,3 +114,36 @@ def test_post_time_and_report_day(spark):
                                  "t timestamp").select(day.alias("d"), report_day_label(day).alias("l")).collect()
     assert [r.d for r in rows] == [dt.date(2019, 5, 17), dt.date(2019, 5, 18)]
     assert rows[1].l == "May-18-2019"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_emoji_naming_and_labels_match_brute_force_on_stored_posts(spark, data_dir, folder):
+    import re
+
+    import regex
+
+    base = f"{data_dir}/{folder}"
+    posts = spark.read.parquet(f"{base}/post_archive.parquet").select("ingest_seq", "full_text")
+    lexicon = spark.read.parquet(f"{base}/lexicon.parquet")
+    emoji = spark.read.parquet(f"{base}/emoji_names.parquet")
+    scorer = Scorer.from_tables(lexicon, emoji)
+    got = {r.ingest_seq: (r.named, r.label) for r in posts.select(
+        "ingest_seq", emoji_to_words(F.col("full_text"), scorer.emoji_names).alias("named"),
+        scorer.label(F.col("full_text")).alias("label")).collect()}
+
+    names = {r.emoji: r.name for r in emoji.collect()}
+    kinds = {}
+    for r in lexicon.collect():
+        kinds.setdefault(r.kind, {})[r.word.lower()] = r.weight
+    space = "\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+    pattern = re.compile(rf"@[A-Za-z0-9]+|[^A-Za-z0-9 \\t]|\\w+://[^{space}]+")
+    for row in posts.collect():
+        text = row.full_text
+        if text is None:
+            assert got[row.ingest_seq] == (None, 0)
+            continue
+        named = "".join(f":{names[g]}:" if g in names else g for g in regex.findall(r"\X", text))
+        cleaned = re.sub(r"[ \t]+", " ", pattern.sub(" ", named)).strip(" ")
+        tokens = cleaned.lower().split(" ")
+        want = _brute_force(tokens, kinds.get("polar", {}), kinds.get("intensifier", {}), kinds.get("negator", {}))
+        assert got[row.ingest_seq] == (named, want), text
