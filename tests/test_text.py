@@ -147,3 +147,20 @@ def test_emoji_naming_and_labels_match_brute_force_on_stored_posts(spark, data_d
         tokens = cleaned.lower().split(" ")
         want = _brute_force(tokens, kinds.get("polar", {}), kinds.get("intensifier", {}), kinds.get("negator", {}))
         assert got[row.ingest_seq] == (named, want), text
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cloud_tokens_match_brute_force_on_stored_posts(spark, data_dir, folder):
+    import re
+
+    from hustings.functions.text import CLOUD_DROP_SUBSTRINGS, CLOUD_DROP_TOKENS, ENGLISH_STOP_WORDS
+
+    posts = spark.read.parquet(f"{data_dir}/{folder}/post_archive.parquet").select("ingest_seq", "full_text")
+    got = {r.ingest_seq: r.tokens for r in posts.select(
+        "ingest_seq", cloud_tokens(F.col("full_text")).alias("tokens")).collect()}
+    dropped = set(ENGLISH_STOP_WORDS) | set(CLOUD_DROP_TOKENS)
+    space = "[\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+"
+    for row in posts.collect():
+        pieces = re.split(space, (row.full_text or "").lower())
+        want = [t for t in pieces if t and t not in dropped and not any(s in t for s in CLOUD_DROP_SUBSTRINGS)]
+        assert got[row.ingest_seq] == want, row.full_text
