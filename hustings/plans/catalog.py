@@ -290,13 +290,13 @@ def cumulative_window(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- mention edges and metrics ---------------------------------------------------------------
 
-def mention_edges_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+def exact_mention_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each mention post linked to every profile it names exactly."""
     inp = _inputs(spark, sf_dir)
     return mention_edges(inp.mention_table, inp.profiles).select(*EDGE_COLUMNS)
 
 
-def mention_edges_substring_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+def substring_mention_edges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each mention post linked to every profile whose handle occurs inside one of its mentions."""
     inp = _inputs(spark, sf_dir)
     return mention_edges_substring(inp.mention_table, inp.profiles).select(*EDGE_COLUMNS)

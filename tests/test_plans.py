@@ -16,7 +16,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["sentiment_label", "mention_edges_substring_query", "candidate_scorecard",
+@pytest.mark.parametrize("name", ["sentiment_label", "substring_mention_edges", "candidate_scorecard",
                                   "cumulative_author_stance", "point_in_region"])
 def test_no_python_evaluation(spark, small, name):
     plan = _plan(getattr(catalog, name)(spark, small))
