@@ -211,3 +211,14 @@ def test_backfill_takes_latest_fetch_keeps_stream_only_rows_and_repeats_nothing(
     for post_id, row in table.items():
         if post_id in archived_ids and post_id not in live:
             assert row[-1] == latest[post_id]
+
+
+def test_spread_only_redistributes_coarse_tables(spark):
+    from hustings.sources.tables import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    coarse = spark.range(1000).coalesce(1)
+    fine = spark.range(0, 1000, 1, slots * 2)
+    assert spread(coarse).rdd.getNumPartitions() == slots
+    assert spread(fine).rdd.getNumPartitions() == slots * 2
+    assert sorted(r[0] for r in spread(coarse).collect()) == list(range(1000))
