@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.llm import bpe, toxicity
+from hustings.llm import bpe, jaccard, toxicity
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -48,3 +48,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(documents, _table(spark, folder, "labels").where(~held_out))
     return toxicity.add_scores(documents, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles have a Jaccard coefficient of 0.75 or more."""
+    return jaccard.similar_documents(_table(spark, folder, "documents"))
