@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.llm import bpe, jaccard, toxicity
+from hustings.llm import bpe, jaccard, repeats, toxicity
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -53,3 +53,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles have a Jaccard coefficient of 0.75 or more."""
     return jaccard.similar_documents(_table(spark, folder, "documents"))
+
+
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that stand elsewhere too.
+
+    ``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` (of the bytes left).
+    """
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(documents).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
