@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.llm import bpe, jaccard, repeats, toxicity
+from hustings.llm import bpe, decontaminate, jaccard, language_model, licenses, line_templates, repeats, toxicity
+from hustings.llm import token_counts as token_counter
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -16,7 +17,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _ranks(file: str = MULTILINGUAL_RANKS) -> dict[bytes, int]:
+def read_vocabulary(file: str = MULTILINGUAL_RANKS) -> dict[bytes, int]:
+    """Token bytes and ids of a rank file in the folder that TOKENIZER_DIR names."""
     return bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], file))
 
 
@@ -26,7 +28,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     ``doc_id, n_tokens, ids_sha256`` (of the decimal ids joined by commas),
     ``decoded_sha256`` (of the decoded bytes). Null texts count as empty.
     """
-    ranks = _ranks()
+    ranks = read_vocabulary()
     encoded = bpe.encode(_table(spark, folder, "documents"), ranks)
     return bpe.decode(encoded, ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -62,3 +64,30 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return repeats.remove_repeats(documents).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in the documents, with their coverage and places."""
+    return licenses.find_notices(_table(spark, folder, "documents"), licenses.NOTICES)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that stand in documents, reworded ones included."""
+    return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under a unigram model of the multilingual vocabulary."""
+    return token_counter.count_tokens(_table(spark, folder, "documents"), token_counter.rank_scores(read_vocabulary()))
+
+
+def boilerplate_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines whose template recurs across them."""
+    return line_templates.drop_boilerplate(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under the bilinear model and a unigram base; a fifth is held out."""
+    held_out = _crc_of_id(5) == 1
+    scores = language_model.score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
