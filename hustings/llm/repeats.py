@@ -73,25 +73,33 @@ def _recurring(rows: DataFrame) -> DataFrame:
 
 
 def _surroundings(texts: DataFrame, length: int) -> DataFrame:
+    """The bytes of all strings of each anchor, a key of these bytes, and where they stand."""
+
     def run(batches):
         for batch in batches:
             for top, _, data, offsets in text_chunks(batch.column(1)):
                 hashes, text, first, last, place = anchors(data, offsets, length)
                 raw, docs = data.tobytes(), batch.column(0).to_numpy()[top:]
                 strings = pa.array([raw[i:j + length] for i, j in zip(first.tolist(), last.tolist())], pa.binary())
+                keys = RangeHasher(data, 5)(first, last + length) if len(first) else np.zeros(0, np.uint64)
+                keys = mixed(keys + mixed((place - first).astype(np.uint64))).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes), pa.array(docs[text]), pa.array(first - offsets[text]), pa.array(place - first), strings],
-                    ["hash", "doc", "first", "ahead", "bytes"])
+                    [pa.array(hashes), pa.array(keys), pa.array(docs[text]), pa.array(first - offsets[text]), pa.array(place - first), strings],
+                    ["hash", "key", "doc", "first", "ahead", "bytes"])
 
-    return texts.mapInArrow(run, "hash long, doc long, first long, ahead long, bytes binary")
+    return texts.mapInArrow(run, "hash long, key long, doc long, first long, ahead long, bytes binary")
 
 
 def _marks(rows: DataFrame, length: int) -> DataFrame:
-    """``doc, start, end`` of runs of strings that another place has too."""
+    """``doc, start, end`` of runs of strings that another place has too.
+
+    Equal surroundings are merged before they are shuffled and compared once;
+    what is found returns to all their places.
+    """
 
     def compare(table: pa.Table) -> pa.RecordBatch:
-        hashes, docs, first, ahead = (table.column(i).to_numpy() for i in range(4))
-        strings = table.column(4).to_pylist()
+        hashes, named, ahead, times = (table.column(i).to_numpy() for i in (0, 1, 2, 4))
+        strings = table.column(3).to_pylist()
         sizes = np.array([len(s) for s in strings])
         starts, counts = np.cumsum(sizes) - sizes, sizes - length + 1
         row = np.repeat(np.arange(len(sizes)), counts)
@@ -101,14 +109,13 @@ def _marks(rows: DataFrame, length: int) -> DataFrame:
         keys = mixed(keys ^ mixed(hashes.view(np.uint64)[row] + (ahead[row] - step).astype(np.uint64)))
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]
-        found = np.zeros(len(keys), bool)
+        found = times[row] > 1
         found[order[1:][same]] = True
         found[order[:-1][same]] = True
         opens = found & np.concatenate([[True], ~found[:-1] | (row[1:] != row[:-1])])
         closes = found & np.concatenate([~found[1:] | (row[1:] != row[:-1]), [True]])
         i, j = np.flatnonzero(opens), np.flatnonzero(closes)
-        return pa.RecordBatch.from_arrays([pa.array(docs[row[i]]), pa.array(first[row[i]] + step[i]), pa.array(first[row[i]] + step[j] + length)],
-                                          ["doc", "start", "end"])
+        return pa.RecordBatch.from_arrays([pa.array(named[row[i]]), pa.array(step[i]), pa.array(step[j] + length)], ["key", "from", "to"])
 
     def run(batches):
         held = None
@@ -124,7 +131,9 @@ def _marks(rows: DataFrame, length: int) -> DataFrame:
         if held is not None and held.num_rows:
             yield compare(held)
 
-    return rows.repartition("hash").sortWithinPartitions("hash").mapInArrow(run, "doc long, start long, end long")
+    different = rows.groupBy("hash", "key", "ahead", "bytes").count()
+    found = different.repartition("hash").sortWithinPartitions("hash").mapInArrow(run, "key long, from long, to long")
+    return rows.select("key", "doc", "first").join(found, "key").select("doc", (F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to")).alias("end"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
