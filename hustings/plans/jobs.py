@@ -149,7 +149,7 @@ def geo_enrich(inp: Inputs, store: Store, mentions: DataFrame | None = None,
     """Locate the mention table's posts: append new cache rows, then write the located mentions.
 
     ``first``/``last`` optionally restrict the work to mentions of those
-    report days. Locations already cached (misses included) are never looked
+    report days; what is stored for all other days stays. Locations already cached (misses included) are never looked
     up again, so a re-run appends nothing.
     """
     spark = inp.spark
@@ -169,7 +169,12 @@ def geo_enrich(inp: Inputs, store: Store, mentions: DataFrame | None = None,
     cache = spark.read.parquet(cache_path)
     resolved = geo.location_regions(cache, inp.table("regions"), "cache_seq")
     located = geo.attach_region(posts, resolved, cache).select(*posts.columns, "region")
-    write_version(located.withColumn("report_day", report_day(F.col("ts"))), store.path("located_mentions"),
+    located = located.withColumn("report_day", report_day(F.col("ts")))
+    stored = store.read(spark, "located_mentions")
+    if stored is not None and first is not None and last is not None:
+        chosen = F.coalesce(F.col("report_day").between(F.lit(first), F.lit(last)), F.lit(False))
+        located = located.unionByName(stored.where(~chosen))
+    write_version(located, store.path("located_mentions"),
                   ("report_day",))
     return store.read(spark, "located_mentions")
 

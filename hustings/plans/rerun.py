@@ -22,9 +22,13 @@ from hustings.sources import sinks
 
 
 def affected_days(added: DataFrame, first: dt.date, last: dt.date) -> list[dt.date]:
-    """Report days in ``[first, last]`` holding the ``ts`` of some added row (at most one per day)."""
-    days = (added.select(report_day(F.col("ts")).alias("d")).where(F.col("d").isNotNull())
-            .where((F.col("d") >= F.lit(first)) & (F.col("d") <= F.lit(last))).distinct())
+    """Report days in ``[first, last]`` that some added row changes.
+
+    Rows before the first day count for it: cumulative reports start earlier.
+    """
+    day = report_day(F.col("ts"))
+    days = (added.where(day.isNotNull() & (day <= F.lit(last)))
+            .select(F.greatest(day, F.lit(first)).alias("d")).distinct())
     return sorted(r[0] for r in bounded_rows(days, max_rows=(last - first).days + 1))
 
 

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hustings.functions.lookup import bounded_rows, broadcast_bounded, contains_key
@@ -135,6 +136,12 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int, by_day: bool
      .partitionBy(*cols).parquet(path))
 
 
+def read_written(spark: SparkSession, path: str, columns: T.StructType, by_day: bool = False) -> DataFrame:
+    """A batch-partitioned sink read by its declared columns, also while it holds no row."""
+    parts = [T.StructField("report_day", T.DateType())] * by_day + [T.StructField("batch_id", T.LongType())]
+    return spark.read.schema(T.StructType([*columns.fields, *parts])).parquet(path)
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All rows written by a batch-partitioned stream sink, without the partition columns."""
     if not path_exists(spark, path):
@@ -178,7 +185,7 @@ def start_mention_ingest(lines: DataFrame, roster: DataFrame, scorer: Scorer, me
                 if None in wanted:
                     in_days = in_days | F.col("report_day").isNull()
                 ids = broadcast_bounded(first.select("id"))
-                seen = (spark.read.parquet(mention_path).where(in_days & (F.col("batch_id") < batch_id))
+                seen = (read_written(spark, mention_path, first.schema, by_day=True).where(in_days & (F.col("batch_id") < batch_id))
                         .select("id").join(ids, "id", "left_semi"))
                 out = first.join(seen, "id", "left_anti")
             _write_batch_partition(out, mention_path, batch_id, by_day=True)
@@ -244,7 +251,7 @@ def start_stream_dedupe(posts: DataFrame, path: str, checkpoint: str, delay_seco
         try:
             earliest = first.agg(F.min(arrival_col)).collect()[0][0]
             if earliest is not None and path_exists(spark, path):
-                recent = (spark.read.parquet(path)
+                recent = (read_written(spark, path, first.schema)
                           .where((F.col("batch_id") < batch_id)
                                  & (F.col(arrival_col) >= F.lit(earliest) - F.expr(
                                      f"INTERVAL {int(delay_seconds)} SECONDS")))
