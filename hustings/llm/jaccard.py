@@ -8,7 +8,7 @@ are multiplied, in runs of equal shingles of a sorted shuffle, and the pairs
 that come out have their full overlap counted.
 
 Documents with equal sets count as one node. In a column with many nodes each
-is first held against one centre only; pairs whose nodes these links already
+is first held against a centre and a few neighbours only; pairs whose nodes these links already
 connect need no count any more, and the others follow in a second pass. No
 link between different components is lost, and large groups of near copies do
 not expand into all their pairs.
@@ -29,7 +29,8 @@ HASH_BITS = 48
 CHUNK_ROWS = 60_000
 BLOCK_BYTES = 14_000_000
 COMMON_SHINGLES = 200_000
-LONG_COLUMN = 24
+# Nodes from which a column counts as long, and how many of the next nodes each one meets there at first.
+LONG_COLUMN, NEIGHBOURS = 24, 4
 
 
 def shingle_sets(texts: pa.Array, width: int):
@@ -141,33 +142,31 @@ def _columns(docs: DataFrame, width: int, percent: int, common: np.ndarray, rank
     return docs.mapInArrow(run, "shingle long, node long, size int")
 
 
-def _pairs_of_runs(columns: DataFrame, percent: int, centre_only: bool) -> DataFrame:
-    """Pairs of nodes that share a shingle and whose sizes allow a link.
+def _first_pairs(columns: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes that share a shingle and whose sizes allow a link (``kind`` 0).
 
-    ``centre_only``: in long runs each node meets only the first of its size
-    class; the run's rows come out too (``b`` null), for the second pass.
-    Otherwise all pairs of different ``part`` meet.
+    In long columns each node meets only the first of its size class and the
+    next few nodes; the column's rows come out too (``kind`` 1, the shingle
+    in ``b``), for the second pass.
     """
 
     def run_pairs(rows: np.ndarray) -> list[np.ndarray]:
-        shingle, node, size, part = rows
+        shingle, node, size = rows
         n = len(node)
-        if n < 2:
-            return []
-        if centre_only and n > LONG_COLUMN:
+        if n > LONG_COLUMN:
             level = np.floor(np.log(size) / np.log(100 / percent))
             centre = np.concatenate([[True], level[1:] != level[:-1]])
             to = np.flatnonzero(centre)[np.cumsum(centre) - 1]
-            pairs = np.stack([node, node[to], np.zeros(n, np.int64), size])[:, ~centre]
-            return [pairs, np.stack([node, shingle, np.ones(n, np.int64), size])]
-        most = np.searchsorted(size, size * 100 // percent, "right")
-        out = []
-        for i in range(n - 1):
-            other = slice(i + 1, int(most[i]))
-            kept = (part[other] != part[i]) & (node[other] != node[i])
-            if kept.any():
-                out.append(np.stack([np.full(int(kept.sum()), node[i]), node[other][kept], np.zeros(int(kept.sum()), np.int64), size[other][kept]]))
-        return out
+            near = [np.arange(n - d) for d in range(1, NEIGHBOURS + 1)]
+            one = np.concatenate([np.flatnonzero(~centre), *near])
+            other = np.concatenate([to[~centre], *(x + d for d, x in enumerate(near, 1))])
+        else:
+            one, other = np.triu_indices(n, 1)
+        smaller, larger = np.minimum(size[one], size[other]), np.maximum(size[one], size[other])
+        kept = (100 * smaller >= percent * larger) & (node[one] != node[other])
+        one, other = one[kept], other[kept]
+        pairs = np.stack([node[one], node[other], np.zeros(len(one), np.int64), size[one]])
+        return [pairs, np.stack([node, shingle, np.ones(n, np.int64), size])] if n > LONG_COLUMN else [pairs]
 
     def batch_out(found: list[np.ndarray]) -> pa.RecordBatch:
         a, b, kind, size = np.concatenate(found, 1)
@@ -177,7 +176,7 @@ def _pairs_of_runs(columns: DataFrame, percent: int, centre_only: bool) -> DataF
         return pa.RecordBatch.from_arrays([pa.array(rows[:, i].copy()) for i in range(4)], ["kind", "a", "b", "size"])
 
     def run(batches):
-        held, found, count = np.zeros((4, 0), np.int64), [], 0
+        held, found, count = np.zeros((3, 0), np.int64), [], 0
         for batch in batches:
             rows = np.concatenate([held, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], 1)
             cuts = np.flatnonzero(rows[0, 1:] != rows[0, :-1]) + 1
@@ -199,17 +198,95 @@ def _pairs_of_runs(columns: DataFrame, percent: int, centre_only: bool) -> DataF
     return rows.mapInArrow(run, "kind long, a long, b long, size long")
 
 
-def _overlapping(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, percent: int, id_col: str) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose sets reach the threshold, by counting the full overlap."""
+def _crowded_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different ``part`` in long columns whose sizes and spreads allow a link."""
+
+    def column_pairs(node, size, part, spreads):
+        width = np.array([len(x) for x in spreads])
+        counts = {}
+        for n in np.unique(width):
+            usable = width >= n
+            counts[n] = np.full((len(node), n), 255, np.uint16)
+            counts[n][usable] = [np.frombuffer(x, np.uint8).reshape(-1, n).sum(0) for x, u in zip(spreads, usable) if u]
+        full = np.array([255 in x for x in spreads])
+        most = np.searchsorted(size * percent, size * 100, "right")
+        for i in range(len(node) - 1):
+            other = np.arange(i + 1, int(most[i]))
+            other = other[part[other] != part[i]]
+            if len(other):
+                table = counts[width[i]]
+                shared = np.minimum(table[other], table[i]).sum(1, dtype=np.int64)
+                other = other[full[other] | full[i] | (100 * shared >= percent * (size[i] + size[other] - shared))]
+                yield np.minimum(node[i], node[other]), np.maximum(node[i], node[other])
+
+    def run(batches):
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = pa.concat_tables([held, table]) if held is not None else table
+            shingle = held.column(0).to_numpy()
+            cuts = np.flatnonzero(shingle[1:] != shingle[:-1]) + 1
+            for i, j in zip([0, *cuts[:-1]], cuts):
+                yield from out(held.slice(i, j - i))
+            held = held.slice(int(cuts[-1]) if len(cuts) else 0)
+        if held is not None:
+            yield from out(held)
+
+    def out(column):
+        found = list(column_pairs(*(column.column(i).to_numpy() for i in (1, 2, 3)), column.column(4).to_pylist()))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b"])
+
+    return (rows.select("shingle", "node", "size", "part", "spread").repartition("shingle")
+            .sortWithinPartitions("shingle", "size", "node").mapInArrow(run, "a long, b long"))
+
+
+def spread_of(members: np.ndarray) -> bytes:
+    """How many members fall into each of somewhat fewer buckets, at most 255 in one."""
+    buckets = 1 << max(3, len(members).bit_length() - 1)
+    return np.bincount((members & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets).clip(0, 255).astype(np.uint8).tobytes()
+
+
+def overlap_bound(one: np.ndarray, other: np.ndarray) -> int:
+    """No two sets with these bucket counts share more members; -1 where a full bucket leaves it open."""
+    if one.max() == 255 or other.max() == 255:
+        return -1
+    n = min(len(one), len(other))
+    return int(np.minimum(one.reshape(-1, n).sum(0, dtype=np.int64), other.reshape(-1, n).sum(0, dtype=np.int64)).sum())
+
+
+def _members(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, id_col: str) -> DataFrame:
+    """``node, size, spread, members`` of every node in ``pairs``, read from its first document."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select(id_col, "node")
     texts = docs.join(involved, id_col).select("node", docs.columns[1])
 
     def sets(batches):
         for batch in batches:
             for first, end, hashes, sizes in shingle_sets(batch.column(1), width):
-                bounds = np.concatenate([[0], np.cumsum(sizes)]) * 8
+                bounds, ends = np.concatenate([[0], np.cumsum(sizes)]) * 8, np.cumsum(sizes)
                 packed = pa.Array.from_buffers(pa.binary(), end - first, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(hashes)])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), packed], ["node", "members"])
+                spread = pa.array([spread_of(hashes[e - n:e]) for e, n in zip(ends.tolist(), sizes.tolist())], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(sizes), spread, packed],
+                                                 ["node", "size", "spread", "members"])
+
+    return stored(texts.mapInArrow(sets, "node long, size long, spread binary, members binary"), "sets")
+
+
+def _overlapping(pairs: DataFrame, members: DataFrame, percent: int, bounded: bool = False) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose sets reach the threshold, by counting the full overlap.
+
+    Pairs whose members spread too differently over hash buckets to share
+    enough are put aside first, so that few sets travel whole; ``bounded``
+    pairs have been through that already.
+    """
+
+    def near(batches):
+        for batch in batches:
+            kept = []
+            for n, m, x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4), batch.column(5)):
+                most = overlap_bound(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8))
+                kept.append(most < 0 or 100 * most >= percent * (n + m - most))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     def count(batches):
         for batch in batches:
@@ -221,7 +298,10 @@ def _overlapping(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int
                 linked.append(100 * same >= percent * (len(both) - same))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    members = stored(texts.mapInArrow(sets, "node long, members binary").dropDuplicates(["node"]), "sets")
+    spread = members.select("node", "size", "spread")
+    pairs = pairs if bounded else (pairs.join(spread.toDF("a", "n", "x"), "a").join(spread.toDF("b", "m", "y"), "b")
+             .select("a", "b", "n", "m", "x", "y").mapInArrow(near, "a long, b long"))
+    members = members.select("node", "members")
     return (pairs.join(members.toDF("a", "one"), "a").join(members.toDF("b", "other"), "b")
             .select("a", "b", "one", "other").mapInArrow(count, "a long, b long"))
 
@@ -248,15 +328,16 @@ def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col
     nodes = stored(each.where("n_shingles > 0").groupBy("node").agg(F.min(id_col).alias(id_col)), "nodes")
 
     columns = _columns(docs, width, percent, hashes[order], rank)
-    found = stored(_pairs_of_runs(columns.withColumn("part", F.col("node")), percent, True), "pairs")
+    found = stored(_first_pairs(columns, percent), "pairs")
     pairs = found.where("kind = 0").select("a", "b").distinct()
-    links = stored(_overlapping(docs, nodes, pairs, width, percent, id_col), "overlaps")
-    crowded = found.where("kind = 1").select(F.col("b").alias("shingle"), F.col("a").alias("node"), F.col("size").cast("int").alias("size"))
+    members = _members(docs, nodes, pairs, width, id_col)
+    links = stored(_overlapping(pairs, members, percent), "overlaps")
+    crowded = found.where("kind = 1").select(F.col("b").alias("shingle"), F.col("a").alias("node")).distinct()
     if not crowded.isEmpty():
         parts = connected_components(links).select("node", F.col("component").alias("part"))
-        rest = _pairs_of_runs(crowded.join(parts, "node", "left").select("shingle", "node", "size", F.coalesce("part", "node").alias("part")), percent, False)
-        rest = stored(rest.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"), "pairs")
-        links = links.unionByName(_overlapping(docs, nodes, rest, width, percent, id_col))
+        placed = members.select("node", "size", "spread").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+        rest = stored(_crowded_pairs(crowded.join(placed, "node"), percent).distinct(), "pairs")
+        links = links.unionByName(_overlapping(rest, members, percent, bounded=True))
     groups = connected_components(links)
     named = (nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
              .withColumnRenamed(id_col, "_first"))
