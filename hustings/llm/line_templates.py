@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hustings.llm.storage import stored
+
 
 def _leaf(line: Column, depth: int) -> Column:
     leading = F.regexp_replace(F.substring_index(line, " ", depth), r"\S*[0-9]\S*", "<*>")
@@ -40,7 +42,7 @@ def drop_boilerplate(docs: DataFrame, families: int = 10, depth: int = 3, consta
     A template needs at least ``constant_share`` of its words fixed. Blank lines
     and null texts stay as they are; a text of boilerplate only becomes empty.
     """
-    lines = _lines(docs, text_col, depth)
+    lines = stored(_lines(docs, text_col, depth), "lines")
     crowded = lines.join(_recurring(lines, ["leaf"], families), "leaf", "left_semi")
     words = crowded.select("doc", "family", "place", "leaf", F.posexplode(F.split("line", " ")).alias("slot", "word"))
     fixed = _recurring(words, ["leaf", "slot", "word"], families).withColumn("fixed", F.lit(True))
