@@ -9,7 +9,7 @@ from unicodedata import category
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # Code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -50,6 +50,18 @@ def ragged_take(values: np.ndarray, offsets: np.ndarray, index: np.ndarray) -> t
     return values[at], lengths
 
 
+def pack_codes(codes: np.ndarray) -> bytes:
+    """Compress 32-bit codes, their lowest bytes together, then the next ones."""
+    planes = np.ascontiguousarray(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack_codes(packed: pa.Buffer | bytes, n: int) -> np.ndarray:
+    """The ``n`` codes that ``pack_codes`` compressed."""
+    planes = np.frombuffer(pa.decompress(packed, 4 * n, codec="zstd", asbytes=True), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
 def segment_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Sum of each of the consecutive segments with these lengths; 0 for empty ones."""
     ends = np.cumsum(lengths)
@@ -142,7 +154,7 @@ def _hash_tables(seed: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     """Random value of each byte; powers of an odd base and of its inverse modulo 2^64."""
     random = np.random.default_rng(seed)
     values = random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    base = int(random.integers(1 << 61, 1 << 62)) * 8 + 5
+    base = int(random.integers(1 << 58, 1 << 60)) * 8 + 5
     powers = np.full(size, base, np.uint64)
     inverse = np.full(size, pow(base, -1, 1 << 64), np.uint64)
     powers[0] = inverse[0] = 1

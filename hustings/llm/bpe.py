@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from hustings.llm.arrays import pretoken_array, ragged_take
 from hustings.llm.vocabulary import block_codes, block_words, once_per_word, set_in
 
-DECODE_IDS = 2_000_000
+DECODE_IDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,11 +46,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
         encoder = word_encoder(shared.value)
         return lambda words: pa.array([encoder.encode_ordinary(w.decode("utf-8")) for w in words], pa.list_(pa.int32()))
 
-    def finish(ids: pa.Array, counts: np.ndarray, codes: np.ndarray, values: pa.Array) -> pa.Table:
-        if not len(codes):
-            lists = pa.array([[]] * len(ids), pa.list_(pa.int32()))
-            return pa.table([ids, lists], [id_col, "ids"])
-        flat, starts = values.values.to_numpy(), values.offsets.to_numpy().astype(np.int64)
+    def finish(ids: pa.Array, counts: np.ndarray, codes: np.ndarray, flat: np.ndarray, starts: np.ndarray) -> pa.Table:
         out, first, ends = [], 0, np.cumsum(counts)
         while first < len(ids):
             before = ends[first] - counts[first]
@@ -62,9 +58,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
             first = end
         return pa.concat_tables(out)
 
-    values = once_per_word(block_words(rows, pretoken_array), start, "array<int>")
+    values = once_per_word(block_words(rows, pretoken_array), start)
     id_type = rows.schema[0].dataType.simpleString()
-    return set_in(values, block_codes(rows, pretoken_array), finish, f"`{id_col}` {id_type}, ids array<int>")
+    return set_in(values, block_codes(rows, pretoken_array), f"`{id_col}` {id_type}, ids array<int>", finish)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

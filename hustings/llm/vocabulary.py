@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm.arrays import text_chunks
+from hustings.llm.arrays import pack_codes, ragged_take, text_chunks, unpack_codes
 
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 14_000_000
 Splitter = Callable[[np.ndarray, np.ndarray], tuple[pa.Array, np.ndarray]]
 
 
@@ -72,20 +72,33 @@ def block_codes(docs: DataFrame, split: Splitter) -> DataFrame:
 
     def run(batches):
         for b in blocks(batches, split):
-            packed = pa.compress(np.ascontiguousarray(b.codes).tobytes(), codec="zstd", asbytes=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b.key]), pa.ListArray.from_arrays([0, len(b.ids)], b.ids), pa.array([b.counts.tolist()], pa.list_(pa.int32())),
-                 pa.array([packed], pa.binary()), pa.array([len(b.codes)])], ["block", "ids", "counts", "codes", "n"])
+                 pa.array([pack_codes(b.codes)], pa.binary()), pa.array([len(b.codes)])], ["block", "ids", "counts", "codes", "n"])
 
     return docs.mapInArrow(run, f"block long, ids array<{id_type}>, counts array<int>, codes binary, n long")
 
 
-def once_per_word(words: DataFrame, start: Callable[[], Callable[[list[bytes]], pa.Array]], value_type: str) -> DataFrame:
-    """Give each row of ``block_words`` its word's value.
+PACKED = "block long, words long, n long, packed binary"
+
+
+def packed_values(keys: np.ndarray, slots: np.ndarray, values: pa.Array) -> pa.RecordBatch:
+    """One row per block for word values (lists of 32-bit integers) of several blocks."""
+    order = np.argsort(keys, kind="stable")
+    keys, slots, values = keys[order], slots[order], values.take(pa.array(order))
+    flat, bounds = values.values.to_numpy(), values.offsets.to_numpy()
+    cuts = np.append(np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])), len(keys))
+    packed = [(int(keys[i]), int(j - i), int(2 * (j - i) + bounds[j] - bounds[i]),
+               pack_codes(np.concatenate([slots[i:j], np.diff(bounds[i:j + 1]), flat[bounds[i]:bounds[j]]])))
+              for i, j in zip(cuts[:-1], cuts[1:])]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*packed)], ["block", "words", "n", "packed"])
+
+
+def once_per_word(words: DataFrame, start: Callable[[], Callable[[list[bytes]], pa.Array]]) -> DataFrame:
+    """Values (lists of 32-bit integers) for the rows of ``block_words``, packed into several rows per block.
 
     ``start`` is called once per task and returns the function that works the
     values out; over all tasks it sees every distinct word once, in order.
-
     Rows are shuffled and sorted by word, so equal words follow each other;
     the value of the last word is carried over to the next batch.
     """
@@ -101,35 +114,48 @@ def once_per_word(words: DataFrame, start: Callable[[], Callable[[list[bytes]],
             fresh = value(listed[1:] if known else listed)
             values = pa.concat_arrays([last_value, fresh]) if known else fresh
             last_word, last_value = listed[-1], values.slice(len(values) - 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), values.take(coded.indices)], ["block", "slot", "value"])
+            yield packed_values(batch.column(0).to_numpy(), batch.column(1).to_numpy(), values.take(coded.indices))
 
     return (words.repartition(F.col("word")).sortWithinPartitions("word")
-            .mapInArrow(run, f"block long, slot int, value {value_type}"))
-
-
-def set_in(values: DataFrame, codes: DataFrame, finish: Callable[[pa.Array, np.ndarray, np.ndarray, pa.Array], pa.Table],
-           schema: str) -> DataFrame:
+            .mapInArrow(run, PACKED))
+
+
+def _word_values(found: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A block's values in the order of its word list, end to end, and where each begins."""
+    slots, sizes, flat = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for words, n, packed in zip(*(found.column(c).to_pylist() for c in ("words", "n", "packed"))):
+        part = unpack_codes(packed, n)
+        slots.append(part[:words])
+        sizes.append(part[words:2 * words])
+        flat.append(part[2 * words:])
+    place = np.concatenate(slots)
+    order = np.full(int(place.max()) + 1 if len(place) else 0, -1, np.int64)
+    order[place] = np.arange(len(place))
+    if len(order) and order.min() < 0:
+        raise RuntimeError("the documents changed between two reads; store them before this step")
+    values, lengths = ragged_take(np.concatenate(flat), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]), order)
+    return values, np.concatenate([[0], np.cumsum(lengths)])
+
+
+def set_in(values: DataFrame, codes: DataFrame, schema: str,
+           finish: Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray], pa.Table]) -> DataFrame:
     """Bring each block's word values and codes together.
 
-    ``finish(ids, counts, codes, values)`` gets a block's values in the order
-    of its word list and returns the rows of the result.
+    ``finish(ids, counts, codes, values, starts)`` gets the values of a
+    block's word list end to end with their starts, and returns result rows.
     """
 
     def run(found: pa.Table, block: pa.Table) -> pa.Table:
+        if not block.num_rows:
+            return empty
+        flat, starts = _word_values(found)
         out = []
-        if block.num_rows:
-            slots = found.column("slot").to_numpy()
-            order = np.zeros(int(slots.max()) + 1 if len(slots) else 0, np.int64) - 1
-            order[slots] = np.arange(len(slots))
-            ordered = found.column("value").combine_chunks().take(pa.array(order))
         for row in range(block.num_rows):
-            n = block.column("n")[row].as_py()
-            raw = pa.decompress(block.column("codes")[row].as_buffer(), n * 4, codec="zstd", asbytes=True) if n else b""
-            at = np.frombuffer(raw, np.int32)
-            if n and (order.min() < 0 or at.max() >= len(order)):
+            at = unpack_codes(block.column("codes")[row].as_buffer(), block.column("n")[row].as_py())
+            if len(at) and at.max() >= len(starts) - 1:
                 raise RuntimeError("the documents changed between two reads; store them before this step")
-            out.append(finish(block.column("ids")[row].values, block.column("counts")[row].values.to_numpy(), at, ordered))
-        return pa.concat_tables(out) if out else empty
+            out.append(finish(block.column("ids")[row].values, block.column("counts")[row].values.to_numpy(), at, flat, starts))
+        return pa.concat_tables(out)
 
     empty = _empty_table(schema)
     return values.groupBy("block").cogroup(codes.groupBy("block")).applyInArrow(run, schema)
