@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.llm import bpe, decontaminate, jaccard, language_model, licenses, line_templates, repeats, toxicity
+from hustings.llm import bpe, decontaminate, jaccard, language_model, licenses, line_templates, repeats, text_search, toxicity
 from hustings.llm import token_counts as token_counter
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -81,6 +81,12 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counter.count_tokens(_table(spark, folder, "documents"), token_counter.rank_scores(read_vocabulary()))
 
 
+def closest_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match, by BM25, each document whose id is divisible by 100."""
+    documents = _table(spark, folder, "documents")
+    return text_search.search(documents, documents.where(F.col("doc_id") % 100 == 0))
+
+
 def boilerplate_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without lines whose template recurs across them."""
     return line_templates.drop_boilerplate(_table(spark, folder, "documents"))
