@@ -7,8 +7,10 @@ of frequent words, which alone lift no document into the result, are not
 walked. Their largest entry in each block of documents bounds what they can
 add, and only documents that can still reach the result are looked up there.
 
-Queries are taken in blocks of bounded size, each searched in one pass over
-the documents. Words are compared by 64-bit hashes.
+Queries are taken in blocks of bounded size. A block is searched in rounds, each
+over several times the documents of all rounds before. The scores that a
+document must reach by then go into the next round, so that the shards return
+few documents that don't last. Words are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +27,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from hustings.llm.arrays import ragged_take, text_chunks, word_hashes
+from hustings.llm.arrays import text_chunks, word_hashes
 from hustings.llm.storage import stored
 
 QUERY_BYTES = 64_000_000
 SHARD_POSTINGS = 2_000_000
-DOCUMENT_BLOCK = 64
+DOCUMENT_BLOCK = 4
+QUERIES_AT_ONCE = 256
+ROUND_GROWTH = 4
 FREQUENT_SHARE = 1 / 16
 SATURATION, LENGTH_EFFECT = 1.2, 0.75
 
@@ -45,6 +50,7 @@ class Queries:
     weights: np.ndarray | None = None
     frequent: np.ndarray | None = None
     mean_length: float = 1.0
+    floors: np.ndarray | None = None
 
 
 def _distinct_words(queries: DataFrame) -> Queries:
@@ -95,6 +101,7 @@ def _weigh(docs: DataFrame, queries: Queries) -> Queries:
     queries.weights = np.log1p((texts - held + 0.5) / (held + 0.5))
     queries.frequent = np.flatnonzero(held > FREQUENT_SHARE * texts)
     queries.mean_length = max(length / max(texts, 1), 1.0)
+    queries.floors = np.zeros(len(queries.ids))
     return queries
 
 
@@ -115,7 +122,7 @@ class Shard:
         self.peaks = np.maximum.reduceat(self.matrix, np.arange(0, self.size, DOCUMENT_BLOCK), axis=0)
         text, codes, scores = text[~often], codes[~often], scores[~often]
         order = np.argsort(codes, kind="stable")
-        self.lists = np.rec.fromarrays([text[order], scores[order]], names="text,score")
+        self.texts, self.scores = text[order], scores[order]
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=len(queries.words)))])
         self.place = np.empty(self.size, np.int64)
         self.place[pc.sort_indices(self.ids, null_placement="at_start").to_numpy()] = np.arange(self.size)
@@ -123,11 +130,20 @@ class Shard:
     def _scores(self, walked: np.ndarray, texts: np.ndarray, columns: np.ndarray) -> np.ndarray:
         return walked[texts] + np.ascontiguousarray(self.matrix[np.ix_(texts, columns)]).sum(1)
 
-    def best(self, rare: np.ndarray, columns: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    def most(self, columns: list[np.ndarray]) -> np.ndarray:
+        """What the frequent words of some queries add at most, per query and block."""
+        asked = np.zeros((len(columns), self.peaks.shape[1]))
+        for row, c in zip(asked, columns):
+            row[c] = 1
+        return asked @ self.peaks.T
+
+    def best(self, rare: np.ndarray, columns: np.ndarray, most: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best texts that score ``floor`` or more, and their scores; ties go to the smaller id."""
-        entries, _ = ragged_take(self.lists, self.starts, rare)
-        walked = np.bincount(entries.text, entries.score, minlength=self.size)
-        bound = walked + np.repeat(self.peaks[:, columns].sum(1), DOCUMENT_BLOCK)[:self.size]
+        first, lengths = self.starts[rare], self.starts[rare + 1] - self.starts[rare]
+        ends = np.cumsum(lengths)
+        entries = np.repeat(first - (ends - lengths), lengths) + np.arange(lengths.sum())
+        walked = np.bincount(self.texts[entries], self.scores[entries], minlength=self.size)
+        bound = walked + np.repeat(most, DOCUMENT_BLOCK)[:self.size]
         if self.size > k:
             likely = np.argpartition(bound, self.size - k)[self.size - k:]
             floor = max(floor, self._scores(walked, likely, columns).min())
@@ -156,7 +172,7 @@ def _shards(batches: Iterator[pa.RecordBatch], queries: Queries) -> Iterator[Sha
         yield Shard(ids, parts, queries)
 
 
-def _search_block(docs: DataFrame, queries: Queries, id_type: str, k: int) -> DataFrame:
+def _search_shards(docs: DataFrame, queries: Queries, id_type: str, k: int) -> DataFrame:
     """``query, query_id, doc, score``: each shard's best documents for each query of a block."""
     shared = docs.sparkSession.sparkContext.broadcast(queries)
     doc_type = docs.schema[0].dataType.simpleString()
@@ -166,11 +182,13 @@ def _search_block(docs: DataFrame, queries: Queries, id_type: str, k: int) -> Da
         often = np.isin(queries.codes, queries.frequent)
         split = [(c[~o], np.searchsorted(queries.frequent, c[o])) for c, o in
                  zip(np.split(queries.codes, queries.starts[1:-1]), np.split(often, queries.starts[1:-1]))]
-        floors = np.zeros(len(split))
+        floors = queries.floors.copy()
         for shard in _shards(batches, queries):
             found = []
             for q, (rare, columns) in enumerate(split):
-                texts, scores = shard.best(rare, columns, k, floors[q])
+                if q % QUERIES_AT_ONCE == 0:
+                    most = shard.most([c for _, c in split[q:q + QUERIES_AT_ONCE]])
+                texts, scores = shard.best(rare, columns, most[q % QUERIES_AT_ONCE], k, floors[q])
                 found.append((np.full(len(texts), q), texts, scores))
                 if len(texts) == k:
                     floors[q] = scores[-1]
@@ -181,6 +199,28 @@ def _search_block(docs: DataFrame, queries: Queries, id_type: str, k: int) -> Da
     return docs.mapInArrow(run, f"query long, query_id {id_type}, doc {doc_type}, score double")
 
 
+def _search_block(docs: DataFrame, queries: Queries, id_type: str, k: int) -> DataFrame:
+    """The best documents for each query of a block, with their rank."""
+    tasks = docs.rdd.getNumPartitions()
+    rounds = ceil(log(tasks, ROUND_GROWTH))
+    place = F.pmod(F.xxhash64("doc"), F.lit(ROUND_GROWTH ** rounds))
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "doc")
+    best, begin = None, 0
+    for turn in range(rounds + 1):
+        end = ROUND_GROWTH ** turn
+        some = docs.where((place >= begin) & (place < end))
+        if turn < rounds:
+            some = some.repartition(ceil(tasks * (end - begin) / ROUND_GROWTH ** rounds))
+        found = _search_shards(some, queries, id_type, k)
+        found = found if best is None else found.unionByName(best.drop("rank"))
+        best = stored(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "found")
+        if turn < rounds:
+            reached = best.where(F.col("rank") == k).select("query", "score").toPandas()
+            queries.floors[reached["query"]] = reached["score"]
+        begin = end
+    return best
+
+
 def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text",
            query_id: str = "doc_id", query_text: str = "text") -> DataFrame:
     """``query_id, rank, id_col, score``: the ``k`` documents of ``docs`` with the highest BM25 score for each query.
@@ -198,9 +238,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     for part in range(parts):
         block = _distinct_words(wanted.where(F.pmod(F.xxhash64("query_id", "text"), F.lit(parts)) == part))
         if len(block.words):
-            found = _search_block(rows, _weigh(rows.select("text"), block), wanted.schema[0].dataType.simpleString(), k)
-            order = Window.partitionBy("query").orderBy(F.desc("score"), "doc")
-            results.append(stored(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k), "found"))
+            results.append(_search_block(rows, _weigh(rows.select("text"), block), wanted.schema[0].dataType.simpleString(), k))
     if not results:
         schema = StructType([wanted.schema[0], StructField("rank", IntegerType()), StructField(id_col, rows.schema[0].dataType), StructField("score", DoubleType())])
         return docs.sparkSession.createDataFrame([], schema)
