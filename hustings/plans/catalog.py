@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hustings.functions import text as textfn
@@ -559,6 +559,50 @@ def daily_mention_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "report_day", "handle", F.coalesce("mention_count", F.lit(0)).cast("bigint").alias("mention_count"))
 
 
+def _day_edges(inp: Inputs) -> DataFrame:
+    posts = reports.in_days(inp.mention_table, REPORT_FIRST_DAY, REPORT_LAST_DAY)
+    return mention_edges(posts, inp.profiles, carry=("report_day",))
+
+
+def party_daily_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per party and report day, mentions and the share of supporting authors, with the change from the day before.
+
+    Members' counts are summed. The share is null on days without authors, a
+    change is null on the first day and where either share is.
+    """
+    inp = _inputs(spark, sf_dir)
+    members = (inp.profiles.select("handle", "party").distinct()
+               .withColumn("report_day", F.explode(periods.day_range(REPORT_FIRST_DAY, REPORT_LAST_DAY))))
+    counts = ["mention_count", "authors_pos", "authors_neu", "authors_neg"]
+    daily = (members.join(metrics.mention_stance(_day_edges(inp), ("report_day",)), ["report_day", "handle"], "left")
+             .groupBy("report_day", "party").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts]))
+    authors = F.col("authors_pos") + F.col("authors_neu") + F.col("authors_neg")
+    daily = daily.withColumn("supporter_share", F.when(authors > 0, F.col("authors_pos") / authors))
+    by_day = Window.partitionBy("party").orderBy("report_day")
+    return daily.select("report_day", "party", "mention_count",
+                        (F.col("mention_count") - F.lag("mention_count").over(by_day)).alias("mention_change"), "supporter_share",
+                        (F.col("supporter_share") - F.lag("supporter_share").over(by_day)).alias("share_change"))
+
+
+def candidate_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per profile and report day, the distinct authors mentioning it and their current followers added up.
+
+    An author's followers are those of the latest snapshot under that name, in
+    any case (the highest count at equal times); authors without one add 0.
+    """
+    inp = _inputs(spark, sf_dir)
+    columns = [F.lower("screen_name").alias("name"), "observed_at", "followers_count"]
+    seen = inp.table("account_snapshots").select(*columns).unionByName(inp.table("author_snapshots").select(*columns))
+    current = seen.groupBy("name").agg(F.max(F.struct("observed_at", "followers_count"))["followers_count"].alias("followers"))
+    authors = _day_edges(inp).select("report_day", "handle", "author").distinct().withColumn("name", F.lower("author"))
+    reach = (authors.join(current, "name", "left").groupBy("report_day", "handle")
+             .agg(F.count(F.lit(1)).alias("authors"), F.sum("followers").alias("reach")))
+    spine = (inp.profiles.select("handle").distinct()
+             .withColumn("report_day", F.explode(periods.day_range(REPORT_FIRST_DAY, REPORT_LAST_DAY))))
+    return spine.join(reach, ["report_day", "handle"], "left").select(
+        "report_day", "handle", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("authors", "reach")])
+
+
 def _cumulative_parts(inp: Inputs) -> scorecards.Components:
     return reports.cumulative_components(inp.report_inputs(), REPORT_FIRST_DAY, REPORT_LAST_DAY,
                                          CANDIDATE_ORIGIN, MENTION_ORIGIN)
