@@ -154,31 +154,29 @@ def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 800) -> ToxicityMo
     if not n_toxic or not n_clean:
         share = np.clip(toxic.mean() if len(toxic) else 0.0, 0.001, 0.999)
         return ToxicityModel(np.zeros(TRIPLES, np.float32), SHORT_WORD, np.array([np.log(share / (1 - share)), 0, 0]))
-    data = [t.encode("utf-8") for t in texts]
-    raw, offsets = np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])
-    positive, negative = _example_words(raw, offsets, toxic)
+    column = pa.array([t.encode("utf-8") for t in texts], pa.large_binary())
+    positive, negative = _example_words(column, toxic)
     chosen, every = negative[::max(1, len(negative) // 3000)], pa.array(negative, pa.binary())
     for _ in range(ROUNDS):
         model = ToxicityModel(*_word_machine(positive, chosen, landmarks), np.zeros(3))
         hardest = np.argsort(-model.word_scores(every), kind="stable")[:1500]
         chosen = sorted(set(chosen) | {negative[i] for i in hardest})
-    model.document = _logistic(model.features(raw, offsets), toxic)
+    model.document = _logistic(np.concatenate([model.features(data, offsets) for _, _, data, offsets in text_chunks(column)]), toxic)
     return model
 
 
-def _example_words(raw: np.ndarray, offsets: np.ndarray, toxic: np.ndarray) -> tuple[dict[bytes, int], list[bytes]]:
+def _example_words(texts: pa.Array, toxic: np.ndarray) -> tuple[dict[bytes, int], list[bytes]]:
     """Words found in toxic documents nearly only, with the number of these, and the words of clean documents."""
-    codes, sizes, words = letters(raw, offsets)
-    text = codes.tobytes()
-    ends = np.cumsum(sizes)
-    listed = [text[e - n:e] for e, n in zip(ends.tolist(), sizes.tolist())]
     found: tuple[dict[bytes, int], dict[bytes, int]] = ({}, {})
-    at = 0
-    for label, n in zip(toxic.tolist(), words.tolist()):
-        for w in set(listed[at:at + n]):
-            if len(w) > 2:
-                found[label][w] = found[label].get(w, 0) + 1
-        at += n
+    for first, end, data, offsets in text_chunks(texts):
+        codes, sizes, words = letters(data, offsets)
+        text, ends, at = codes.tobytes(), np.cumsum(sizes), 0
+        listed = [text[e - n:e] for e, n in zip(ends.tolist(), sizes.tolist())]
+        for label, n in zip(toxic[first:end].tolist(), words.tolist()):
+            for w in set(listed[at:at + n]):
+                if len(w) > 2:
+                    found[label][w] = found[label].get(w, 0) + 1
+            at += n
     clean, bad = found
     n_bad, n_clean = int(toxic.sum()), len(toxic) - int(toxic.sum())
     least = max(3, n_bad // 200)
