@@ -6,7 +6,10 @@ word stays in the template where it recurs at its place, and counts as a
 variable field elsewhere. Lines whose template recurs across documents go.
 
 Documents that are copies of each other would make every line recur. So what
-is counted is families: documents with the same smallest leaf.
+is counted is families, told by what stands around the line in question: the
+longest line that few documents have, where such lines make up a third or more
+of the rest of the text. A text whose rest is mostly widespread too is taken
+for a copy; its family is the longest of those other lines.
 """
 
 from __future__ import annotations
@@ -23,17 +26,29 @@ def _leaf(line: Column, depth: int) -> Column:
 
 
 def _lines(docs: DataFrame, text_col: str, depth: int) -> DataFrame:
-    """``doc, family, place, line, leaf`` of every line that holds more than blanks."""
+    """``doc, place, line, leaf, head, size`` of every line that holds more than blanks."""
     split = docs.select(F.xxhash64(*docs.columns).alias("doc"), F.split(text_col, "\n").alias("lines"))
     placed = split.withColumn("leaves", F.transform("lines", lambda x: _leaf(x, depth)))
-    longest = F.array_max(F.transform("lines", lambda x: F.struct(F.length(x), F.substring(x, 1, 80))))
-    return (placed.select("doc", F.xxhash64(longest["col2"]).alias("family"), F.posexplode(F.arrays_zip("lines", "leaves")).alias("place", "at"))
-            .select("doc", "family", "place", F.col("at.lines").alias("line"), F.col("at.leaves").alias("leaf")).where("leaf is not null"))
+    return (placed.select("doc", F.posexplode(F.arrays_zip("lines", "leaves")).alias("place", "at"))
+            .select("doc", "place", F.col("at.lines").alias("line"), F.col("at.leaves").alias("leaf"),
+                    F.xxhash64(F.substring("at.lines", 1, 80)).alias("head"), F.length("at.lines").alias("size")).where("leaf is not null"))
 
 
-def _recurring(rows: DataFrame, keys: list[str], families: int) -> DataFrame:
-    """The keys found in at least so many families; repeats are merged before they are shuffled."""
-    return rows.select(*keys, "family").distinct().groupBy(*keys).count().where(F.col("count") >= families).select(*keys)
+def _recurring(rows: DataFrame, keys: list[str], families: int, source: str = "family") -> DataFrame:
+    """The keys found in at least so many sources; repeats are merged before they are shuffled."""
+    return rows.select(*keys, source).distinct().groupBy(*keys).count().where(F.col("count") >= families).select(*keys)
+
+
+def _with_family(some: DataFrame, lines: DataFrame, families: int) -> DataFrame:
+    """``some`` of the lines, each with the family that the other lines of its document tell."""
+    widespread = _recurring(lines, ["head"], families, "doc").withColumn("wide", F.lit(True))
+    line, wide = F.struct("size", "head"), F.col("wide").isNotNull()
+    around = (lines.select("doc", "head", "size").join(widespread, "head", "left").groupBy("doc")
+              .agg(F.sum("size").alias("total"), F.sum(F.when(~wide, F.col("size")).otherwise(0)).alias("rare"), F.max(F.when(~wide, line)).alias("own"),
+                   F.slice(F.sort_array(F.collect_set(F.when(wide, line)), False), 1, 2).alias("others")))
+    other = F.filter("others", lambda x: x["head"] != F.col("head"))
+    family = F.when((F.col("rare") > 0) & (3 * F.col("rare") >= F.col("total") - F.col("size")), F.col("own.head")).otherwise(F.get(other, F.lit(0))["head"])
+    return some.join(around, "doc").select("doc", F.coalesce(family, F.lit(0)).alias("family"), "place", "line", "leaf")
 
 
 def drop_boilerplate(docs: DataFrame, families: int = 10, depth: int = 3, constant_share: float = 0.6, text_col: str = "text") -> DataFrame:
@@ -43,7 +58,9 @@ def drop_boilerplate(docs: DataFrame, families: int = 10, depth: int = 3, consta
     and null texts stay as they are; a text of boilerplate only becomes empty.
     """
     lines = stored(_lines(docs, text_col, depth), "lines")
-    crowded = lines.join(_recurring(lines, ["leaf"], families), "leaf", "left_semi")
+    frequent = lines.join(_recurring(lines, ["leaf"], families, "doc"), "leaf", "left_semi")
+    told = stored(_with_family(frequent, lines, families), "families")
+    crowded = told.join(_recurring(told, ["leaf"], families), "leaf", "left_semi")
     words = crowded.select("doc", "family", "place", "leaf", F.posexplode(F.split("line", " ")).alias("slot", "word"))
     fixed = _recurring(words, ["leaf", "slot", "word"], families).withColumn("fixed", F.lit(True))
     templates = (words.join(fixed, ["leaf", "slot", "word"], "left").groupBy("doc", "family", "place", "leaf")

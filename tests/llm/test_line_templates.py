@@ -18,6 +18,16 @@ def test_variable_fields_and_copies(spark, odd_texts):
     assert all(texts[i] == t for i, t in copies + odd)
 
 
+def test_shared_lines_longer_than_all_others(spark):
+    passages = [" ".join(f"{name}{k}" for k in range(60)) for name in ("terms", "privacy")]
+    own = [[f"tale{i} number{j} thing{i} and place{i} of land{i}" for j in range(12)] for i in range(30)]
+    rows = [(i, "\n".join([own[i][0], *passages[:1 + i % 2], *own[i][1:]])) for i in range(30)]
+    copies = [(100 + i, "\n".join([*own[0][:11], f"seen by guest{i}"]).replace("tale0", "fable")) for i in range(40)]
+    texts = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows + copies, "doc_id long, text string")).collect()}
+    assert all(texts[i] == "\n".join(own[i]) for i in range(30))
+    assert all(texts[i].startswith(t[:t.rindex("\n")]) for i, t in copies)
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(None, None), (1, "a b"), (1, "a b")], "doc_id long, text string")
     assert len(drop_boilerplate(docs).collect()) == 3
