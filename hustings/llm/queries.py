@@ -68,7 +68,7 @@ def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in the documents, with their coverage and places."""
-    return licenses.find_notices(_table(spark, folder, "documents"), licenses.NOTICES)
+    return licenses.find_notices(_table(spark, folder, "documents"), licenses.common_licenses())
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
