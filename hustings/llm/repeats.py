@@ -8,6 +8,8 @@ equal anchors, so only the surroundings of anchors that recur need comparing:
    anchors whose hash stands alone are done.
 2. The others send their surroundings; there all strings of an anchor are
    compared at once and the recurring ones marked.
+   Where an anchor has very many surroundings, the hashes of its strings are
+   counted instead, so that no task has to hold them together.
 3. The marks return to their texts, and the bytes they cover are cut out.
 
 About one place in a hundred bytes is shuffled, not every place.
@@ -17,11 +19,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from hustings.llm.arrays import RangeHasher, mixed, text_chunks
+from hustings.llm.storage import stored
 
 SEED_BYTES = 16
 PLACE_BITS = 28
@@ -72,13 +75,20 @@ def _recurring(rows: DataFrame) -> DataFrame:
     return rows.repartition("hash").sortWithinPartitions("hash").mapInArrow(run, "doc long")
 
 
-def _surroundings(texts: DataFrame, length: int) -> DataFrame:
-    """The bytes of all strings of each anchor, a key of these bytes, and where they stand."""
+def _surroundings(texts: DataFrame, length: int, listed: np.ndarray | None = None, inside: bool = True) -> DataFrame:
+    """The bytes of all strings of each anchor, a key of these bytes, and where they stand.
+
+    With ``listed`` hashes, only anchors whose hash is among them, or is not.
+    """
 
     def run(batches):
         for batch in batches:
             for top, _, data, offsets in text_chunks(batch.column(1)):
-                hashes, text, first, last, place = anchors(data, offsets, length)
+                found = anchors(data, offsets, length)
+                if listed is not None:
+                    chosen = np.isin(found[0], listed) == inside
+                    found = [column[chosen] for column in found]
+                hashes, text, first, last, place = found
                 raw, docs = data.tobytes(), batch.column(0).to_numpy()[top:]
                 strings = pa.array([raw[i:j + length] for i, j in zip(first.tolist(), last.tolist())], pa.binary())
                 keys = RangeHasher(data, 5)(first, last + length) if len(first) else np.zeros(0, np.uint64)
@@ -90,23 +100,49 @@ def _surroundings(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, "hash long, key long, doc long, first long, ahead long, bytes binary")
 
 
-def _marks(rows: DataFrame, length: int) -> DataFrame:
-    """``doc, start, end`` of runs of strings that another place has too.
+def _strings(table: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All strings of merged surroundings: row, place in its bytes, and a hash of the string and its anchor."""
+    hashes, ahead = table.column(0).to_numpy(), table.column(2).to_numpy()
+    strings = table.column(3).to_pylist()
+    sizes = np.array([len(s) for s in strings], np.int64)
+    starts, counts = np.cumsum(sizes) - sizes, sizes - length + 1
+    row = np.repeat(np.arange(len(sizes)), counts)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = starts[row] + step
+    keys = RangeHasher(np.frombuffer(b"".join(strings), np.uint8), 4)(at, at + length)
+    return row, step, mixed(keys ^ mixed(hashes.view(np.uint64)[row] + (ahead[row] - step).astype(np.uint64)))
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    """Equal surroundings once, with their number; they are merged before they are shuffled."""
+    return rows.groupBy("hash", "key", "ahead", "bytes").count()
+
+
+def _counted(rows: DataFrame, length: int) -> DataFrame:
+    """``key, from, to`` of runs of strings that recur, from a count of every string's hash."""
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2000):
+                part = batch.slice(start, 2000)
+                row, step, keys = _strings(part, length)
+                named, times = part.column(1).to_numpy(), part.column(4).to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(named[row]), pa.array(step), pa.array(keys.view(np.int64)), pa.array(times[row])],
+                                                 ["key", "at", "string", "n"])
+
+    strings = stored(_merged(rows).mapInArrow(run, "key long, at long, string long, n long"), "strings")
+    recurring = strings.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("at"))
+    return (strings.join(recurring, "string", "left_semi").select("key", "at", (F.col("at") - place).alias("run"))
+            .groupBy("key", "run").agg(F.min("at").alias("from"), (F.max("at") + length).alias("to")).select("key", "from", "to"))
 
-    Equal surroundings are merged before they are shuffled and compared once;
-    what is found returns to all their places.
-    """
+
+def _compared(rows: DataFrame, length: int) -> DataFrame:
+    """``key, from, to`` of runs of strings that recur, from a comparison of each anchor's surroundings in one task."""
 
     def compare(table: pa.Table) -> pa.RecordBatch:
-        hashes, named, ahead, times = (table.column(i).to_numpy() for i in (0, 1, 2, 4))
-        strings = table.column(3).to_pylist()
-        sizes = np.array([len(s) for s in strings])
-        starts, counts = np.cumsum(sizes) - sizes, sizes - length + 1
-        row = np.repeat(np.arange(len(sizes)), counts)
-        step = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        at = starts[row] + step
-        keys = RangeHasher(np.frombuffer(b"".join(strings), np.uint8), 4)(at, at + length)
-        keys = mixed(keys ^ mixed(hashes.view(np.uint64)[row] + (ahead[row] - step).astype(np.uint64)))
+        named, times = table.column(1).to_numpy(), table.column(4).to_numpy()
+        row, step, keys = _strings(table, length)
         order = np.argsort(keys)
         same = keys[order][1:] == keys[order][:-1]
         found = times[row] > 1
@@ -131,18 +167,17 @@ def _marks(rows: DataFrame, length: int) -> DataFrame:
         if held is not None and held.num_rows:
             yield compare(held)
 
-    different = rows.groupBy("hash", "key", "ahead", "bytes").count()
-    found = different.repartition("hash").sortWithinPartitions("hash").mapInArrow(run, "key long, from long, to long")
-    return rows.select("key", "doc", "first").join(found, "key").select("doc", (F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to")).alias("end"))
+    return _merged(rows).repartition("hash").sortWithinPartitions("hash").mapInArrow(run, "key long, from long, to long")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", crowd: int = 4096) -> DataFrame:
     """All rows of ``docs`` without ``text_col``, and what is left of its UTF-8 bytes.
 
     Each byte covered by a string of ``length`` bytes that also starts anywhere
     else in the table, the same text included, is removed. Adds ``n_bytes``,
     ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (binary); columns of
-    these names are replaced. Null texts count as empty.
+    these names are replaced. Null texts count as empty. Anchors that stand at
+    more than ``crowd`` places are not compared in one task; the result is the same.
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     rest = [c for c in docs.columns if c != text_col]
@@ -155,9 +190,28 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -
                 hashes, text, *_ = anchors(data, offsets, length)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(batch.column(0).to_numpy()[top:][text])], ["hash", "doc"])
 
-    touched = _recurring(texts.mapInArrow(first_look, "hash long, doc long")).distinct()
-    near = _surroundings(texts.join(touched, F.col("_doc") == F.col("doc"), "left_semi"), length)
-    marks = _marks(near, length).groupBy(F.col("doc").alias("_doc")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_marks"))
+    looks = stored(texts.mapInArrow(first_look, "hash long, doc long"), "anchors")
+    crowds = stored(looks.groupBy("hash").count().where(F.col("count") > crowd).select("hash"), "crowds")
+    crowded = crowds.toArrow().column(0).to_numpy()
+
+    def in_crowds(batches):
+        for batch in batches:
+            hashes, docs = (batch.column(i).to_numpy() for i in range(2))
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(docs[np.isin(hashes, crowded)]))], ["doc"])
+
+    if len(crowded):
+        alone = looks.join(F.broadcast(crowds), "hash", "left_anti")
+        touched = _recurring(alone).union(looks.mapInArrow(in_crowds, "doc long")).distinct()
+    else:
+        touched = _recurring(looks).distinct()
+    near = texts.join(stored(touched, "touched"), F.col("_doc") == F.col("doc"), "left_semi")
+    if len(crowded):
+        found = _compared(_surroundings(near, length, crowded, False), length).union(_counted(_surroundings(near, length, crowded), length))
+    else:
+        found = _compared(_surroundings(near, length), length)
+    marks = (_surroundings(near, length).select("key", "doc", "first").join(found, "key")
+             .groupBy(F.col("doc").alias("_doc"))
+             .agg(F.sort_array(F.collect_set(F.struct((F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to")).alias("end")))).alias("_marks")))
     joined = keyed.join(marks, "_doc", "left").select(*rest, text_col, F.col("_marks.start").alias("_start"), F.col("_marks.end").alias("_end"))
     schema = StructType([*docs.select(rest).schema.fields, *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")),
                          StructField("kept", BinaryType())])

@@ -40,3 +40,14 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "ab" * 40 + str(10 ** 60))] * 2 + [(None, None)], "doc_id long, text string")
     assert sorted(r.n_removed for r in remove_repeats(docs, 50).collect()) == [0, 141, 141]
     assert remove_repeats(docs.limit(0), 50).collect() == []
+
+
+def test_passage_with_many_surroundings(spark):
+    dice = random.Random(3)
+    passage, ends = ("".join(dice.choices("abcdefgh", k=k)) for k in (130, 40))
+    texts = ["".join(dice.choices("ijklmnop", k=90)) + ends[:i % 30] + passage + "".join(dice.choices("ijklmnop", k=90)) for i in range(60)]
+    texts += texts[:5]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    for length in (100, 160):
+        got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs, length, crowd=20).collect()}
+        assert got == dict(enumerate(expected(texts, length)))
