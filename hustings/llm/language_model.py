@@ -2,10 +2,11 @@
 
 Word counts of the whole training part of the corpus are gathered by word. The
 neural part predicts the class of the next word from the words before it:
-common words are classes of their own, the others share classes by their
-endings. A context's vector is a position-weighted sum of class vectors, and
+common words are classes of their own, the more of them the larger the corpus;
+the others share classes by their endings. A context's vector is a position-weighted sum of class vectors, and
 its products with all class vectors give a normalised distribution. It is
-trained by noise-contrastive estimation on a bounded sample. A word's share of
+trained by noise-contrastive estimation on the whole training part: in each
+round every task trains on its own rows, and the weights are averaged. A word's share of
 its class comes from the counts, so probabilities sum to one over all words.
 """
 
@@ -38,7 +39,12 @@ def words_and_end(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.n
 
 
 def _classes(words: list[bytes], common: dict[bytes, int]) -> np.ndarray:
-    return np.array([common.get(w, -1) if w in common else COMMON + crc32(w.rstrip(b".,!?;:")[-3:]) % ENDINGS for w in words], np.int32)
+    return np.array([ENDINGS + common[w] if w in common else crc32(w.rstrip(b".,!?;:")[-3:]) % ENDINGS for w in words], np.int32)
+
+
+def own_classes(tokens: int) -> int:
+    """Number of words that are classes of their own; each token is normalised over all of them, so it grows slowly."""
+    return max(COMMON, round(tokens ** (1 / 3)))
 
 
 @dataclass
@@ -58,21 +64,41 @@ class BilinearModel:
         return values[np.arange(len(classes)), classes] - np.log(np.exp(values).sum(1))
 
 
-def contexts(classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The ``CONTEXT`` classes before each token of its text; ``START`` where the text begins."""
+def contexts(classes: np.ndarray, counts: np.ndarray, start: int = START) -> np.ndarray:
+    """The ``CONTEXT`` classes before each token of its text; ``start`` where the text begins."""
     place = np.arange(len(classes)) - np.repeat(np.cumsum(counts) - counts, counts)
     before = np.arange(len(classes))[:, None] - np.arange(1, CONTEXT + 1)
-    return np.where(place[:, None] >= np.arange(1, CONTEXT + 1), classes[before], START)
+    return np.where(place[:, None] >= np.arange(1, CONTEXT + 1), classes[before], start)
+
+
+def first_weights(share: np.ndarray, size: int = 24) -> list[np.ndarray]:
+    """Weights before training, then the sums of their squared steps."""
+    random, n = np.random.default_rng(0), len(share)
+    weights = [random.normal(0, 0.1, (n + 1, size)), random.normal(0, 0.1, (n, size)), np.full((CONTEXT, size), 1 / CONTEXT), np.log(share)]
+    return weights + [np.full(w.shape, 1e-3) for w in weights]
 
 
-def train_bilinear(classes: np.ndarray, counts: np.ndarray, size: int = 24, noise: int = 12, rounds: int = 3, batch: int = 512) -> BilinearModel:
-    """Noise-contrastive estimation: tell each real next class from ``noise`` draws of the class frequencies."""
-    random = np.random.default_rng(0)
-    share = np.bincount(classes, minlength=START) + 1.0
-    share /= share.sum()
-    weights = [random.normal(0, 0.1, (START + 1, size)), random.normal(0, 0.1, (START, size)), np.full((CONTEXT, size), 1 / CONTEXT), np.log(share)]
-    squares = [np.full(w.shape, 1e-3) for w in weights]
-    before, log_noise = contexts(classes, counts), np.log(noise * share)
+def _row_sums(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Sum of the vectors ``values`` by their number in ``rows``."""
+    size = values.shape[-1]
+    return np.bincount((rows[..., None] * size + np.arange(size)).ravel(), values.ravel(), n * size).reshape(n, size)
+
+
+def train_bilinear(classes: np.ndarray, counts: np.ndarray, noise: int = 12, rounds: int = 3, batch: int = 512,
+                   share: np.ndarray | None = None, state: list[np.ndarray] | None = None, seed: int = 0) -> BilinearModel:
+    """Noise-contrastive estimation: tell each real next class from ``noise`` draws of the class frequencies.
+
+    ``share`` holds these frequencies where they are known; ``state`` (from
+    ``first_weights``) is trained on in place.
+    """
+    random = np.random.default_rng(seed)
+    if share is None:
+        share = np.bincount(classes, minlength=START) + 1.0
+        share /= share.sum()
+    n = len(share)
+    state = first_weights(share) if state is None else state
+    weights, squares = state[:4], state[4:]
+    before, log_noise, edges = contexts(classes, counts, n), np.log(noise * share), np.cumsum(share)[:-1]
     for _ in range(rounds):
         order = random.permutation(len(classes))
         for start in range(0, len(order), batch):
@@ -80,28 +106,55 @@ def train_bilinear(classes: np.ndarray, counts: np.ndarray, size: int = 24, nois
             context, predicted, positions, bias = weights
             seen = context[before[rows]]
             vector = (seen * positions).sum(1)
-            picks = np.concatenate([classes[rows, None], random.choice(START, (len(rows), noise), p=share)], 1)
-            wrong = 1 / (1 + np.exp(-(np.einsum("nd,nkd->nk", vector, predicted[picks]) + bias[picks] - log_noise[picks]).clip(-30, 30)))
+            picks = np.concatenate([classes[rows, None], np.searchsorted(edges, random.random((len(rows), noise)), "right")], 1)
+            picked = predicted[picks]
+            wrong = 1 / (1 + np.exp(-((picked @ vector[:, :, None])[:, :, 0] + bias[picks] - log_noise[picks]).clip(-30, 30)))
             wrong[:, 0] -= 1
-            back = np.einsum("nk,nkd->nd", wrong, predicted[picks])
-            steps = [np.zeros_like(w) for w in weights]
-            np.add.at(steps[0], before[rows], back[:, None] * positions)
-            np.add.at(steps[1], picks, wrong[:, :, None] * vector[:, None])
-            steps[2] = (back[:, None] * seen).sum(0)
-            np.add.at(steps[3], picks, wrong)
+            back = (wrong[:, None] @ picked)[:, 0]
+            steps = [_row_sums(before[rows], back[:, None] * positions, n + 1), _row_sums(picks, wrong[:, :, None] * vector[:, None], n),
+                     (back[:, None] * seen).sum(0), np.bincount(picks.ravel(), wrong.ravel(), n)]
             for w, s, step in zip(weights, squares, steps):
                 s += (step / len(rows)) ** 2
                 w -= 0.05 * (step / len(rows)) / np.sqrt(s)
     return BilinearModel(*(w.astype(np.float32) for w in weights))
 
 
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", fit_documents: int = 1500) -> DataFrame:
+def train_on_all(texts: DataFrame, common: dict[bytes, int], share: np.ndarray, rounds: int = 3) -> tuple[BilinearModel, int]:
+    """The model trained on every row of ``texts`` (id, text) in each round, and the tokens seen in a round."""
+    state, seen = first_weights(share), 0
+    shapes = [w.shape for w in state]
+    cuts = np.cumsum([w.size for w in state])[:-1]
+    for turn in range(rounds):
+        begun = texts.sparkSession.sparkContext.broadcast(np.concatenate([w.ravel() for w in state]))
+
+        def learn(batches, begun=begun, turn=turn):
+            own = [w.reshape(shape) for w, shape in zip(np.split(begun.value.copy(), cuts), shapes)]
+            tokens = 0
+            for batch in batches:
+                for _, _, data, offsets in text_chunks(batch.column(1)):
+                    words, sizes = words_and_end(data, offsets)
+                    coded = words.dictionary_encode()
+                    train_bilinear(_classes(coded.dictionary.to_pylist(), common)[coded.indices.to_numpy()], sizes, rounds=1, share=share, state=own, seed=turn)
+                    tokens += len(words)
+            if tokens:
+                flat = np.concatenate([w.ravel() for w in own])
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * tokens), pa.array(np.full(len(flat), tokens))], ["slot", "value", "n"])
+
+        sums = texts.mapInArrow(learn, "slot long, value double, n long").groupBy("slot").agg(F.sum("value").alias("value"), F.sum("n").alias("n")).toArrow()
+        if sums.num_rows:
+            slot, value, n = (sums.column(i).to_numpy() for i in range(3))
+            flat, seen = np.empty(len(slot)), int(n[0])
+            flat[slot] = value / n
+            state = [w.reshape(shape) for w, shape in zip(np.split(flat, cuts), shapes)]
+    return BilinearModel(*(w.astype(np.float32) for w in state[:4])), seen
+
+
+def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_tokens, n_known, train_tokens, base_score, score`` of every text.
 
-    Scores are log10 probabilities of the words and the end. Counts come from
-    all rows for which ``training`` holds, the bilinear weights from
-    ``fit_documents`` of them, chosen by a hash. Null and empty texts consist of
-    their end. The table must read the same way twice (a stored table).
+    Scores are log10 probabilities of the words and the end. Counts and
+    bilinear weights come from all rows for which ``training`` holds. Null and
+    empty texts consist of their end. The table must read the same way twice (a stored table).
     """
     rows, train = docs.select(id_col, text_col), docs.where(training).select(id_col, text_col)
 
@@ -112,23 +165,20 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 yield pa.RecordBatch.from_arrays([found.dictionary, pa.array(np.bincount(found.indices.to_numpy(), minlength=len(found.dictionary)))], ["word", "n"])
 
     counts = stored(train.mapInArrow(tally, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    common = {bytes(r.word): i for i, r in enumerate(counts.orderBy(F.desc("n"), "word").limit(COMMON).collect())}
+    own = own_classes(counts.agg(F.sum("n")).first()[0] or 0)
+    common = {bytes(r.word): i for i, r in enumerate(counts.orderBy(F.desc("n"), "word").limit(own).collect())}
 
     def classify(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array(_classes(batch.column(0).to_pylist(), common)), batch.column(1)], ["class", "n"])
 
     totals = counts.mapInArrow(classify, "class int, n long").groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
-    mass, distinct = np.zeros(START), np.zeros(START)
+    mass, distinct = np.zeros(ENDINGS + own), np.zeros(ENDINGS + own)
     for r in totals:
         mass[r["class"]], distinct[r["class"]] = r.n, r.words
     n_all, n_words = int(mass.sum()), int(distinct.sum())
 
-    sample = [r[0] or "" for r in train.orderBy(F.xxhash64(id_col), id_col).limit(fit_documents).select(text_col).collect()]
-    raw = [t.encode("utf-8") for t in sample]
-    tokens, sizes = words_and_end(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
-    coded = tokens.dictionary_encode()
-    model = train_bilinear(_classes(coded.dictionary.to_pylist(), common)[coded.indices.to_numpy()], sizes)
+    model, _ = train_on_all(train, common, (mass + 1) / (mass + 1).sum())
     shared = docs.sparkSession.sparkContext.broadcast((model, np.log10(mass + 0.5 * (distinct + 1))))
 
     def values(batches):
@@ -144,7 +194,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         found = flat.reshape(-1, 3)[codes]
         known = found[:, 0].astype(np.int64) | found[:, 1].astype(np.int64) << 31
         classes, own = found[:, 2], np.log10(known + 0.5)
-        before = contexts(classes, counts)
+        before = contexts(classes, counts, len(class_mass))
         chain = np.concatenate([model.log_probabilities(before[i:i + SCORE_TOKENS], classes[i:i + SCORE_TOKENS]) for i in range(0, len(codes), SCORE_TOKENS)])
         base = segment_sums(own, counts) - counts * np.log10(n_all + 0.5 * (n_words + 1))
         score = segment_sums(chain.astype(np.float64) / np.log(10) + own - class_mass[classes], counts)

@@ -7,7 +7,7 @@ from math import log10
 import numpy as np
 from pyspark.sql import functions as F
 
-from hustings.llm.language_model import START, score_texts, train_bilinear
+from hustings.llm.language_model import START, own_classes, score_texts, train_bilinear, train_on_all
 
 
 def tokens(text):
@@ -40,3 +40,11 @@ def test_probabilities_sum_to_one():
     model = train_bilinear(classes, np.array([600]), rounds=1)
     before = np.full((START, 4), 3)
     assert abs(np.exp(model.log_probabilities(before, np.arange(START))).sum() - 1) < 1e-4
+
+
+def test_every_row_trains_and_classes_grow(spark):
+    texts = spark.createDataFrame([(i, "one two three") for i in range(4000)], "doc_id long, text string").repartition(3)
+    share = np.full(START, 1 / START)
+    model, seen = train_on_all(texts, {b"one": 0, b"two": 1, b"three": 2}, share, rounds=2)
+    assert seen == 16_000 and len(model.bias) == START
+    assert own_classes(10 ** 9) > own_classes(10 ** 7) > own_classes(1000)
