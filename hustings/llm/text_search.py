@@ -2,7 +2,7 @@
 
 Documents are indexed in shards, each built and searched within a task. Every
 shard weighs words by counts over all documents, so that its best documents
-merge into the exact result. Word lists are pruned as in block-max WAND: lists
+merge into the exact result. Word lists are pruned as in block-max MaxScore: lists
 of frequent words, which alone lift no document into the result, are not
 walked. Their largest entry in each block of documents bounds what they can
 add, and only documents that can still reach the result are looked up there.
