@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.llm import bpe, decontaminate, jaccard, language_model, licenses, line_templates, repeats, text_search, toxicity
+from hustings.llm import bpe, decontaminate, jaccard, language_model, licenses, line_templates, repeats, simhash, text_search, toxicity
 from hustings.llm import token_counts as token_counter
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -97,3 +97,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _crc_of_id(5) == 1
     scores = language_model.score_texts(_table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash of every document in hexadecimal, and the smallest id among its near-copies."""
+    copies = simhash.near_copies(_table(spark, folder, "documents"))
+    return copies.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
