@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.llm import bpe, decontaminate, jaccard, language_model, licenses, line_templates, repeats, simhash, text_search, toxicity
+from hustings.llm import bpe, decontaminate, jaccard, language_model, licenses, line_templates, repeats, simhash, term_tree, text_search, toxicity
 from hustings.llm import token_counts as token_counter
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -103,3 +103,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash of every document in hexadecimal, and the smallest id among its near-copies."""
     copies = simhash.near_copies(_table(spark, folder, "documents"))
     return copies.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by their terms."""
+    return term_tree.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
