@@ -109,14 +109,11 @@ def class_region_maps(counts: DataFrame, names: list[str], key: str = "handle",
     region, and each class map is filled from them with zeros for absent
     regions. Keys without counts get no row; callers fill those with zero maps.
     """
-    tag = F.concat_ws("|", F.col("sentiment").cast("string"), F.col("region"))
-    per_key = (counts.groupBy(*group, key)
-               .agg(F.map_from_entries(F.collect_list(F.struct(tag, F.col("n")))).alias("_m")))
+    per_key = counts.groupBy(*group, key).agg(F.collect_list(F.struct("sentiment", "region", "n")).alias("_counts"))
 
     def class_map(c: int) -> Column:
-        keyed = F.transform_keys(
-            F.map_filter("_m", lambda k, v: k.startswith(f"{c}|")), lambda k, v: F.substring_index(k, "|", -1))
-        return filled_map(keyed, names)
+        of_class = F.filter("_counts", lambda x: x["sentiment"] == c)
+        return filled_map(F.map_from_entries(F.transform(of_class, lambda x: F.struct(x["region"], x["n"]))), names)
 
     return per_key.select(*group, key, *[class_map(c).alias(f"region_{suffix}") for c, suffix in SENTIMENT_CLASSES])
 

@@ -141,17 +141,13 @@ def upsert_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def report_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the daily report of the campaign's last week twice and read it back: one copy per day."""
+    """Store the daily report of the whole campaign, write its last week again, and read everything back."""
     inp = _inputs(spark, sf_dir)
-    first, last = REPORT_LAST_DAY - dt.timedelta(days=6), REPORT_LAST_DAY
-    tagged = inp.tagged_archive_posts
-    rin = inp.report_inputs()
-    rows = inp.keep("report_rows", reports.daily_report(
-        rin, first, last, reports.daily_hashtag_posts(tagged, rin.candidate_posts, first, last)))
+    rows = inp.keep("report_rows", _daily_report_rows(inp, REPORT_FIRST_DAY, REPORT_LAST_DAY))
     path = _store(spark, "report_sink").path("daily_report")
     sinks.report_sink(rows, path)
-    sinks.report_sink(rows, path)
-    return spark.read.parquet(path).select("report_day", "kind", "name")
+    sinks.report_sink(rows.where(F.col("report_day") > F.lit(REPORT_LAST_DAY - dt.timedelta(days=7))), path)
+    return spark.read.parquet(path).select(*reports.REPORT_COLUMNS, "top_candidate_tags", "top_public_tags")
 
 
 def profile_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -487,16 +483,9 @@ def dedupe_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def location_cache_maintenance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge a freshly geocoded cache into the stored one, then write it deduplicated to a new table."""
-    inp = _inputs(spark, sf_dir)
-    store = _store(spark, "location_cache_maintenance")
-    main = inp.location_cache
-    other = _second_cache(inp).withColumn("cache_seq", F.lit(2 ** 62).cast("bigint"))
-    merged_path, deduped_path = store.path("location_cache_merged"), store.path("location_cache_deduped")
-    geo.merge_location_caches(main, other).write.parquet(merged_path)
-    merged = spark.read.parquet(merged_path)
-    geo.dedupe_locations(merged.where(F.col("location").isNotNull()), "cache_seq").write.parquet(deduped_path)
-    return spark.read.parquet(deduped_path)
+    """Merge a freshly geocoded cache into the live one, then write it deduplicated to a new table."""
+    inp = _inputs(spark, sf_dir)
+    return jobs.location_cache_maintenance(inp, _store(spark, "location_cache_maintenance"), _second_cache(inp))
 
 
 # --- unions and trending tags ----------------------------------------------------------------

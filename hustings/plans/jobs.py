@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hustings.functions.timefmt import day_bounds, report_day
 from hustings.operators import geo
@@ -33,10 +34,10 @@ from hustings.plans import reports
 from hustings.plans.inputs import (
     CANDIDATE_ORIGIN, MENTION_ORIGIN, REPORT_FIRST_DAY, Inputs, backfill_selection,
 )
-from hustings.schemas import POST_COLUMNS
+from hustings.schemas import POST_COLUMNS, POST_SCHEMA
 from hustings.sources.search import search_hashtags
 from hustings.sources.sinks import (
-    append_new_rows, path_exists, read_versioned, report_sink, upsert_by_id, upsert_table,
+    append_new_rows, current_version, read_versioned, report_sink, upsert_by_id, upsert_table,
     write_profile_history, write_version,
 )
 from hustings.sources.tables import time_range_scan
@@ -108,7 +109,7 @@ def hashtag_harvest(inp: Inputs, store: Store, day: dt.date) -> DataFrame:
 
 def live_mentions(spark: SparkSession, store: Store) -> DataFrame | None:
     """Rows the live mention stream has written so far (see ``streaming.ingest``)."""
-    return read_batches(spark, store.path("live_mentions"))
+    return read_batches(spark, store.path("live_mentions"), T.StructType([*POST_SCHEMA, T.StructField("ingest_seq", T.LongType())]))
 
 
 def rest_mention_backfill(inp: Inputs, store: Store) -> DataFrame:
@@ -136,12 +137,27 @@ def rest_mention_backfill(inp: Inputs, store: Store) -> DataFrame:
 
 
 def seed_location_cache(inp: Inputs, store: Store) -> str:
-    """Copy the given location cache into the store once, keeping its row order as ``cache_seq``."""
+    """Path of the live cache's current version; its first one is the given cache with its row order as ``cache_seq``."""
+    root = store.path("location_cache")
+    return current_version(inp.spark, root) or write_version(
+        inp.location_cache.select("location", "lat", "lng", "cache_seq"), root)
+
+
+def location_cache_maintenance(inp: Inputs, store: Store, other: DataFrame) -> DataFrame:
+    """Merge the cache ``other`` into the live one and write a copy with one row per location.
+
+    The merged cache becomes the next version of the live cache, which the
+    geo-enrichment reads from then on; the live cache's rows win. Returns the
+    copy, itself a new version of ``location_cache_deduped``. Merging the same
+    cache again adds no row.
+    """
     spark = inp.spark
-    path = store.path("location_cache")
-    if not path_exists(spark, path):
-        inp.location_cache.select("location", "lat", "lng", "cache_seq").write.parquet(path)
-    return path
+    main = spark.read.parquet(seed_location_cache(inp, store))
+    last = main.agg(F.max("cache_seq")).first()[0] or 0
+    added = other.select("location", "lat", "lng", F.lit(last + 1).cast("bigint").alias("cache_seq"))
+    merged = spark.read.parquet(write_version(geo.merge_location_caches(main, added), store.path("location_cache")))
+    deduped = geo.dedupe_locations(merged.where(F.col("location").isNotNull()), "cache_seq")
+    return spark.read.parquet(write_version(deduped, store.path("location_cache_deduped")))
 
 
 def geo_enrich(inp: Inputs, store: Store, mentions: DataFrame | None = None,

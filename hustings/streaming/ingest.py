@@ -16,18 +16,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from hustings.functions.lookup import bounded_rows, broadcast_bounded, contains_key
+from hustings.functions.lookup import LookupSet, bounded_rows, broadcast_bounded, contains_key
 from hustings.functions.timefmt import report_day
 from hustings.functions.sentiment import Scorer
 from hustings.operators.normalize import (
     dedupe_posts, normalize_rest_posts, parse_stream_lines, stream_post_columns,
 )
-from hustings.schemas import POST_COLUMNS
+from hustings.schemas import POST_COLUMNS, SENTIMENT_CLASSES
 from hustings.sources.search import handle_set
 from hustings.sources.sinks import clustered, hadoop_fs, path_exists
 
@@ -36,6 +38,8 @@ MENTION_REQUIRED = ("id_str", "created_at", "text", "user.screen_name", "entitie
 POST_REQUIRED = ("id_str", "created_at", "user")
 
 LINE_SCHEMA = "arrival_seq bigint, arrived_at timestamp, value string"
+HOURLY_SCHEMA = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("handle", T.StringType()),
+                              *[T.StructField(c, T.LongType()) for c in ("posts", "pos", "neu", "neg")]])
 
 
 @dataclass
@@ -95,20 +99,42 @@ def mention_stream_batch(lines: DataFrame, roster: DataFrame, scorer: Scorer) ->
                        split.quarantine)
 
 
-def stream_dedupe(posts: DataFrame, delay: str = "1 hour", arrival_col: str = "arrived_at") -> DataFrame:
+def first_arrivals(posts: DataFrame, delay: str = "1 hour", arrival_col: str = "arrived_at", groups: int = 256) -> DataFrame:
     """One row per id within ``delay`` of its first arrival.
 
-    On a stream this is a watermark on arrival time with
-    ``dropDuplicatesWithinWatermark``; state for an id is dropped once the
-    watermark passes its first arrival plus ``delay``, so state stays bounded.
-    Post time plays no part, so old posts arriving late are kept. On a static
-    table it keeps exactly each id's first-arriving row.
+    On a static table this is exactly each id's first-arriving row. A stream
+    keeps the earliest arrival of each recent id as state, in ``groups`` groups
+    of ids. A copy is dropped while a known one arrived before it; a copy that
+    arrived earlier than all known ones is always emitted, in whatever batch it
+    comes. A group forgets ids once its posts arrive more than twice the
+    ``delay`` later, so state grows with the posts of that time, not with the
+    stream. Post time plays no part: old posts that arrive late are kept.
     """
-    if posts.isStreaming:
-        return posts.withWatermark(arrival_col, delay).dropDuplicatesWithinWatermark(["id"])
-    cols = [c for c in posts.columns if c != "id"]
-    first = posts.groupBy("id").agg(F.min_by(F.struct(*cols), F.col(arrival_col)).alias("_r"))
-    return first.select(*[F.col("id") if c == "id" else F.col(f"_r.{c}").alias(c) for c in posts.columns])
+    if not posts.isStreaming:
+        cols = [c for c in posts.columns if c != "id"]
+        first = posts.groupBy("id").agg(F.min_by(F.struct(*cols), F.col(arrival_col)).alias("_r"))
+        return first.select(*[F.col("id") if c == "id" else F.col(f"_r.{c}").alias(c) for c in posts.columns])
+
+    def earliest(key, frames, state):
+        found = pd.DataFrame()
+        for frame in frames:
+            found = pd.concat([found, frame]).sort_values(arrival_col, kind="stable").drop_duplicates("id")
+        arrived = dict(zip(found["id"], found[arrival_col].astype("datetime64[us]").astype("int64")))
+        known = dict(zip(*state.get)) if state.exists else {}
+        new = {i: at for i, at in arrived.items() if i not in known or at < known[i]}
+        known |= new
+        oldest = max(known.values()) - keep
+        recent = [(i, at) for i, at in known.items() if at >= oldest]
+        state.update(([i for i, _ in recent], [at for _, at in recent]))
+        yield found[[i in new for i in found["id"]]].drop(columns="_group")
+
+    keep = int(2 * pd.Timedelta(delay).total_seconds() * 1_000_000)
+    # Pandas would turn whole numbers into fractions where some are null, so they travel as text.
+    whole = [f.name for f in posts.schema if isinstance(f.dataType, (T.IntegerType, T.LongType))]
+    packed = posts.withColumns({c: F.col(c).cast("string") for c in whole})
+    first = packed.withColumn("_group", F.pmod(F.xxhash64("id"), F.lit(groups))).groupBy("_group").applyInPandasWithState(
+        earliest, packed.schema, "ids array<string>, arrivals array<bigint>", "append", GroupStateTimeout.NoTimeout)
+    return first.select(*[F.col(f.name).cast(f.dataType) for f in posts.schema])
 
 
 def read_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -142,16 +168,35 @@ def read_written(spark: SparkSession, path: str, columns: T.StructType, by_day:
     return spark.read.schema(T.StructType([*columns.fields, *parts])).parquet(path)
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
-    """All rows written by a batch-partitioned stream sink, without the partition columns."""
+def read_batches(spark: SparkSession, path: str, columns: T.StructType | None = None) -> DataFrame | None:
+    """All rows written by a batch-partitioned stream sink, without the partition columns; None before its first batch.
+
+    A sink that may hold no row yet needs its ``columns`` declared.
+    """
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).drop("batch_id", "report_day")
+    rows = read_written(spark, path, columns) if columns else spark.read.parquet(path)
+    return rows.drop("batch_id", "report_day")
+
+
+def hourly_mentions(posts: DataFrame, handles: LookupSet) -> DataFrame:
+    """Posts per UTC hour and (lower-cased) handle they name, in all and by sentiment; each post once per handle."""
+    named = F.array_distinct(F.transform(F.coalesce("mentions", F.array().cast("array<string>")), lambda m: F.lower(m)))
+    rows = posts.where("ts IS NOT NULL").select(
+        F.date_trunc("hour", "ts").alias("hour"), F.explode(F.filter(named, lambda m: contains_key(handles, m))).alias("handle"), "sentiment")
+    classes = [F.count_if(F.col("sentiment") == c).alias(name) for c, name in SENTIMENT_CLASSES]
+    return rows.groupBy("hour", "handle").agg(F.count("*").alias("posts"), *classes)
+
+
+def hourly_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The hourly counts of all batches written so far, added up."""
+    rows = read_written(spark, path, HOURLY_SCHEMA)
+    return rows.groupBy("hour", "handle").agg(*[F.sum(c).alias(c) for c in ("posts", "pos", "neu", "neg")])
 
 
 def start_mention_ingest(lines: DataFrame, roster: DataFrame, scorer: Scorer, mention_path: str,
                          quarantine_path: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, hourly_path: str | None = None) -> StreamingQuery:
     """Continuously append tracked live posts to the mention table, each id once.
 
     Per micro-batch: quarantine malformed lines, keep tracked posts, take the
@@ -163,6 +208,10 @@ def start_mention_ingest(lines: DataFrame, roster: DataFrame, scorer: Scorer, me
     time, so an earlier copy can only be there), and never shuffles them: the
     batch's own ids (bounded by the trigger size, and size-checked) are
     broadcast and probed while those partitions' id column is scanned.
+
+    With ``hourly_path`` each batch also writes its posts per hour and
+    candidate there. A post counts in its own hour however late it arrives,
+    and a replayed batch replaces its counts; ``hourly_totals`` adds them up.
     """
     handles = handle_set(roster)
 
@@ -188,6 +237,8 @@ def start_mention_ingest(lines: DataFrame, roster: DataFrame, scorer: Scorer, me
                 seen = (read_written(spark, mention_path, first.schema, by_day=True).where(in_days & (F.col("batch_id") < batch_id))
                         .select("id").join(ids, "id", "left_semi"))
                 out = first.join(seen, "id", "left_anti")
+            if hourly_path:
+                _write_batch_partition(hourly_mentions(out, handles), hourly_path, batch_id)
             _write_batch_partition(out, mention_path, batch_id, by_day=True)
         finally:
             first.unpersist()
@@ -234,36 +285,14 @@ def start_tracked_posts(lines: DataFrame, roster: DataFrame, scorer: Scorer, pat
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_stream_dedupe(posts: DataFrame, path: str, checkpoint: str, delay_seconds: int = 3600,
+def start_stream_dedupe(posts: DataFrame, path: str, checkpoint: str, delay: str = "1 hour",
                         arrival_col: str = "arrived_at", trigger: dict | None = None) -> StreamingQuery:
-    """Continuously write posts once per id: the first arrival, later copies within the delay dropped.
-
-    Per micro-batch each id keeps its earliest arrival; ids already written
-    by an earlier batch with an arrival no more than ``delay_seconds`` before
-    this batch's earliest arrival are dropped. Only that recent slice of the
-    output is consulted, so the state read per batch stays bounded by the
-    delay, not by the stream's history. Copies arriving later than the delay
-    after the first may be written again; post time plays no part.
-    """
+    """Continuously write posts once per id within ``delay``, by ``first_arrivals``."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = stream_dedupe(batch, arrival_col=arrival_col).persist()
-        try:
-            earliest = first.agg(F.min(arrival_col)).collect()[0][0]
-            if earliest is not None and path_exists(spark, path):
-                recent = (read_written(spark, path, first.schema)
-                          .where((F.col("batch_id") < batch_id)
-                                 & (F.col(arrival_col) >= F.lit(earliest) - F.expr(
-                                     f"INTERVAL {int(delay_seconds)} SECONDS")))
-                          .select("id"))
-                out = first.join(recent, "id", "left_anti")
-            else:
-                out = first
-            _write_batch_partition(out, path, batch_id)
-        finally:
-            first.unpersist()
+        _write_batch_partition(batch, path, batch_id)
 
-    writer = posts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = first_arrivals(posts, delay, arrival_col).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -288,11 +317,12 @@ def _await(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def run_mention_ingest(spark: SparkSession, inp, store, max_files_per_trigger: int | None = None) -> None:
-    """Consume the raw stream lines available now into ``live_mentions`` and ``quarantine``."""
+def run_mention_ingest(spark: SparkSession, inp, store, max_files_per_trigger: int | None = None, hourly: bool = False) -> None:
+    """Consume the raw stream lines available now into ``live_mentions`` and ``quarantine`` (and ``hourly_mentions``)."""
     lines = read_table_stream(spark, inp.table_path("stream_messages"), max_files_per_trigger)
     _await(start_mention_ingest(lines, inp.roster, inp.scorer, store.path("live_mentions"),
-                                store.path("quarantine"), store.path("_checkpoints/live_mentions")))
+                                store.path("quarantine"), store.path("_checkpoints/live_mentions"),
+                                hourly_path=store.path("hourly_mentions") if hourly else None))
 
 
 def run_post_ingest(spark: SparkSession, inp, store, max_files_per_trigger: int | None = None) -> None:
@@ -318,9 +348,9 @@ def arrival_ordered_posts(spark: SparkSession, inp, max_files_per_trigger: int |
     return live.unionByName(fetched.withColumnRenamed("fetched_at", "arrived_at"))
 
 
-def run_stream_dedupe(spark: SparkSession, inp, store, delay_seconds: int = 3600,
+def run_stream_dedupe(spark: SparkSession, inp, store, delay: str = "1 hour",
                       max_files_per_trigger: int | None = None) -> None:
-    """Deduplicate live and archived posts by id within ``delay_seconds`` of arrival into ``deduped_posts``."""
+    """Deduplicate live and archived posts by id within ``delay`` of arrival into ``deduped_posts``."""
     posts = arrival_ordered_posts(spark, inp, max_files_per_trigger)
     _await(start_stream_dedupe(posts, store.path("deduped_posts"), store.path("_checkpoints/deduped_posts"),
-                               delay_seconds))
+                               delay))

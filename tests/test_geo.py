@@ -69,3 +69,20 @@ def test_cache_merge_append_and_dedupe(spark):
                                 schema + ", seq long")
     deduped = {r.location: (r.lat, r.lng) for r in geo.dedupe_locations(seq, "seq").collect()}
     assert deduped == {"x": (9.0, 9.0), "w": (2.0, 2.0)}
+
+
+def test_cache_maintenance_feeds_the_live_cache(spark, small, tmp_path):
+    from hustings.plans import jobs
+    from hustings.plans.inputs import Inputs
+
+    inp, store = Inputs(spark, small), jobs.Store(str(tmp_path / "store"))
+    held = {r.location for r in inp.location_cache.collect()}
+    # Made-up places, one of them cached already.
+    other = spark.createDataFrame([("New Harbour", 1.0, 2.0), (min(held), 9.0, 9.0), ("Nowhere", None, None)], "location string, lat double, lng double")
+    rows = {r.location: (r.lat, r.lng) for r in jobs.location_cache_maintenance(inp, store, other).collect()}
+    assert rows.keys() == held | {"New Harbour", "Nowhere"}
+    assert rows["New Harbour"] == (1.0, 2.0) and rows[min(held)] != (9.0, 9.0)
+    live = spark.read.parquet(jobs.seed_location_cache(inp, store))
+    assert live.count() == inp.location_cache.count() + 2
+    assert jobs.location_cache_maintenance(inp, store, other).count() == len(rows)
+    assert spark.read.parquet(jobs.seed_location_cache(inp, store)).count() == live.count()

@@ -127,3 +127,9 @@ def test_party_totals_equal_member_sums(spark):
     got = {r.party: r for r in metrics.party_totals(cand).collect()}
     assert got["P1"].friends == 4 and got["P1"].post_count == 6 and got["P1"].authors_pos == 2
     assert got["P2"].friends == 5 and got["P2"].mention_count == 1
+
+
+def test_region_names_may_hold_any_character(spark):
+    counts = spark.createDataFrame([("h", 1, "North|South", 3), ("h", -1, "1|x", 2)], "handle string, sentiment int, region string, n long")
+    row = metrics.class_region_maps(counts, ["1|x", "North|South"]).first()
+    assert (row.region_pos, row.region_neg) == ({"1|x": 0, "North|South": 3}, {"1|x": 2, "North|South": 0})
