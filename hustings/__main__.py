@@ -1,13 +1,14 @@
 """Command line: run the nightly analysis, the live ingest, or a report range over a folder of tables.
 
-    python -m hustings nightly --tables DIR --store DIR --day 2019-05-18
+    python -m hustings nightly --tables DIR --store DIR --day 2019-05-18 [--new-only]
     python -m hustings ingest --tables DIR --store DIR [--every "1 minute"]
     python -m hustings reports --tables DIR --store DIR --first 2019-04-14 --last 2019-05-25
 
 ``--tables`` holds the raw tables; ``--store`` is the shared folder the jobs
 write their tables to (it also holds stream checkpoints). Without ``--every``
 the ingest consumes what is available and stops; with it, it runs until
-stopped, one micro-batch per interval.
+stopped, one micro-batch per interval. With ``--new-only`` the nightly run
+takes in only what the last such run had not seen.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import argparse
 import datetime as dt
 
 from hustings.plans import jobs
+from hustings.plans.increments import nightly_update
 from hustings.plans.inputs import REPORT_FIRST_DAY, Inputs
 from hustings.session import build_session
 from hustings.streaming import ingest
@@ -36,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
         if name == "nightly":
             cmd.add_argument("--day", type=_day, required=True, help="report day to run")
             cmd.add_argument("--first", type=_day, default=REPORT_FIRST_DAY, help="first cumulative day")
+            cmd.add_argument("--new-only", action="store_true", help="read only rows that are new since the last run")
         if name == "ingest":
             cmd.add_argument("--every", default=None, help="processing-time trigger, e.g. '1 minute'")
         if name == "reports":
@@ -50,7 +53,8 @@ def main(argv: list[str] | None = None) -> None:
     store = jobs.Store(args.store)
     if args.command == "nightly":
         ingest.run_mention_ingest(spark, inp, store)
-        jobs.nightly_analysis(inp, store, args.day, args.first).show(truncate=False)
+        nightly = nightly_update if args.new_only else jobs.nightly_analysis
+        nightly(inp, store, args.day, args.first).show(truncate=False)
     elif args.command == "ingest":
         lines = ingest.read_table_stream(spark, inp.table_path("stream_messages"))
         trigger = {"processingTime": args.every} if args.every else None

@@ -70,6 +70,37 @@ def contains_key(lookup: "Column | LookupSet", key: Column) -> Column:
     return F.coalesce(F.try_element_at(lookup, key).isNotNull(), F.lit(False))
 
 
+def _known_keys(wanted: DataFrame) -> tuple[DataFrame, LookupSet | None]:
+    """The distinct values of a one-column table as ``_key``, and as a literal set if they are few enough."""
+    keys = wanted.toDF("_key").where("_key IS NOT NULL").distinct()
+    rows = keys.limit(MAX_LOOKUP_ROWS + 1).collect()
+    return keys, lookup_set([r[0] for r in rows]) if len(rows) <= MAX_LOOKUP_ROWS else None
+
+
+def rows_with_key(df: DataFrame, keys: Column, wanted: DataFrame, row_key: str) -> DataFrame:
+    """Rows of ``df`` whose array ``keys`` holds some value of the one-column table ``wanted``.
+
+    A small table is tested row by row as a literal set, without a shuffle. For
+    a larger one the keys are joined, and the rows found by ``row_key``, which
+    must be unique.
+    """
+    keys = F.coalesce(keys, F.array().cast("array<string>"))
+    table, few = _known_keys(wanted)
+    if few is not None:
+        return df.where(F.exists(keys, lambda k: contains_key(few, k)))
+    found = df.select(row_key, F.explode(F.array_distinct(keys)).alias("_key")).join(table, "_key", "left_semi")
+    return df.join(found.select(row_key).distinct(), row_key, "left_semi").select(df.columns)
+
+
+def explode_known(df: DataFrame, keys: Column, wanted: DataFrame, name: str) -> DataFrame:
+    """``df`` once per distinct value of its array ``keys`` that the one-column table ``wanted`` holds, as ``name``."""
+    keys = F.array_distinct(F.coalesce(keys, F.array().cast("array<string>")))
+    table, few = _known_keys(wanted)
+    if few is not None:
+        return df.withColumn(name, F.explode(F.filter(keys, lambda k: contains_key(few, k))))
+    return df.withColumn(name, F.explode(keys)).join(table.withColumnRenamed("_key", name), name, "left_semi")
+
+
 def broadcast_if_source_bounded(df: DataFrame, source: DataFrame,
                                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast of ``df`` when ``source``, which has at least as many rows, holds at most ``max_rows``.

@@ -1,9 +1,8 @@
 """Mention edges: which candidate profiles each mention post names.
 
-The profile handle set is bounded (one entry per candidate account), so it
-is applied as a hash-set test inside an array filter: each post is
-matched on its own, with no join and no shuffle, and a handle named twice in
-one post yields one edge.
+Handles are looked up by ``functions.lookup``: against a literal set, with no
+join and no shuffle, while there are few enough candidates, and by a join for
+any number. A handle named twice in one post yields one edge.
 """
 
 from __future__ import annotations
@@ -11,25 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.lookup import bounded_rows, contains_key, lookup_set
+from hustings.functions.lookup import explode_known
 
 EDGE_COLUMNS = ["id", "handle", "author", "sentiment", "ts"]
 
 
-def profile_handles(profiles: DataFrame) -> list[str]:
-    """Distinct non-null profile handles (size-checked)."""
-    rows = bounded_rows(profiles.select("handle").where(F.col("handle").isNotNull()).distinct())
-    return sorted(r[0] for r in rows)
-
-
 def mention_edges(posts: DataFrame, profiles: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per post and profile handle equal to one of its mentions (case-sensitive)."""
-    handles = lookup_set(profile_handles(profiles))
-    named = F.filter(F.array_distinct(F.coalesce(F.col("mentions"), F.array().cast("array<string>"))),
-                     lambda m: contains_key(handles, m))
-    return posts.select(F.explode(named).alias("handle"),
-                        *[c for c in EDGE_COLUMNS + list(carry) if c != "handle"]).select(
-        *EDGE_COLUMNS, *carry)
+    return explode_known(posts, F.col("mentions"), profiles.select("handle"), "handle").select(*EDGE_COLUMNS, *carry)
 
 
 def substrings(s: Column, shortest: int, longest: int) -> Column:
@@ -48,20 +36,11 @@ def mention_edges_substring(posts: DataFrame, profiles: DataFrame,
     """One row per post and profile handle occurring inside any of its mentions (case-sensitive).
 
     Each mention is cut into its substrings with lengths between the shortest
-    and longest profile handle; those found in the handle map are the edges.
-    The work per mention is bounded by the handle lengths, not by the number
-    of candidates.
+    and longest profile handle; those that are handles are the edges. The work
+    per mention is bounded by the handle lengths, not by the number of
+    candidates.
     """
-    names = profile_handles(profiles)
-    if names:
-        shortest = min(len(h) for h in names)
-        longest = max(len(h) for h in names)
-        handles = lookup_set(names)
-        pieces = F.flatten(F.transform(F.coalesce(F.col("mentions"), F.array().cast("array<string>")),
-                                       lambda m: substrings(m, shortest, longest)))
-        named = F.filter(F.array_distinct(pieces), lambda p: contains_key(handles, p))
-    else:
-        named = F.array().cast("array<string>")
-    return posts.select(F.explode(named).alias("handle"),
-                        *[c for c in EDGE_COLUMNS + list(carry) if c != "handle"]).select(
-        *EDGE_COLUMNS, *carry)
+    shortest, longest = profiles.agg(F.min(F.length("handle")), F.max(F.length("handle"))).first()
+    pieces = F.flatten(F.transform(F.coalesce(F.col("mentions"), F.array().cast("array<string>")),
+                                   lambda m: substrings(m, shortest or 1, longest or 1)))
+    return explode_known(posts, pieces, profiles.select("handle"), "handle").select(*EDGE_COLUMNS, *carry)

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.lookup import LookupSet, contains_key
+from hustings.functions.lookup import LookupSet, contains_key, rows_with_key
 from hustings.functions.sentiment import Scorer
 from hustings.operators import geo
 from hustings.operators.metrics import region_names
@@ -23,7 +23,7 @@ from hustings.operators.normalize import (
 )
 from hustings.schemas import POST_COLUMNS
 from hustings.session import apply_job_conf
-from hustings.sources.search import candidate_timeline, handle_set, profile_lookup
+from hustings.sources.search import candidate_timeline, lower_all, profile_lookup, roster_keys
 from hustings.sources.tables import read_table, roster_scan
 from hustings.streaming.ingest import mention_stream_batch
 
@@ -40,11 +40,8 @@ DEFAULT_RUN_DAY = dt.date(2019, 5, 18)
 
 def backfill_selection(archive: DataFrame, roster: DataFrame) -> DataFrame:
     """Archive rows that mention a candidate or reply to one (handles ignoring case), each once."""
-    handles = handle_set(roster)
-    mentions = F.coalesce(F.col("entities.user_mentions.screen_name"), F.array().cast("array<string>"))
-    mentioned = F.exists(mentions, lambda m: contains_key(handles, F.lower(m)))
-    replied = contains_key(handles, F.lower(F.col("in_reply_to_screen_name")))
-    return archive.where(mentioned | replied)
+    named = F.concat(F.coalesce(F.col("entities.user_mentions.screen_name"), F.array().cast("array<string>")), F.array("in_reply_to_screen_name"))
+    return rows_with_key(archive, lower_all(named), roster_keys(roster), "ingest_seq")
 
 
 def backfill_mentions(stream_mentions: DataFrame | None, archive: DataFrame, roster: DataFrame,

@@ -160,6 +160,20 @@ def location_cache_maintenance(inp: Inputs, store: Store, other: DataFrame) -> D
     return spark.read.parquet(write_version(deduped, store.path("location_cache_deduped")))
 
 
+def locate_posts(inp: Inputs, store: Store, posts: DataFrame) -> DataFrame:
+    """``posts`` with their author's region; locations that the live cache lacks are looked up and added to it first."""
+    spark = inp.spark
+    cache_path = seed_location_cache(inp, store)
+    cache = spark.read.parquet(cache_path)
+    fresh = geo.geocode_locations(geo.new_locations(posts, cache), inp.table("gazetteer"))
+    next_seq = cache.agg(F.max("cache_seq")).collect()[0][0]
+    fresh = fresh.withColumn("cache_seq", F.lit((next_seq or 0) + 1).cast("bigint"))
+    append_new_rows(spark, cache_path, fresh, "location")
+    cache = spark.read.parquet(cache_path)
+    resolved = geo.location_regions(cache, inp.table("regions"), "cache_seq")
+    return geo.attach_region(posts, resolved, cache).select(*posts.columns, "region")
+
+
 def geo_enrich(inp: Inputs, store: Store, mentions: DataFrame | None = None,
                first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Locate the mention table's posts: append new cache rows, then write the located mentions.
@@ -175,16 +189,8 @@ def geo_enrich(inp: Inputs, store: Store, mentions: DataFrame | None = None,
         start, _ = day_bounds(first)
         _, end = day_bounds(last)
         mentions = time_range_scan(mentions, start, end)
-    cache_path = seed_location_cache(inp, store)
-    cache = spark.read.parquet(cache_path)
     posts = dedupe_posts(mentions.drop("report_day"), keep="first")
-    fresh = geo.geocode_locations(geo.new_locations(posts, cache), inp.table("gazetteer"))
-    next_seq = cache.agg(F.max("cache_seq")).collect()[0][0]
-    fresh = fresh.withColumn("cache_seq", F.lit((next_seq or 0) + 1).cast("bigint"))
-    append_new_rows(spark, cache_path, fresh, "location")
-    cache = spark.read.parquet(cache_path)
-    resolved = geo.location_regions(cache, inp.table("regions"), "cache_seq")
-    located = geo.attach_region(posts, resolved, cache).select(*posts.columns, "region")
+    located = locate_posts(inp, store, posts)
     located = located.withColumn("report_day", report_day(F.col("ts")))
     stored = store.read(spark, "located_mentions")
     if stored is not None and first is not None and last is not None:

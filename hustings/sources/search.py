@@ -1,20 +1,18 @@
 """Selections over the raw post archive and account snapshots, for all candidates at once.
 
-Handles and tags are compared lower-cased. Candidates and tags are bounded
-dimension data: each selection is either a per-row test against a literal
-hash-set test or a semi join against a size-checked broadcast table, so an
-archive row is returned at most once however many candidates it matches, and
-the archive is never shuffled for the match.
+Handles and tags are compared lower-cased, and an archive row is returned at
+most once however many candidates it matches. A small list of handles or tags
+is tested row by row, so that the archive is never shuffled; a long one is joined.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.lookup import bounded_rows, broadcast_bounded, contains_key, lookup_set
+from hustings.functions.lookup import broadcast_bounded, rows_with_key
 from hustings.functions.timefmt import parse_post_time
 
 
@@ -22,21 +20,19 @@ def _handle_keys(roster: DataFrame) -> DataFrame:
     return broadcast_bounded(roster.select(F.lower("handle").alias("handle_key")).distinct())
 
 
-def handle_set(roster: DataFrame):
-    """Lower-cased roster handles as a hash-set lookup (the roster is size-checked)."""
-    rows = bounded_rows(roster.select(F.lower("handle")).distinct())
-    return lookup_set([r[0] for r in rows if r[0] is not None])
+def lower_all(names: Column) -> Column:
+    return F.transform(names, lambda n: F.lower(n))
 
 
-def search_mentions(archive: DataFrame, roster: DataFrame) -> DataFrame:
-    """Archive rows whose mention list names a candidate, ignoring case; no date bound.
+def roster_keys(roster: DataFrame) -> DataFrame:
+    """The roster's handles, lower-cased."""
+    return roster.select(F.lower("handle"))
 
-    The candidate handles are a bounded hash set, so the test is a per-row
-    array expression: no join, no shuffle, and each row is kept at most once.
-    """
-    handles = handle_set(roster)
-    mentions = F.coalesce(F.col("entities.user_mentions.screen_name"), F.array().cast("array<string>"))
-    return archive.where(F.exists(mentions, lambda m: contains_key(handles, F.lower(m))))
+
+def search_mentions(archive: DataFrame, roster: DataFrame) -> DataFrame:
+    """Archive rows whose mention list names a candidate, ignoring case, each once; no date bound."""
+    mentions = lower_all(F.col("entities.user_mentions.screen_name"))
+    return rows_with_key(archive, mentions, roster_keys(roster), "ingest_seq")
 
 
 def search_replies(archive: DataFrame, roster: DataFrame) -> DataFrame:
@@ -49,17 +45,11 @@ def search_replies(archive: DataFrame, roster: DataFrame) -> DataFrame:
 def search_hashtags(archive: DataFrame, tags: DataFrame, start: dt.datetime | None) -> DataFrame:
     """Archive rows carrying any tag of ``tags`` (column ``tag``), ignoring case, created at or after ``start``.
 
-    The tag list is small (a top-k list or a user's watch list); it is fetched
-    with a size check and applied as a hash-set test. Rows whose creation time
-    does not parse are not selected when a start is given.
+    Rows whose creation time does not parse are not selected when a start is given.
     """
-    rows = bounded_rows(tags.select(F.lower("tag")).distinct())
-    wanted = lookup_set([r[0] for r in rows if r[0] is not None])
-    texts = F.coalesce(F.col("entities.hashtags.text"), F.array().cast("array<string>"))
-    cond = F.exists(texts, lambda t: contains_key(wanted, F.lower(t)))
     if start is not None:
-        cond = cond & F.coalesce(parse_post_time(F.col("created_at")) >= F.lit(start), F.lit(False))
-    return archive.where(cond)
+        archive = archive.where(parse_post_time(F.col("created_at")) >= F.lit(start))
+    return rows_with_key(archive, lower_all(F.col("entities.hashtags.text")), tags.select(F.lower("tag")), "ingest_seq")
 
 
 def candidate_timeline(archive: DataFrame, roster: DataFrame, start: dt.datetime | None) -> DataFrame:

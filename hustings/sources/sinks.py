@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.functions.lookup import bounded_rows
 
 VERSION_PREFIX = "version="
 
@@ -157,6 +158,29 @@ def report_sink(rows: DataFrame, path: str, day_col: str = "report_day", fmt: st
      .partitionBy(day_col).format(fmt).save(path))
 
 
+def merge_days(path: str, rows: DataFrame, key: str = "id", replace: bool = True, day_col: str = "report_day") -> list:
+    """Merge ``rows`` by ``key`` into a table partitioned by day; returns the days that were written again.
+
+    Only the days of ``rows`` are read and rewritten. Rows with a known key
+    replace the stored ones, or are left out without ``replace``. A key must
+    keep its day. Merging the same rows again changes nothing, so a run that
+    was lost half-way is simply repeated.
+    """
+    spark = rows.sparkSession
+    rows = rows.checkpoint()
+    days = [r[0] for r in bounded_rows(rows.select(day_col).distinct())]
+    if days and path_exists(spark, path):
+        known = [d for d in days if d is not None]
+        held = spark.read.schema(rows.schema).parquet(path).where(F.col(day_col).isin(known) | (F.lit(None in days) & F.col(day_col).isNull()))
+        if replace:
+            rows = upsert_by_id(held, rows, key).select(rows.columns)
+        else:
+            rows = held.unionByName(rows.join(held.select(key), key, "left_anti"))
+        rows = rows.checkpoint()
+    report_sink(rows, path, day_col)
+    return days
+
+
 def profile_snapshot(profiles: DataFrame, run_day: dt.date) -> DataFrame:
     """Profiles stamped with ``snapshot_day`` = the day before the run."""
     return profiles.withColumn("snapshot_day", F.date_sub(F.lit(run_day), 1))

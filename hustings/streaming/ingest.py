@@ -23,14 +23,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from hustings.functions.lookup import LookupSet, bounded_rows, broadcast_bounded, contains_key
+from hustings.functions.lookup import bounded_rows, broadcast_bounded, explode_known, rows_with_key
 from hustings.functions.timefmt import report_day
 from hustings.functions.sentiment import Scorer
 from hustings.operators.normalize import (
     dedupe_posts, normalize_rest_posts, parse_stream_lines, stream_post_columns,
 )
 from hustings.schemas import POST_COLUMNS, SENTIMENT_CLASSES
-from hustings.sources.search import handle_set
+from hustings.sources.search import lower_all, roster_keys
 from hustings.sources.sinks import clustered, hadoop_fs, path_exists
 
 # Fields a post needs for the mention table, and for the general post ingest.
@@ -84,16 +84,15 @@ def split_classified(classified: DataFrame, scorer: Scorer, keep: tuple[str, ...
     return StreamSplit(posts, quarantine)
 
 
-def track_mentions(posts: DataFrame, handles: Column) -> DataFrame:
-    """Posts with some mention that, lower-cased, is a tracked (lower-cased roster) handle."""
-    mentions = F.coalesce(F.col("mentions"), F.array().cast("array<string>"))
-    return posts.where(F.exists(mentions, lambda m: contains_key(handles, F.lower(m))))
+def track_mentions(posts: DataFrame, roster: DataFrame) -> DataFrame:
+    """Posts (told apart by ``arrival_seq``) with some mention that is a roster handle, ignoring case."""
+    return rows_with_key(posts, lower_all(F.col("mentions")), roster_keys(roster), "arrival_seq")
 
 
 def mention_stream_batch(lines: DataFrame, roster: DataFrame, scorer: Scorer) -> StreamSplit:
     """Mention ingest over a static set of lines: tracked posts, one per id (lowest arrival)."""
     split = split_lines(lines, scorer, MENTION_REQUIRED)
-    tracked = track_mentions(split.posts, handle_set(roster))
+    tracked = track_mentions(split.posts, roster)
     first = dedupe_posts(tracked, keep="first", seq_col="arrival_seq")
     return StreamSplit(first.select(*POST_COLUMNS, F.col("arrival_seq").alias("ingest_seq")),
                        split.quarantine)
@@ -179,11 +178,10 @@ def read_batches(spark: SparkSession, path: str, columns: T.StructType | None =
     return rows.drop("batch_id", "report_day")
 
 
-def hourly_mentions(posts: DataFrame, handles: LookupSet) -> DataFrame:
+def hourly_mentions(posts: DataFrame, roster: DataFrame) -> DataFrame:
     """Posts per UTC hour and (lower-cased) handle they name, in all and by sentiment; each post once per handle."""
-    named = F.array_distinct(F.transform(F.coalesce("mentions", F.array().cast("array<string>")), lambda m: F.lower(m)))
-    rows = posts.where("ts IS NOT NULL").select(
-        F.date_trunc("hour", "ts").alias("hour"), F.explode(F.filter(named, lambda m: contains_key(handles, m))).alias("handle"), "sentiment")
+    timed = posts.where("ts IS NOT NULL").withColumn("hour", F.date_trunc("hour", "ts"))
+    rows = explode_known(timed, lower_all(F.col("mentions")), roster_keys(roster), "handle")
     classes = [F.count_if(F.col("sentiment") == c).alias(name) for c, name in SENTIMENT_CLASSES]
     return rows.groupBy("hour", "handle").agg(F.count("*").alias("posts"), *classes)
 
@@ -213,15 +211,13 @@ def start_mention_ingest(lines: DataFrame, roster: DataFrame, scorer: Scorer, me
     candidate there. A post counts in its own hour however late it arrives,
     and a replayed batch replaces its counts; ``hourly_totals`` adds them up.
     """
-    handles = handle_set(roster)
-
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # Parsed once, read by the quarantine write and the post write.
         classified = classify_lines(batch, MENTION_REQUIRED).persist()
         split = split_classified(classified, scorer)
         _write_batch_partition(split.quarantine, quarantine_path, batch_id)
-        tracked = track_mentions(split.posts, handles)
+        tracked = track_mentions(split.posts, roster)
         first = dedupe_posts(tracked, keep="first", seq_col="arrival_seq").select(
             *POST_COLUMNS, F.col("arrival_seq").alias("ingest_seq")).persist()
         try:
@@ -238,7 +234,7 @@ def start_mention_ingest(lines: DataFrame, roster: DataFrame, scorer: Scorer, me
                         .select("id").join(ids, "id", "left_semi"))
                 out = first.join(seen, "id", "left_anti")
             if hourly_path:
-                _write_batch_partition(hourly_mentions(out, handles), hourly_path, batch_id)
+                _write_batch_partition(hourly_mentions(out, roster), hourly_path, batch_id)
             _write_batch_partition(out, mention_path, batch_id, by_day=True)
         finally:
             first.unpersist()
@@ -267,21 +263,15 @@ def start_post_ingest(lines: DataFrame, scorer: Scorer, post_path: str, quaranti
     return writer.start()
 
 
-def tracked_post_stream(lines: DataFrame, roster: DataFrame, scorer: Scorer) -> DataFrame:
-    """A streaming (or static) frame of normalized posts that mention a tracked handle, one per line."""
-    split = split_lines(lines, scorer, ())
-    return track_mentions(split.posts, handle_set(roster))
-
-
 def start_tracked_posts(lines: DataFrame, roster: DataFrame, scorer: Scorer, path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Continuously append the live posts that mention a tracked handle, one row per line."""
-    tracked = tracked_post_stream(lines, roster, scorer)
+    posts = split_lines(lines, scorer, ()).posts
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(batch, path, batch_id)
+        _write_batch_partition(track_mentions(batch, roster), path, batch_id)
 
-    writer = tracked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = posts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
