@@ -137,15 +137,23 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 2000, landmarks:
     """Fit on at most ``per_label`` documents of each label, chosen by a hash of the id.
 
     ``labels`` holds ``id_col`` and ``label_col`` (0 or 1; other rows are left
-    out). Without toxic or without clean documents every score is the share of
+    out). One task fits the model; only its weights reach the driver. Without toxic or without clean documents every score is the share of
     toxic ones.
     """
     known = labels.select(F.col(id_col), F.col(label_col).alias("_label")).where("_label in (0, 1)").dropDuplicates([id_col])
     chosen = [known.where(F.col("_label") == y).orderBy(F.xxhash64(id_col), id_col).limit(per_label) for y in (0, 1)]
-    rows = (docs.select(id_col, text_col).join(F.broadcast(chosen[0].unionByName(chosen[1])), id_col)
-            .select(text_col, "_label").dropDuplicates().collect())
-    rows.sort(key=lambda r: (r[1], r[0] or ""))
-    return fit([r[0] or "" for r in rows], np.array([r[1] for r in rows], int), landmarks)
+    sample = (docs.select(id_col, text_col).join(F.broadcast(chosen[0].unionByName(chosen[1])), id_col)
+              .select(text_col, F.col("_label").cast("int")).dropDuplicates())
+
+    def run(batches):
+        rows = sorted((label, text or "") for b in batches for text, label in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))
+        model = fit([text for _, text in rows], np.array([label for label, _ in rows], int), landmarks)
+        yield pa.RecordBatch.from_pylist([{"weights": model.weights.tobytes(), "bias": model.bias, "document": model.document.tolist()}])
+
+    found = sample.coalesce(1).mapInArrow(run, "weights binary, bias double, document array<double>").first()
+    if found is None:
+        return fit([], np.zeros(0, int), landmarks)
+    return ToxicityModel(np.frombuffer(found.weights, np.float32), found.bias, np.array(found.document))
 
 
 def fit(texts: list[str], toxic: np.ndarray, landmarks: int = 800) -> ToxicityModel:
