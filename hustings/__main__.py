@@ -2,13 +2,17 @@
 
     python -m hustings nightly --tables DIR --store DIR --day 2019-05-18 [--new-only]
     python -m hustings ingest --tables DIR --store DIR [--every "1 minute"]
+    python -m hustings backfill --tables DIR --store DIR
     python -m hustings reports --tables DIR --store DIR --first 2019-04-14 --last 2019-05-25
 
 ``--tables`` holds the raw tables; ``--store`` is the shared folder the jobs
 write their tables to (it also holds stream checkpoints). Without ``--every``
 the ingest consumes what is available and stops; with it, it runs until
 stopped, one micro-batch per interval. With ``--new-only`` the nightly run
-takes in only what the last such run had not seen.
+takes in only what the last such run had not seen. ``backfill`` adds archived
+mentions and replies to the mention table. With ``--roster-csv FILE`` every
+command takes the candidate list from that file instead of the tables, and
+keeps the rows it could not use in the store.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from hustings.plans import jobs
 from hustings.plans.increments import nightly_update
 from hustings.plans.inputs import REPORT_FIRST_DAY, Inputs
 from hustings.session import build_session
+from hustings.sources.roster_csv import import_roster, read_roster_csv
 from hustings.streaming import ingest
 
 
@@ -30,10 +35,11 @@ def _day(text: str) -> dt.date:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="hustings", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("nightly", "ingest", "reports"):
+    for name in ("nightly", "ingest", "backfill", "reports"):
         cmd = sub.add_parser(name)
         cmd.add_argument("--tables", required=True, help="folder of the raw Parquet tables")
         cmd.add_argument("--store", required=True, help="shared folder for the stored tables")
+        cmd.add_argument("--roster-csv", default=None, help="candidate list as a CSV file with a header line")
         cmd.add_argument("--master", default=None, help="Spark master (default: from the environment)")
         if name == "nightly":
             cmd.add_argument("--day", type=_day, required=True, help="report day to run")
@@ -49,7 +55,11 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{args.store.rstrip('/')}/_checkpoints/rdd")
-    inp = Inputs(spark, args.tables)
+    supplied = {}
+    if args.roster_csv:
+        import_roster(spark, args.roster_csv, args.store)
+        supplied["roster"] = read_roster_csv(spark, args.roster_csv)
+    inp = Inputs(spark, args.tables, supplied)
     store = jobs.Store(args.store)
     if args.command == "nightly":
         ingest.run_mention_ingest(spark, inp, store)
@@ -62,6 +72,8 @@ def main(argv: list[str] | None = None) -> None:
                                             store.path("quarantine"), store.path("_checkpoints/live_mentions"),
                                             trigger)
         query.awaitTermination()
+    elif args.command == "backfill":
+        jobs.rest_mention_backfill(inp, store)
     else:
         jobs.profile_refresh(inp, store, args.last)
         jobs.timeline_refresh(inp, store)

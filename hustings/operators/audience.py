@@ -12,15 +12,19 @@ from hustings.operators.metrics import handle_metric, mention_stance
 from hustings.operators.periods import day_range
 
 
-def party_supporters(edges: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``author, party`` for each party that an author backs on balance.
+def party_balance(edges: DataFrame, profiles: DataFrame, period: tuple[str, ...] = ()) -> DataFrame:
+    """``author, party, net``: positive minus negative posts by which an author names a party, per ``period`` columns.
 
-    A post counts once for a party, however many of its members it names; the
-    author backs the party when positive posts outnumber negative ones.
+    A post counts once for a party, however many of its members it names.
     """
     members = profiles.select("handle", "party").distinct()
-    posts = edges.where("author IS NOT NULL").join(members, "handle").select("id", "author", "sentiment", "party").distinct()
-    return posts.groupBy("author", "party").agg(F.sum("sentiment").alias("net")).where("net > 0").select("author", "party")
+    posts = edges.where("author IS NOT NULL").join(members, "handle").select("id", "author", "sentiment", "party", *period).distinct()
+    return posts.groupBy(*period, "author", "party").agg(F.sum("sentiment").alias("net"))
+
+
+def party_supporters(edges: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``author, party`` for each party that an author backs on balance."""
+    return party_balance(edges, profiles).where("net > 0").select("author", "party")
 
 
 def audience_overlap(edges: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -80,3 +84,41 @@ def profile_growth(snapshots: DataFrame, roster: DataFrame, first: dt.date, last
     held = spine.join(daily, ["id", "report_day"], "left").withColumn("held", F.last("new", ignorenulls=True).over(by_day))
     return held.select("report_day", "id", "held.followers", "held.lifetime_posts",
                        (F.col("held.followers") - F.lag("held.followers").over(by_day)).alias("followers_change"))
+
+
+def supporter_flow(edges: DataFrame, profiles: DataFrame, first: dt.date, weeks: int = 6) -> DataFrame:
+    """People who sided with one party in a week and with the same or another one in the next.
+
+    Weeks are numbered from 1 and have seven report days each, beginning with
+    ``first``. In a week an author sides with the party of the highest balance,
+    if it is positive and no other party equals it.
+    """
+    week = F.floor(F.datediff(report_day(F.col("ts")), F.lit(first)) / 7).cast("int") + 1
+    weekly = party_balance(edges.withColumn("week", week).where(F.col("week").between(1, weeks)), profiles, ("week",))
+    ranked = weekly.where("net > 0").groupBy("author", "week").agg(
+        F.sort_array(F.collect_list(F.struct("net", "party")), asc=False).alias("parties"))
+    clear = (F.size("parties") == 1) | (F.col("parties")[0]["net"] > F.get("parties", F.lit(1))["net"])
+    sides = ranked.where(clear).select("author", "week", F.col("parties")[0]["party"].alias("to_party"))
+    before = F.lag(F.struct("week", "to_party")).over(Window.partitionBy("author").orderBy("week"))
+    return (sides.withColumn("before", before).where("before.week = week - 1")
+            .groupBy("week", F.col("before.to_party").alias("from_party"), "to_party").agg(F.count("*").alias("authors")))
+
+
+def home_support(edges: DataFrame, profiles: DataFrame, regions: dict[str, str]) -> DataFrame:
+    """Per profile: supporters, those with a known region, and those from the candidate's own region.
+
+    ``edges`` carry the author's ``region``; ``regions`` gives the name of each
+    region by the abbreviation that profiles use. Authors are counted per set
+    of regions first, so a popular candidate is a few rows in the join.
+    """
+    authors = edges.groupBy("handle", "author").agg(F.sum("sentiment").alias("net"), F.array_sort(F.collect_set("region")).alias("found"))
+    groups = authors.where("net > 0").groupBy("handle", "found").agg(F.count("*").alias("n"))
+    name = F.create_map(*[F.lit(x) for pair in regions.items() for x in pair])[F.col("home_region")]
+
+    def people(chosen):
+        return F.coalesce(F.sum(F.when(chosen, F.col("n"))), F.lit(0).cast("bigint"))
+
+    counts = (profiles.select("id", "handle", "home_region").join(groups, "handle", "left").groupBy("id", "handle", "home_region")
+              .agg(people(F.lit(True)).alias("supporters"), people(F.size("found") > 0).alias("located"),
+                   people(F.array_contains("found", name)).alias("home")))
+    return counts.withColumn("home_share", F.when(F.col("located") > 0, F.col("home") / F.col("located")))

@@ -1,4 +1,4 @@
-"""Jobs that look beyond single scorecards: influence, shared audiences, close races and growth.
+"""Jobs that look beyond single scorecards: influence, audiences, races, growth, habits, issues and the stream's health.
 
 Like the jobs in ``plans.catalog``, each takes a session and the folder of raw
 tables and returns a DataFrame.
@@ -9,12 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.operators import audience, influence
+from hustings.operators import agenda, audience, influence
 from hustings.operators.mentions import mention_edges
 from hustings.plans import jobs
 from hustings.plans.inputs import REPORT_FIRST_DAY, REPORT_LAST_DAY, Inputs
 from hustings.session import new_run_root
-from hustings.streaming import ingest
+from hustings.streaming import health, ingest
+
+# Local time of the campaign, with its daylight saving.
+LOCAL_ZONE = "Australia/Sydney"
+# Region names by the abbreviations of the candidate list.
+HOME_REGIONS = {
+    "NMK": "Northmark", "EHV": "Easthaven", "SRH": "Southreach", "WFD": "Westfold", "MLP": "Midland Plain",
+    "CRR": "Coral Reach", "HVD": "Highveld", "BRM": "Brennmoor", "TLS": "Tallow Shore", "CEN": "Capital Enclave",
+}
 
 
 def _inputs(spark: SparkSession, folder: str) -> Inputs:
@@ -56,3 +64,33 @@ def live_hourly_mentions(spark: SparkSession, folder: str) -> DataFrame:
     store = jobs.Store(new_run_root(spark, "live_hourly_mentions"))
     ingest.run_mention_ingest(spark, inp, store, hourly=True)
     return ingest.hourly_totals(spark, store.path("hourly_mentions"))
+
+
+def stream_health(spark: SparkSession, folder: str) -> DataFrame:
+    """What the live stream delivered on each report day."""
+    return health.stream_health(_inputs(spark, folder).table("stream_messages"))
+
+
+def activity_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """When in the week, by local time, each candidate posts and is mentioned."""
+    inp = _inputs(spark, folder)
+    return agenda.activity_hours(inp.candidate_posts(), mention_edges(inp.mention_table, inp.profiles), inp.profiles, LOCAL_ZONE)
+
+
+def issue_agenda(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each party's candidates and the public talk about every issue, by hashtag."""
+    inp = _inputs(spark, folder)
+    return agenda.issue_agenda(inp.candidate_posts(), inp.mention_table, inp.roster)
+
+
+def supporter_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """How many people stayed with their party from week to week, and how many moved to which other one."""
+    inp = _inputs(spark, folder)
+    return audience.supporter_flow(mention_edges(inp.mention_table, inp.profiles), inp.profiles, REPORT_FIRST_DAY)
+
+
+def home_support(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each candidate's supporters live where they can vote for them."""
+    inp = _inputs(spark, folder)
+    edges = mention_edges(inp.located_mentions, inp.profiles, carry=("region",))
+    return audience.home_support(edges, inp.profiles, HOME_REGIONS)

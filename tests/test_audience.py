@@ -90,3 +90,48 @@ def test_growth_carries_the_last_snapshot_forward(spark):
             change = held[1] - before if before is not None and held[1] is not None else None
             assert found[day, account] == (held[1], held[2], change)
             before = held[1]
+
+
+def test_flow_between_parties_matches_a_plain_loop(spark):
+    dice = random.Random(4)
+    first = dt.date(2019, 4, 14)
+    profiles = [(str(i), f"h{i}", "seat", f"P{i % 3}") for i in range(6)]
+    party = {h: p for _, h, _, p in profiles}
+    edges = []
+    for post in range(900):
+        author, ts = f"a{dice.randrange(30)}", dt.datetime(2019, 4, 12) + dt.timedelta(minutes=dice.randrange(30 * 1440))
+        edges += [(str(post), f"h{h}", author, (post % 3) - 1, ts) for h in dice.sample(range(6), dice.randint(1, 2))]
+    edges.append(("none", "h1", None, 1, dt.datetime(2019, 4, 20)))
+    net = defaultdict(Counter)
+    for _, p, author, sentiment, ts in {(i, party[h], a, s, ts) for i, h, a, s, ts in edges if a}:
+        week = ((ts + dt.timedelta(hours=10)).date() - first).days // 7 + 1
+        if 1 <= week <= 4:
+            net[author, week][p] += sentiment
+    side = {}
+    for key, balance in net.items():
+        best = [p for p, n in balance.items() if n == max(balance.values()) and n > 0]
+        if len(best) == 1:
+            side[key] = best[0]
+    expected = Counter((week, side[author, week - 1], p) for (author, week), p in side.items() if (author, week - 1) in side)
+    flow = audience.supporter_flow(spark.createDataFrame(edges, EDGES + ", ts timestamp"), spark.createDataFrame(profiles, PROFILES), first, weeks=4)
+    assert {(r.week, r.from_party, r.to_party): r.authors for r in flow.collect()} == expected and len(expected) > 5
+
+
+def test_home_support_matches_a_plain_loop(spark):
+    dice = random.Random(5)
+    regions = {"N": "North", "S": "South"}
+    profiles = [("1", "h1", "N"), ("2", "h2", "S"), ("3", "h3", "elsewhere"), ("4", "h4", None), ("5", "silent", "N")]
+    edges = [(str(i), f"h{dice.randint(1, 4)}", f"a{dice.randrange(25)}", dice.choice([-1, 0, 1, 1]), dice.choice(["North", "South", None, None])) for i in range(300)]
+    found = audience.home_support(spark.createDataFrame(edges, EDGES + ", region string"),
+                                  spark.createDataFrame(profiles, "id string, handle string, home_region string"), regions)
+    expected = {}
+    for i, handle, home in profiles:
+        people = defaultdict(lambda: (0, set()))
+        for _, h, author, sentiment, region in edges:
+            if h == handle:
+                n, places = people[author]
+                people[author] = n + sentiment, places | {region}
+        places = [p - {None} for n, p in people.values() if n > 0]
+        located, at_home = sum(bool(p) for p in places), sum(regions.get(home) in p for p in places)
+        expected[i] = (handle, home, len(places), located, at_home, at_home / located if located else None)
+    assert {r.id: tuple(r)[1:] for r in found.collect()} == expected
