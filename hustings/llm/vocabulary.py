@@ -24,7 +24,10 @@ Splitter = Callable[[np.ndarray, np.ndarray], tuple[pa.Array, np.ndarray]]
 
 
 class Block:
-    """Some documents' ids, words per text, and the words as codes into ``words``."""
+    """Some documents' ids, words per text, and the words as codes into ``words``, the most frequent first.
+
+    Small codes for frequent words compress best.
+    """
 
     def __init__(self, ids: list[pa.Array], counts: list[np.ndarray], coded: list[pa.Array], digest: bytes):
         self.ids = pa.concat_arrays(ids)
@@ -32,7 +35,11 @@ class Block:
         self.key = int.from_bytes(digest, "little", signed=True)
         merged = pa.chunked_array(coded, pa.dictionary(pa.int32(), pa.binary())).unify_dictionaries()
         self.words = merged.chunk(0).dictionary if merged.num_chunks else pa.array([], pa.binary())
-        self.codes = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in merged.chunks] or [np.zeros(0, np.int32)])
+        codes = np.concatenate([c.indices.to_numpy(zero_copy_only=False) for c in merged.chunks] or [np.zeros(0, np.int32)])
+        order = np.argsort(-np.bincount(codes, minlength=len(self.words)), kind="stable")
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order))
+        self.words, self.codes = self.words.take(pa.array(order)), rank[codes]
 
 
 def blocks(batches: Iterator[pa.RecordBatch], split: Splitter, limit: int = BLOCK_BYTES) -> Iterator[Block]:
