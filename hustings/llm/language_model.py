@@ -26,7 +26,8 @@ from hustings.llm.vocabulary import PACKED, block_codes, block_words, packed_val
 
 COMMON, ENDINGS, CONTEXT = 64, 64, 4
 START = COMMON + ENDINGS
-SCORE_TOKENS = 50_000
+# The values of so many tokens for all classes fit a processor's cache.
+SCORE_TOKENS = 1_000
 
 
 def words_and_end(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -58,37 +59,52 @@ class BilinearModel:
 
     def log_probabilities(self, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Natural log probability of each class after its context (one row of earlier classes each)."""
-        vectors = np.einsum("njd,jd->nd", self.context[before], self.positions)
-        values = vectors @ self.predicted.T + self.bias
-        values -= values.max(1, keepdims=True)
-        return values[np.arange(len(classes)), classes] - np.log(np.exp(values).sum(1))
+        placed = self.context * self.positions[:, None]
+        found = np.empty(len(classes), np.float32)
+        for i in range(0, len(classes), SCORE_TOKENS):
+            rows = slice(i, i + SCORE_TOKENS)
+            values = sum(table[at] for table, at in zip(placed, before[rows].T)) @ self.predicted.T
+            values += self.bias
+            values -= values.max(1, keepdims=True)
+            found[rows] = values[np.arange(len(values)), classes[rows]]
+            found[rows] -= np.log(np.exp(values, out=values).sum(1))
+        return found
 
 
 def contexts(classes: np.ndarray, counts: np.ndarray, start: int = START) -> np.ndarray:
     """The ``CONTEXT`` classes before each token of its text; ``start`` where the text begins."""
     place = np.arange(len(classes)) - np.repeat(np.cumsum(counts) - counts, counts)
     before = np.arange(len(classes))[:, None] - np.arange(1, CONTEXT + 1)
-    return np.where(place[:, None] >= np.arange(1, CONTEXT + 1), classes[before], start)
+    return np.where(place[:, None] >= np.arange(1, CONTEXT + 1), classes[before], start).astype(np.int16 if start < 1 << 15 else np.int32)
 
 
 def first_weights(share: np.ndarray, size: int = 24) -> list[np.ndarray]:
     """Weights before training, then the sums of their squared steps."""
     random, n = np.random.default_rng(0), len(share)
     weights = [random.normal(0, 0.1, (n + 1, size)), random.normal(0, 0.1, (n, size)), np.full((CONTEXT, size), 1 / CONTEXT), np.log(share)]
-    return weights + [np.full(w.shape, 1e-3) for w in weights]
+    return [w.astype(np.float32) for w in weights] + [np.full(w.shape, 1e-3, np.float32) for w in weights]
 
 
 def _row_sums(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """Sum of the vectors ``values`` by their number in ``rows``."""
-    size = values.shape[-1]
-    return np.bincount((rows[..., None] * size + np.arange(size)).ravel(), values.ravel(), n * size).reshape(n, size)
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    cuts = np.flatnonzero(np.diff(rows, prepend=-1))
+    total = np.zeros((n, values.shape[1]), np.float32)
+    total[rows[cuts]] = np.add.reduceat(values[order], cuts)
+    return total
 
 
-def train_bilinear(classes: np.ndarray, counts: np.ndarray, noise: int = 12, rounds: int = 3, batch: int = 512,
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x.clip(-30, 30)))
+
+
+def train_bilinear(classes: np.ndarray, counts: np.ndarray, noise: int = 48, rounds: int = 3, batch: int = 512,
                    share: np.ndarray | None = None, state: list[np.ndarray] | None = None, seed: int = 0) -> BilinearModel:
     """Noise-contrastive estimation: tell each real next class from ``noise`` draws of the class frequencies.
 
-    ``share`` holds these frequencies where they are known; ``state`` (from
+    A batch shares its draws, so that it meets them in one matrix product.
+    ``share`` holds the frequencies where they are known; ``state`` (from
     ``first_weights``) is trained on in place.
     """
     random = np.random.default_rng(seed)
@@ -98,24 +114,28 @@ def train_bilinear(classes: np.ndarray, counts: np.ndarray, noise: int = 12, rou
     n = len(share)
     state = first_weights(share) if state is None else state
     weights, squares = state[:4], state[4:]
-    before, log_noise, edges = contexts(classes, counts, n), np.log(noise * share), np.cumsum(share)[:-1]
+    before, log_noise, edges = contexts(classes, counts, n), np.log(noise * share).astype(np.float32), np.cumsum(share)[:-1]
     for _ in range(rounds):
         order = random.permutation(len(classes))
         for start in range(0, len(order), batch):
             rows = order[start:start + batch]
             context, predicted, positions, bias = weights
-            seen = context[before[rows]]
-            vector = (seen * positions).sum(1)
-            picks = np.concatenate([classes[rows, None], np.searchsorted(edges, random.random((len(rows), noise)), "right")], 1)
-            picked = predicted[picks]
-            wrong = 1 / (1 + np.exp(-((picked @ vector[:, :, None])[:, :, 0] + bias[picks] - log_noise[picks]).clip(-30, 30)))
-            wrong[:, 0] -= 1
-            back = (wrong[:, None] @ picked)[:, 0]
-            steps = [_row_sums(before[rows], back[:, None] * positions, n + 1), _row_sums(picks, wrong[:, :, None] * vector[:, None], n),
-                     (back[:, None] * seen).sum(0), np.bincount(picks.ravel(), wrong.ravel(), n)]
+            real, earlier = classes[rows], before[rows]
+            drawn = np.searchsorted(edges, random.random(noise), "right")
+            seen = context[earlier]
+            vector = np.einsum("njd,jd->nd", seen, positions)
+            truth, others = predicted[real], predicted[drawn]
+            missed = _sigmoid(np.einsum("nd,nd->n", vector, truth) + bias[real] - log_noise[real]) - 1
+            taken = _sigmoid(vector @ others.T + (bias - log_noise)[drawn])
+            back = missed[:, None] * truth + taken @ others
+            picks = np.concatenate([real, drawn])
+            steps = [_row_sums(earlier.ravel(), (back[:, None] * positions).reshape(-1, back.shape[1]), n + 1),
+                     _row_sums(picks, np.concatenate([missed[:, None] * vector, taken.T @ vector]), n),
+                     np.einsum("nd,njd->jd", back, seen), np.bincount(picks, np.concatenate([missed, taken.sum(0)]), n).astype(np.float32)]
             for w, s, step in zip(weights, squares, steps):
-                s += (step / len(rows)) ** 2
-                w -= 0.05 * (step / len(rows)) / np.sqrt(s)
+                step /= len(rows)
+                s += step * step
+                w -= 0.05 * step / np.sqrt(s)
     return BilinearModel(*(w.astype(np.float32) for w in weights))
 
 
@@ -138,12 +158,12 @@ def train_on_all(texts: DataFrame, common: dict[bytes, int], share: np.ndarray,
                     tokens += len(words)
             if tokens:
                 flat = np.concatenate([w.ravel() for w in own])
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * tokens), pa.array(np.full(len(flat), tokens))], ["slot", "value", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat.astype(np.float64) * tokens), pa.array(np.full(len(flat), tokens))], ["slot", "value", "n"])
 
         sums = texts.mapInArrow(learn, "slot long, value double, n long").groupBy("slot").agg(F.sum("value").alias("value"), F.sum("n").alias("n")).toArrow()
         if sums.num_rows:
             slot, value, n = (sums.column(i).to_numpy() for i in range(3))
-            flat, seen = np.empty(len(slot)), int(n[0])
+            flat, seen = np.empty(len(slot), np.float32), int(n[0])
             flat[slot] = value / n
             state = [w.reshape(shape) for w, shape in zip(np.split(flat, cuts), shapes)]
     return BilinearModel(*(w.astype(np.float32) for w in state[:4])), seen
@@ -195,7 +215,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         known = found[:, 0].astype(np.int64) | found[:, 1].astype(np.int64) << 31
         classes, own = found[:, 2], np.log10(known + 0.5)
         before = contexts(classes, counts, len(class_mass))
-        chain = np.concatenate([model.log_probabilities(before[i:i + SCORE_TOKENS], classes[i:i + SCORE_TOKENS]) for i in range(0, len(codes), SCORE_TOKENS)])
+        chain = model.log_probabilities(before, classes)
         base = segment_sums(own, counts) - counts * np.log10(n_all + 0.5 * (n_words + 1))
         score = segment_sums(chain.astype(np.float64) / np.log(10) + own - class_mass[classes], counts)
         return pa.table([ids, pa.array(counts.astype(np.int64)), pa.array(segment_sums((known > 0).astype(np.int64), counts)),
