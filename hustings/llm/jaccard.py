@@ -7,11 +7,13 @@ their first shingles in a common order, rare ones first. So only these columns
 are multiplied, in runs of equal shingles of a sorted shuffle, and the pairs
 that come out have their full overlap counted.
 
-Documents with equal sets count as one node. In a column with many nodes each
-is first held against a centre and a few neighbours only; pairs whose nodes these links already
-connect need no count any more, and the others follow in a second pass. No
-link between different components is lost, and large groups of near copies do
-not expand into all their pairs.
+Documents with equal sets count as one node. Whole sets travel only where they
+can still connect something: of each node's pairs the most promising one is
+counted first, and then those whose nodes are not connected yet. In a column
+with many nodes each is first held against a centre and a few neighbours, then
+against the most similar node not connected with it, and against all others at
+last. No link between different components is lost, and large groups of near
+copies do not expand into all their pairs.
 """
 
 from __future__ import annotations
@@ -198,8 +200,8 @@ def _first_pairs(columns: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(run, "kind long, a long, b long, size long")
 
 
-def _crowded_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different ``part`` in long columns whose sizes and spreads allow a link."""
+def _crowded_pairs(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs of different ``part`` in long columns whose sizes and spreads allow a link; with ``nearest`` each node's best one only."""
 
     def column_pairs(node, size, part, spreads):
         width = np.array([len(x) for x in spreads])
@@ -210,14 +212,26 @@ def _crowded_pairs(rows: DataFrame, percent: int) -> DataFrame:
             counts[n][usable] = [np.frombuffer(x, np.uint8).reshape(-1, n).sum(0) for x, u in zip(spreads, usable) if u]
         full = np.array([255 in x for x in spreads])
         most = np.searchsorted(size * percent, size * 100, "right")
+        best, partner = np.full(len(node), -1.0), np.arange(len(node))
         for i in range(len(node) - 1):
             other = np.arange(i + 1, int(most[i]))
             other = other[part[other] != part[i]]
             if len(other):
                 table = counts[width[i]]
                 shared = np.minimum(table[other], table[i]).sum(1, dtype=np.int64)
-                other = other[full[other] | full[i] | (100 * shared >= percent * (size[i] + size[other] - shared))]
-                yield np.minimum(node[i], node[other]), np.maximum(node[i], node[other])
+                alike = np.where(full[other] | full[i], 1.0, shared / (size[i] + size[other] - shared))
+                kept = 100 * alike >= percent - 1e-6
+                other, alike = other[kept], alike[kept]
+                if not nearest:
+                    yield np.minimum(node[i], node[other]), np.maximum(node[i], node[other])
+                elif len(other):
+                    better = alike > best[other]
+                    best[other[better]], partner[other[better]] = alike[better], i
+                    if alike.max() > best[i]:
+                        best[i], partner[i] = alike.max(), other[alike.argmax()]
+        if nearest:
+            found = np.flatnonzero(best >= 0)
+            yield np.minimum(node[found], node[partner[found]]), np.maximum(node[found], node[partner[found]])
 
     def run(batches):
         held = None
@@ -272,21 +286,26 @@ def _members(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int, id
     return stored(texts.mapInArrow(sets, "node long, size long, spread binary, members binary"), "sets")
 
 
-def _overlapping(pairs: DataFrame, members: DataFrame, percent: int, bounded: bool = False) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose sets reach the threshold, by counting the full overlap.
-
-    Pairs whose members spread too differently over hash buckets to share
-    enough are put aside first, so that few sets travel whole; ``bounded``
-    pairs have been through that already.
-    """
+def _possible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose members spread alike enough over hash buckets, and how much they can be ``alike``."""
 
     def near(batches):
         for batch in batches:
-            kept = []
+            alike = []
             for n, m, x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4), batch.column(5)):
                 most = overlap_bound(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8))
-                kept.append(most < 0 or 100 * most >= percent * (n + m - most))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+                alike.append(1.0 if most < 0 else most / (n + m - most))
+            alike = np.array(alike, float)
+            kept = pa.array(100 * alike >= percent - 1e-6)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(alike)], ["a", "b", "alike"]).filter(kept)
+
+    spread = members.select("node", "size", "spread")
+    return (pairs.join(spread.toDF("a", "n", "x"), "a").join(spread.toDF("b", "m", "y"), "b")
+            .select("a", "b", "n", "m", "x", "y").mapInArrow(near, "a long, b long, alike double"))
+
+
+def _overlapping(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose sets reach the threshold, by counting the full overlap."""
 
     def count(batches):
         for batch in batches:
@@ -298,14 +317,26 @@ def _overlapping(pairs: DataFrame, members: DataFrame, percent: int, bounded: bo
                 linked.append(100 * same >= percent * (len(both) - same))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    spread = members.select("node", "size", "spread")
-    pairs = pairs if bounded else (pairs.join(spread.toDF("a", "n", "x"), "a").join(spread.toDF("b", "m", "y"), "b")
-             .select("a", "b", "n", "m", "x", "y").mapInArrow(near, "a long, b long"))
     members = members.select("node", "members")
-    return (pairs.join(members.toDF("a", "one"), "a").join(members.toDF("b", "other"), "b")
+    return (pairs.select("a", "b").join(members.toDF("a", "one"), "a").join(members.toDF("b", "other"), "b")
             .select("a", "b", "one", "other").mapInArrow(count, "a long, b long"))
 
 
+def _unconnected(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose nodes are in different parts (``node, component``) so far."""
+    return (pairs.join(parts.toDF("a", "_one"), "a", "left").join(parts.toDF("b", "_other"), "b", "left")
+            .where(F.coalesce("_one", "a") != F.coalesce("_other", "b")).select("a", "b"))
+
+
+def _links(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links among ``pairs`` that connect all that any of them connect: each node's most promising pair first, then what is left."""
+    possible = stored(_possible(pairs, members, percent), "possible")
+    best = stored(possible.groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b")), "best")
+    first = stored(_overlapping(best, members, percent), "overlaps")
+    rest = stored(_unconnected(possible.join(best, ["a", "b"], "left_anti"), connected_components(first)), "possible")
+    return first.unionByName(stored(_overlapping(rest, members, percent), "overlaps"))
+
+
 def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document ``id_col``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -331,14 +362,20 @@ def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col
     found = stored(_first_pairs(columns, percent), "pairs")
     pairs = found.where("kind = 0").select("a", "b").distinct()
     members = _members(docs, nodes, pairs, width, id_col)
-    links = stored(_overlapping(pairs, members, percent), "overlaps")
-    crowded = found.where("kind = 1").select(F.col("b").alias("shingle"), F.col("a").alias("node")).distinct()
-    if not crowded.isEmpty():
-        parts = connected_components(links).select("node", F.col("component").alias("part"))
-        placed = members.select("node", "size", "spread").join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-        rest = stored(_crowded_pairs(crowded.join(placed, "node"), percent).distinct(), "pairs")
-        links = links.unionByName(_overlapping(rest, members, percent, bounded=True))
+    links = _links(pairs, members, percent)
     groups = connected_components(links)
+    crowded = found.where("kind = 1").select(F.col("b").alias("shingle"), F.col("a").alias("node")).distinct()
+    for nearest in (True, False):
+        parts = groups.select("node", F.col("component").alias("part"))
+        placed = crowded.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
+        apart = placed.groupBy("shingle").agg(F.min("part").alias("one"), F.max("part").alias("other")).where("one != other").select("shingle")
+        crowded = stored(placed.join(apart, "shingle", "left_semi"), "crowded")
+        if crowded.isEmpty():
+            break
+        rest = stored(_crowded_pairs(crowded.join(members.select("node", "size", "spread"), "node"), percent, nearest).distinct(), "pairs")
+        links = links.unionByName(stored(_overlapping(rest, members, percent), "overlaps"))
+        groups = connected_components(links)
+        crowded = crowded.drop("part")
     named = (nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
              .withColumnRenamed(id_col, "_first"))
     lowest = named.groupBy("component").agg(F.min("_first").alias("component_id"))
