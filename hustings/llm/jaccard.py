@@ -328,13 +328,18 @@ def _unconnected(pairs: DataFrame, parts: DataFrame) -> DataFrame:
             .where(F.coalesce("_one", "a") != F.coalesce("_other", "b")).select("a", "b"))
 
 
-def _links(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links among ``pairs`` that connect all that any of them connect: each node's most promising pair first, then what is left."""
+def _extended(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``node, component``) after further links; those known so far take part as stars."""
+    return groups if links.isEmpty() else connected_components(groups.toDF("a", "b").unionByName(links))
+
+
+def _groups(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``node, component`` by the links among ``pairs``: each node's most promising pair is counted first, then what is left."""
     possible = stored(_possible(pairs, members, percent), "possible")
     best = stored(possible.groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b")), "best")
-    first = stored(_overlapping(best, members, percent), "overlaps")
-    rest = stored(_unconnected(possible.join(best, ["a", "b"], "left_anti"), connected_components(first)), "possible")
-    return first.unionByName(stored(_overlapping(rest, members, percent), "overlaps"))
+    groups = connected_components(stored(_overlapping(best, members, percent), "overlaps"))
+    rest = stored(_unconnected(possible.join(best, ["a", "b"], "left_anti"), groups), "possible")
+    return _extended(groups, stored(_overlapping(rest, members, percent), "overlaps"))
 
 
 def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -362,8 +367,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col
     found = stored(_first_pairs(columns, percent), "pairs")
     pairs = found.where("kind = 0").select("a", "b").distinct()
     members = _members(docs, nodes, pairs, width, id_col)
-    links = _links(pairs, members, percent)
-    groups = connected_components(links)
+    groups = _groups(pairs, members, percent)
     crowded = found.where("kind = 1").select(F.col("b").alias("shingle"), F.col("a").alias("node")).distinct()
     for nearest in (True, False):
         parts = groups.select("node", F.col("component").alias("part"))
@@ -373,8 +377,7 @@ def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, id_col
         if crowded.isEmpty():
             break
         rest = stored(_crowded_pairs(crowded.join(members.select("node", "size", "spread"), "node"), percent, nearest).distinct(), "pairs")
-        links = links.unionByName(stored(_overlapping(rest, members, percent), "overlaps"))
-        groups = connected_components(links)
+        groups = _extended(groups, stored(_overlapping(rest, members, percent), "overlaps"))
         crowded = crowded.drop("part")
     named = (nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
              .withColumnRenamed(id_col, "_first"))
