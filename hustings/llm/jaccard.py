@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hustings.functions.lookup import broadcast_bounded
 from hustings.llm.arrays import RangeHasher, mixed, segment_sums, text_chunks, word_hashes
 from hustings.llm.components import connected_components
 from hustings.llm.storage import stored
@@ -317,7 +318,8 @@ def _overlapping(pairs: DataFrame, members: DataFrame, percent: int) -> DataFram
                 linked.append(100 * same >= percent * (len(both) - same))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    members = members.select("node", "members")
+    involved = broadcast_bounded(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    members = members.select("node", "members").join(involved, "node", "left_semi")
     return (pairs.select("a", "b").join(members.toDF("a", "one"), "a").join(members.toDF("b", "other"), "b")
             .select("a", "b", "one", "other").mapInArrow(count, "a long, b long"))
 
