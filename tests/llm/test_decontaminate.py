@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from hustings.llm.decontaminate import find_leaks
+from hustings.llm.arrays import word_hashes
+from hustings.llm.decontaminate import FEATURE_BITS, find_leaks, fit_space, word_rarity
 
 
 def test_copies_and_rewordings(spark, odd_texts):
@@ -42,3 +45,21 @@ def test_copies_of_any_length_are_found(spark, size):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = [(r.doc_id, r.item_id) for r in find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()]
     assert len(found) == len(set(found)) >= 18 and all(a == b for a, b in found)
+
+
+def test_the_space_reflects_every_text(spark):
+    texts = [f"common{i % 50} common{i % 7} filler{i % 90} other{i % 11}" for i in range(6000)]
+    near = ["amber", "cobalt"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+
+    def likeness(docs):
+        space = fit_space(docs, ["an item"], *word_rarity(docs))
+        a, b = (space.places[int(word_hashes(np.frombuffer(w.encode(), np.uint8), np.array([0, len(w)]))[0][0] >> np.uint64(64 - FEATURE_BITS))]
+                for w in near)
+        return float(a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-9))
+
+    # The added texts are few and come last by hash.
+    together = (spark.range(2000).select(F.concat(F.lit(" ".join(near) + " word"), F.col("id").cast("string")).alias("text"))
+                .orderBy(F.xxhash64("text").desc()).limit(40))
+    assert likeness(docs) == 0
+    assert likeness(docs.unionByName(together)) > 0.9
