@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ def test_clean_text_rules(spark):
     assert _one(spark, clean_text(F.col("s")), None) is None
 
 
+def test_cleaning_time_grows_with_the_text_only(spark):
+    word = "a" * 300_000
+    start = time.monotonic()
+    assert _one(spark, clean_text(F.col("s")), f"{word}! {word}://x @{word} {word}é") == f"{word} {word}"
+    assert time.monotonic() - start < 30
+
+
 def test_emoji_graphemes_match_whole(spark):
     names = spark.createDataFrame(
         [("\U0001F44D", "thumbs_up"), ("\U0001F44D\U0001F3FD", "thumbs_up_medium_skin_tone"),
