@@ -73,3 +73,11 @@ def test_a_stream_without_posts_leaves_an_empty_mention_table(spark, small, tmp_
     live = jobs.live_mentions(spark, store)
     assert live is None or live.count() == 0
     assert jobs.rest_mention_backfill(inp, store).count() > 0
+
+
+def test_only_malformed_lines_keep_their_text(spark):
+    # Lines made up for the test: a post, a control message and a broken line.
+    values = ['{"id_str": "1"}', '{"limit": {"track": 1}}', '{"id_str": ']
+    lines = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "arrival_seq long, value string")
+    rows = ingest.classify_lines(lines, ("id_str",)).orderBy("arrival_seq").collect()
+    assert [(r.kind, r.value) for r in rows] == [("post", None), ("control", None), ("malformed", values[2])]
