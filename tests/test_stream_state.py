@@ -38,6 +38,7 @@ def test_first_arrivals_over_batches_out_of_order_and_a_restart(spark, tmp_path)
 def test_hourly_counts_do_not_depend_on_batches(spark, small, tmp_path):
     base = tmp_path / "tables"
     shutil.copytree(small, base, ignore=shutil.ignore_patterns("stream_messages.parquet"))
+    base.chmod(0o755)  # The copied folder may be read-only.
     (base / "stream_messages.parquet").mkdir()
     lines = spark.read.parquet(f"{small}/stream_messages.parquet")
     parts = [lines.where(F.pmod(F.xxhash64("arrival_seq"), F.lit(3)) == i) for i in range(3)]
@@ -66,6 +67,7 @@ def test_hourly_counts_do_not_depend_on_batches(spark, small, tmp_path):
 def test_a_stream_without_posts_leaves_an_empty_mention_table(spark, small, tmp_path):
     base = tmp_path / "tables"
     shutil.copytree(small, base, ignore=shutil.ignore_patterns("stream_messages.parquet"))
+    base.chmod(0o755)  # The copied folder may be read-only.
     spark.read.parquet(f"{small}/stream_messages.parquet").limit(0).coalesce(1).write.parquet(str(base / "stream_messages.parquet"))
     store = jobs.Store(str(tmp_path / "store"))
     inp = Inputs(spark, str(base))
