@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.timefmt import day_bounds
 from hustings.plans import reports, scorecards
-from hustings.plans.inputs import CANDIDATE_ORIGIN, MENTION_ORIGIN, Inputs
+from hustings.plans.inputs import CANDIDATE_ORIGIN, MENTION_ORIGIN, REPORT_MENTION_COLUMNS, Inputs
 
 FIRST, LAST = dt.date(2019, 4, 14), dt.date(2019, 5, 25)
 CHECK_DAYS = [dt.date(2019, 4, 14), dt.date(2019, 4, 30), dt.date(2019, 5, 18), dt.date(2019, 5, 25)]
@@ -149,3 +149,15 @@ def test_results_do_not_depend_on_partitioning(spark, rin):
             spark.conf.set("spark.sql.shuffle.partitions", previous)
 
     assert scorecards_with(1) == scorecards_with(13)
+
+
+def test_reports_need_only_some_columns_of_mentions(spark, small, inp, rin, tmp_path):
+    """The same daily report from mention tables that hold nothing else, and from tagged posts without their text."""
+    lean = Inputs(spark, small, work_dir=str(tmp_path), mention_columns=REPORT_MENTION_COLUMNS)
+    assert set(lean.located_mentions.columns) == {*REPORT_MENTION_COLUMNS, "ingest_seq", "region"}
+    day = dt.date(2019, 5, 18)
+    whole = reports.daily_hashtag_posts(inp.tagged_archive_posts, rin.candidate_posts, day, day)
+    tagged = reports.daily_hashtag_posts(lean.tagged_archive_posts, lean.candidate_posts(), day, day, columns=["hashtags"])
+    assert set(tagged.columns) == {"id", "ingest_seq", "report_day", "hashtags"}
+    expected = _rows(reports.daily_report(rin, day, day, whole), ("kind", "name"))
+    assert expected and _rows(reports.daily_report(lean.report_inputs(), day, day, tagged), ("kind", "name")) == expected
