@@ -109,7 +109,7 @@ def nightly_update(inp: Inputs, store: jobs.Store, run_day: dt.date, first_day:
         since = min(since, written + dt.timedelta(days=1))
     if since <= run_day:
         report_sink(reports.cumulative_report(rin, since, run_day, CANDIDATE_ORIGIN, MENTION_ORIGIN), path)
-    hashtag_posts = reports.daily_hashtag_posts(inp.tagged_archive_posts, posts, run_day, run_day)
+    hashtag_posts = reports.daily_hashtag_posts(inp.tagged_archive_posts, posts, run_day, run_day, columns=["hashtags"])
     report_sink(reports.daily_report(rin, run_day, run_day, hashtag_posts), store.path("daily_report"))
     write_version(spark.createDataFrame([(upto, batch, known)], "ingest_seq long, batch_id long, profiles long"), tables.path("marks"))
     return jobs.read_days(spark, store.path("daily_report"), run_day, run_day)
