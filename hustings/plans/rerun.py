@@ -45,7 +45,7 @@ def write_reports(inp: Inputs, store: jobs.Store, first: dt.date, last: dt.date,
         days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     if days:
         lo, hi = days[0], days[-1]
-        tagged = reports.daily_hashtag_posts(inp.tagged_archive_posts, rin.candidate_posts, lo, hi)
+        tagged = reports.daily_hashtag_posts(inp.tagged_archive_posts, rin.candidate_posts, lo, hi, columns=["hashtags"])
         daily = reports.daily_report(rin, lo, hi, tagged).where(F.col("report_day").isin(days))
         sinks.report_sink(daily, store.path("daily_report"))
     cumulative = reports.cumulative_report(rin, since or first, last, CANDIDATE_ORIGIN, MENTION_ORIGIN)
