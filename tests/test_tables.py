@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hustings.sources.tables import read_table, spread
+from hustings.sources.tables import deal, read_table
 from hustings.streaming.ingest import LINE_SCHEMA, read_line_stream
 
 ROWS = 4000
@@ -34,7 +34,7 @@ def test_a_table_of_one_row_group_is_spread(spark, one_row_group):
 def test_a_batch_of_one_row_group_is_spread(spark, one_row_group):
     largest = []
     lines = read_line_stream(spark, f"{one_row_group}/stream_messages.parquet")
-    query = lines.writeStream.foreachBatch(lambda batch, _: largest.append(_largest_part(spread(batch)))).option(
+    query = lines.writeStream.foreachBatch(lambda batch, _: largest.append(_largest_part(deal(batch)))).option(
         "checkpointLocation", f"{one_row_group}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
     assert 0 < max(largest) < ROWS / 8
