@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from hustings.llm import repeats
 from hustings.llm.repeats import remove_repeats
 
 
@@ -51,3 +52,14 @@ def test_passage_with_many_surroundings(spark):
     for length in (100, 160):
         got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs, length, crowd=20).collect()}
         assert got == dict(enumerate(expected(texts, length)))
+
+
+def test_only_recurring_anchors_travel_and_without_their_shared_bytes(spark, monkeypatch):
+    dice = random.Random(9)
+    own, passage = (lambda k: "".join(dice.choices("abcdefgh", k=k))), "".join(dice.choices("ijklmnop", k=300))
+    docs = spark.createDataFrame([(i, own(2000) + passage * (i < 2) + own(2000)) for i in range(6)], "doc_id long, text string")
+    sent, compared = [], repeats._compared
+    monkeypatch.setattr(repeats, "_compared", lambda rows, length: sent.extend(rows.collect()) or compared(rows, length))
+    assert sorted(r.n_removed for r in remove_repeats(docs, 200).collect()) == [0, 0, 0, 0, 300, 300]
+    assert 0 < len(sent) < 20
+    assert max(len(r.bytes) for r in sent) < 200
