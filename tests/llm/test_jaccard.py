@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from hustings.llm import jaccard
+from hustings.llm import components, jaccard
 from hustings.llm.components import connected_components
 
 
@@ -60,10 +61,22 @@ def test_empty_table(spark):
     assert jaccard.similar_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
-def test_components_of_paths_and_stars(spark):
+@pytest.mark.parametrize("chunk_rows", [500_000, 20])
+def test_components_of_paths_and_stars(spark, monkeypatch, chunk_rows):
+    monkeypatch.setattr(components, "CHUNK_ROWS", chunk_rows)
     dice = random.Random(5)
     path = dice.sample(range(100), 100)
     links = list(zip(path, path[1:])) + [(200, i) for i in range(201, 240)] + [(300, 300), (401, 400), (400, 401)]
     nodes = {n for a, b in links if a != b for n in (a, b)}
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == groups(nodes, [x for x in links if x[0] != x[1]])
+
+
+def test_bit_maps_bound_the_overlap_closely():
+    dice = np.random.default_rng(1)
+    for size, other_size, shared in ((300, 300, 200), (40, 900, 40), (5, 6, 0), (700, 650, 600)):
+        pool = dice.integers(0, 1 << 48, size + other_size, dtype=np.uint64)
+        one, other = (jaccard.spread_of(x) for x in (pool[:size], pool[size - shared:size - shared + other_size]))
+        width = min(len(one), len(other))
+        most = jaccard.most_shared(jaccard.fold(one, width), jaccard.fold(other, width), size, other_size)
+        assert shared <= most <= shared + 0.3 * (min(size, other_size) - shared) + 2
