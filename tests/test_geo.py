@@ -86,3 +86,15 @@ def test_cache_maintenance_feeds_the_live_cache(spark, small, tmp_path):
     assert live.count() == inp.location_cache.count() + 2
     assert jobs.location_cache_maintenance(inp, store, other).count() == len(rows)
     assert spark.read.parquet(jobs.seed_location_cache(inp, store)).count() == live.count()
+
+
+def test_new_locations_are_listed_without_moving_texts(spark, tmp_path, capsys):
+    rows = [("1", "Perth", "late", 2), ("1", "Hobart", "early", 1), ("2", "Cairns", "other", 3)]
+    spark.createDataFrame(rows, "id string, location string, text string, ingest_seq long").write.parquet(str(tmp_path / "posts"))
+    cache = spark.createDataFrame([("Cairns", -17.0, 145.5)], "location string, lat double, lng double")
+    gazetteer = spark.createDataFrame([("hobart", 1, -25.0, 131.0), ("perth", 1, -31.0, 115.0)], "place string, rank int, lat double, lng double")
+    result = geo.geo_enrich(spark.read.parquet(str(tmp_path / "posts")), cache, gazetteer, _regions(spark))
+    assert [tuple(r) for r in result.new_cache_rows.collect()] == [("Hobart", -25.0, 131.0)]
+    assert {(r.text, r.region) for r in result.located.collect()} == {("early", "A"), ("other", None)}
+    result.new_cache_rows.explain()
+    assert "text:string" not in capsys.readouterr().out
