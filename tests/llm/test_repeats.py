@@ -63,3 +63,24 @@ def test_only_recurring_anchors_travel_and_without_their_shared_bytes(spark, mon
     assert sorted(r.n_removed for r in remove_repeats(docs, 200).collect()) == [0, 0, 0, 0, 300, 300]
     assert 0 < len(sent) < 20
     assert max(len(r.bytes) for r in sent) < 200
+
+
+def test_a_text_travels_once_however_often_it_holds_a_crowded_passage(spark, monkeypatch):
+    dice = random.Random(5)
+    passage = "".join(dice.choices("abcdefgh", k=260))
+    texts = ["".join("".join(dice.choices("ijklmnop", k=20)) + passage for _ in range(8)) for _ in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    alone, sent = repeats._recurring, []
+
+    class Watched:
+        def __init__(self, rows):
+            self.rows = rows
+
+        def union(self, crowds):
+            sent.extend(crowds.collect())
+            return self.rows.union(crowds)
+
+    monkeypatch.setattr(repeats, "_recurring", lambda rows: Watched(alone(rows)))
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs, 200, crowd=20).collect()}
+    assert got == dict(enumerate(expected(texts, 200)))
+    assert len(sent) == len({r.doc for r in sent}) == 6
