@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hustings.functions.timefmt import day_bounds
+from hustings.operators import metrics
+from hustings.operators.mentions import mention_edges_substring
 from hustings.plans import reports, scorecards
 from hustings.plans.inputs import CANDIDATE_ORIGIN, MENTION_ORIGIN, REPORT_MENTION_COLUMNS, Inputs
 
@@ -29,6 +31,12 @@ def _rows(df, key):
     return {tuple(r[k] for k in key): r.asDict() for r in df.collect()}
 
 
+def _scans(df):
+    """File scans of a run of ``df``; what a reused exchange delivers is not read again."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("FileScan")
+
+
 def _prefix(df, origin, day):
     _, end = day_bounds(day)
     return df.where((F.col("ts") >= F.lit(origin)) & (F.col("ts") < F.lit(end)))
@@ -161,3 +169,37 @@ def test_reports_need_only_some_columns_of_mentions(spark, small, inp, rin, tmp_
     assert set(tagged.columns) == {"id", "ingest_seq", "report_day", "hashtags"}
     expected = _rows(reports.daily_report(rin, day, day, whole), ("kind", "name"))
     assert expected and _rows(reports.daily_report(lean.report_inputs(), day, day, tagged), ("kind", "name")) == expected
+
+
+def test_party_totals_read_no_regions_or_clouds(rin):
+    parts = scorecards.period_components(rin.candidate_posts, rin.located, rin.profiles)
+    cand = scorecards.candidate_scorecard(rin.profiles, parts, rin.region_names)
+    assert _scans(metrics.party_totals(cand)) == 3  # profiles, candidate posts and mentions
+
+
+def test_cumulative_tables_read_posts_once(rin):
+    located = reports.prefix_days(rin.located, MENTION_ORIGIN, FIRST, LAST)
+    edges = mention_edges_substring(located, rin.profiles, carry=("report_day", "region"))
+    assert _scans(reports.cumulative_region_counts(edges, LAST)) == 1
+    posts = reports.prefix_days(rin.candidate_posts, CANDIDATE_ORIGIN, FIRST, LAST)
+    assert _scans(reports.cumulative_cloud(posts, "author", FIRST, LAST)) == 1
+
+
+def test_cumulative_region_counts_of_odd_rows(spark):
+    """Repeated authors, missing classes and regions, and a post from after the last day."""
+    rows = [("a", 1, "R", "x", 15), ("a", 1, "R", "x", 17), ("a", 1, "R", "y", 17), ("a", 1, "R", None, 17),
+            ("a", None, "R", "z", 17), ("a", 1, None, "x", 15), ("a", 1, "R", "w", 19), ("b", 0, "R", "w", 19)]
+    edges = spark.createDataFrame([(*r[:4], dt.date(2019, 4, r[4])) for r in rows],
+                                  "handle string, sentiment int, region string, author string, report_day date")
+    got = {(r.report_day.day, r.handle, r.sentiment, r.region): r.n
+           for r in reports.cumulative_region_counts(edges, dt.date(2019, 4, 18)).collect()}
+    assert got == {(15, "a", 1, "R"): 1, (16, "a", 1, "R"): 1, (17, "a", 1, "R"): 3, (18, "a", 1, "R"): 3,
+                   (17, "a", None, "R"): 0, (18, "a", None, "R"): 0}
+
+
+def test_cumulative_cloud_leaves_out_posts_without_key(spark):
+    day = dt.date(2019, 4, 15)
+    posts = spark.createDataFrame([("a", "garden party", day), (None, "garden party", day), ("a", None, day), ("a", "", day)],
+                                  "author string, text string, report_day date")
+    got = reports.cumulative_cloud(posts, "author", day, day, k=2).collect()
+    assert [(r.author, r.rank, r.text, r.value) for r in sorted(got, key=lambda r: r.rank)] == [("a", 1, "garden", 1), ("a", 2, "party", 1)]
