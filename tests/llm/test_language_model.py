@@ -48,3 +48,17 @@ def test_every_row_trains_and_classes_grow(spark):
     model, seen = train_on_all(texts, {b"one": 0, b"two": 1, b"three": 2}, share, rounds=2)
     assert seen == 16_000 and len(model.bias) == START
     assert own_classes(10 ** 9) > own_classes(10 ** 7) > own_classes(1000)
+
+
+def test_texts_are_read_once_for_all_rounds(spark, tmp_path):
+    seen = str(tmp_path / "seen")
+
+    def noted(batches):
+        with open(seen, "a") as file:
+            file.write("read ")
+        yield from batches
+
+    rows = spark.createDataFrame([(0, "one two"), (1, None), (2, ""), (3, "one two")], "doc_id long, text string").coalesce(1)
+    texts = rows.mapInArrow(noted, rows.schema)
+    _, tokens = train_on_all(texts, {b"one": 0, b"two": 1}, np.full(START, 1 / START), rounds=3)
+    assert open(seen).read() == "read " and tokens == 8
