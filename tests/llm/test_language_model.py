@@ -7,7 +7,7 @@ from math import log10
 import numpy as np
 from pyspark.sql import functions as F
 
-from hustings.llm.language_model import START, own_classes, score_texts, train_bilinear, train_on_all
+from hustings.llm.language_model import START, _row_sums, own_classes, score_texts, train_bilinear, train_on_all
 
 
 def tokens(text):
@@ -62,3 +62,11 @@ def test_texts_are_read_once_for_all_rounds(spark, tmp_path):
     texts = rows.mapInArrow(noted, rows.schema)
     _, tokens = train_on_all(texts, {b"one": 0, b"two": 1}, np.full(START, 1 / START), rounds=3)
     assert open(seen).read() == "read " and tokens == 8
+
+
+def test_row_sums_equal_plain_addition():
+    values = np.arange(12, dtype=np.float32).reshape(6, 2)
+    for kind in (np.int16, np.int64):
+        total = _row_sums(np.array([3, 0, 3, 3, 1, 0], kind), values, 5)
+        assert total.tolist() == [[12, 14], [8, 9], [0, 0], [10, 13], [0, 0]]
+    assert _row_sums(np.array([2], np.int16), values[:1], 3).tolist() == [[0, 0], [0, 0], [0, 1]]
